@@ -1,0 +1,77 @@
+"""Skew-safe building blocks: hot-key salting for joins and global numbering.
+
+A join shuffles each key to one task, so a key holding a large share of one side
+would put that share into a single task.  ``salted_join`` finds such keys with a
+map-side-combined count, spreads their rows over ``salts`` buckets and copies the
+matching rows of the other side into every bucket.  The set of hot keys is
+bounded by construction (a key is hot only above ``total / max_hot_keys`` rows),
+so it is safe to broadcast.
+"""
+
+from __future__ import annotations
+
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def hot_keys(df: DataFrame, keys: list[str], max_hot_keys: int = 1000,
+             min_rows: int = 100_000) -> DataFrame:
+    """Keys holding more than ``1 / max_hot_keys`` of the rows (and ``min_rows``).
+
+    At most ``max_hot_keys`` keys can pass the threshold, which bounds the size
+    of the result whatever the data.
+    """
+    total = df.count()
+    threshold = max(total // max_hot_keys, min_rows)
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.where(F.col("_n") > threshold).select(*keys)
+
+
+def salted_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner",
+                salts: int = 32, max_hot_keys: int = 1000,
+                min_rows: int = 100_000) -> DataFrame:
+    """Equi-join on ``keys`` with hot keys of ``left`` spread over ``salts`` tasks.
+
+    Only ``inner`` and ``left`` joins are supported: their output for a hot key is
+    the union of the per-bucket outputs.  Null keys never match, as in a plain
+    equi-join.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("salted_join supports inner and left joins")
+    hot = F.broadcast(hot_keys(left, keys, max_hot_keys, min_rows)
+                      .withColumn("_hot", F.lit(True)))
+    lhs = (left.join(hot, keys, "left")
+           .withColumn("_salt", F.when(F.col("_hot"),
+                                       F.pmod(F.monotonically_increasing_id(), F.lit(salts)))
+                       .otherwise(F.lit(0)))
+           .drop("_hot"))
+    rhs = (right.join(hot, keys, "left")
+           .withColumn("_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
+                                          .otherwise(F.array(F.lit(0)))))
+           .drop("_hot"))
+    return lhs.join(rhs, [*keys, "_salt"], how).drop("_salt")
+
+
+def number_sorted(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+    """Sort globally and number rows 1, 2, ... in that order without one-task windows.
+
+    The sort range-partitions the data; inside a partition
+    ``monotonically_increasing_id`` counts rows in sorted order, and each
+    partition's offset comes from a table of per-partition counts (one row per
+    partition, so broadcasting it is bounded by the partition count).
+    """
+    ranked = (df.orderBy(*order)
+              .withColumn("_mid", F.monotonically_increasing_id())
+              .withColumn("_pid", F.shiftright(F.col("_mid"), 33))
+              .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    sizes = ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select(
+        "_pid",
+        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
+        .alias("_offset"))
+    numbered = ranked.join(F.broadcast(offsets), "_pid")
+    position = F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local") + F.lit(1)
+    cols = [c for c in df.columns]
+    return numbered.select(position.alias(name), *cols)
