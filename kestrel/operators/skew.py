@@ -75,3 +75,31 @@ def number_sorted(df: DataFrame, order: list[Column], name: str = "position") ->
     position = F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local") + F.lit(1)
     cols = [c for c in df.columns]
     return numbered.select(position.alias(name), *cols)
+
+
+def lookup_join(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
+                how: str = "left", max_hot_keys: int = 1000,
+                min_rows: int = 100_000) -> DataFrame:
+    """Join a large table to a table with at most one row per key, safe under skew.
+
+    Rows of ``facts`` whose key is hot (see :func:`hot_keys`) are joined to their
+    few ``dim`` rows by broadcast, a map-side join spread over all tasks; the rest
+    take an ordinary shuffle join.  The broadcast side holds at most
+    ``max_hot_keys`` rows because ``dim`` is unique per key.  ``how`` may be
+    ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"unsupported join type {how}")
+    hot = F.broadcast(hot_keys(facts, [fact_key], max_hot_keys, min_rows)
+                      .withColumnRenamed(fact_key, "_hot_key"))
+    on_hot = F.col(fact_key) == F.col("_hot_key")
+    facts_hot = facts.join(hot, on_hot, "left_semi")
+    facts_cold = facts.join(hot, on_hot, "left_anti")
+    dim_hot = dim.join(hot, F.col(dim_key) == F.col("_hot_key"), "left_semi")
+    if fact_key == dim_key:
+        hot_part = facts_hot.join(F.broadcast(dim_hot), fact_key, how)
+        cold_part = facts_cold.join(dim, fact_key, how)
+    else:
+        hot_part = facts_hot.join(F.broadcast(dim_hot), facts_hot[fact_key] == dim_hot[dim_key], how)
+        cold_part = facts_cold.join(dim, facts_cold[fact_key] == dim[dim_key], how)
+    return hot_part.unionByName(cold_part)
