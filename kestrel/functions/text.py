@@ -61,3 +61,8 @@ def lenient_double(text: ColumnLike) -> Column:
     c = F.trim(_col(text))
     return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
 
+
+
+def field(fields: ColumnLike, index: int) -> Column:
+    """0-based element of an array, null when the array is shorter (never raises)."""
+    return F.get(_col(fields), F.lit(index))

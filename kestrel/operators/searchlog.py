@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.functions.text import split_keep_inner, strict_int
+from kestrel.functions.text import field, split_keep_inner, strict_int
 
 SEARCH_FIELDS = ("access_time", "user_id", "query", "result_rank", "click_order", "url")
 FIELD_COUNT = len(SEARCH_FIELDS)
@@ -32,12 +32,12 @@ def is_well_formed(fields: Column) -> Column:
 def typed_search_columns(fields: Column) -> list[Column]:
     """Named, typed columns of a well-formed line; text fields stay as written."""
     return [
-        fields.getItem(0).alias("access_time"),
-        fields.getItem(1).alias("user_id"),
-        fields.getItem(2).alias("query"),
-        strict_int(fields.getItem(RANK_FIELD)).alias("result_rank"),
-        strict_int(fields.getItem(CLICK_FIELD)).alias("click_order"),
-        fields.getItem(5).alias("url"),
+        field(fields, 0).alias("access_time"),
+        field(fields, 1).alias("user_id"),
+        field(fields, 2).alias("query"),
+        strict_int(field(fields, RANK_FIELD)).alias("result_rank"),
+        strict_int(field(fields, CLICK_FIELD)).alias("click_order"),
+        field(fields, 5).alias("url"),
     ]
 
 
@@ -64,8 +64,8 @@ def search_log_summary(log: DataFrame, line_col: str = "line", rank: int = 1,
     f = search_fields(line_col)
     parsed = log.select(f.alias("_f"))
     ok = is_well_formed(F.col("_f"))
-    match = (ok & (strict_int(F.col("_f").getItem(RANK_FIELD)) == rank)
-             & (strict_int(F.col("_f").getItem(CLICK_FIELD)) == click))
+    match = (ok & (strict_int(field("_f", RANK_FIELD)) == rank)
+             & (strict_int(field("_f", CLICK_FIELD)) == click))
     return parsed.agg(
         F.count(F.lit(1)).alias("total_lines"),
         F.count_if(ok).alias("well_formed"),

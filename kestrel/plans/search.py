@@ -8,7 +8,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions.text import strict_int
+from kestrel.functions.text import field, strict_int
 from kestrel.operators import searchlog as S
 from kestrel.sinks.tables import write_table
 from kestrel.session import scratch_path
@@ -67,9 +67,9 @@ def search_log_statistics(spark: SparkSession, sf_dir: str, k: int = 10) -> Data
     """
     lines = _log(spark, sf_dir).select(S.search_fields("line").alias("_f"))
     ok = S.is_well_formed(F.col("_f"))
-    match = (ok & (strict_int(F.col("_f").getItem(S.RANK_FIELD)) == 1)
-             & (strict_int(F.col("_f").getItem(S.CLICK_FIELD)) == 2))
-    per_key = (lines.groupBy(F.when(ok, F.col("_f").getItem(1)).alias("user_id"))
+    match = (ok & (strict_int(field("_f", S.RANK_FIELD)) == 1)
+             & (strict_int(field("_f", S.CLICK_FIELD)) == 2))
+    per_key = (lines.groupBy(F.when(ok, field("_f", 1)).alias("user_id"))
                .agg(F.count(F.lit(1)).alias("lines"),
                     F.count_if(F.coalesce(match, F.lit(False))).alias("matching"))
                .persist(StorageLevel.MEMORY_AND_DISK))
