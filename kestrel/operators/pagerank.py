@@ -15,8 +15,8 @@ Execution plan, chosen so that each step touches only the active vertices:
   the graph;
 * per step, the active deltas (one row per vertex) are joined to that table,
   messages are summed per receiver with a map-side combine, and the step's
-  deltas are checkpointed to the reliable checkpoint folder, which cuts the
-  lineage and survives lost executors;
+  deltas are written as a table in the shared checkpoint folder, which cuts
+  the lineage and survives lost executors;
 * ranks are ``reset`` plus the sum of every delta a vertex received, computed
   once at the end from the checkpointed steps.
 """
@@ -27,42 +27,55 @@ import logging
 import math
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.session import checkpoint_root
+from kestrel.operators.skew import lookup_join
+from kestrel.session import scratch_path
 
 log = logging.getLogger(__name__)
 
 
+STEP_SCHEMA = "id bigint, delta double, out_degree bigint, salts int"
+
+
 class PageRankDidNotConverge(RuntimeError):
     """Raised instead of returning partial ranks when ``max_steps`` is reached."""
 
 
 def _prepared_edges(edges: DataFrame, partitions: int, max_hot_sources: int,
-                    min_hot_edges: int, max_salts: int) -> tuple[DataFrame, DataFrame]:
+                    min_hot_edges: int, max_salts: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Weighted, salted edges partitioned by ``(src, salt)``, and the sender table.
+
+    Each edge also carries its target's out-degree and salt count, so the deltas
+    a step produces already know how to fan out in the next step.
+    """
     pairs = (edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-             .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n")))
+             .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
+             .persist(StorageLevel.MEMORY_AND_DISK))
     out = pairs.groupBy("src").agg(F.sum("n").alias("out_degree"),
                                    F.count(F.lit(1)).alias("targets"))
-    total = edges.count()
-    threshold = max(total // max_hot_sources, min_hot_edges)
-    # At most max_hot_sources sources can have more than threshold edges.
-    hot = (out.where(F.col("targets") > threshold)
+    # Sources with more than min_hot_edges targets, at most max_hot_sources of
+    # them (the largest), each split into one salt bucket per min_hot_edges.
+    hot = (out.where(F.col("targets") > min_hot_edges).orderBy(F.desc("targets"))
+           .limit(max_hot_sources)
            .select("src", F.least(F.lit(max_salts),
-                                  F.ceil(F.col("targets") / F.lit(threshold)).cast("int"))
+                                  F.ceil(F.col("targets") / F.lit(min_hot_edges)).cast("int"))
                    .alias("salts")))
-    salted = (pairs.join(F.broadcast(hot), "src", "left")
-              .withColumn("salt", F.pmod(F.xxhash64("dst"), F.coalesce("salts", F.lit(1)))
-                          .cast("int"))
-              .select("src", "salt", "dst", "n")
-              .repartition(partitions, "src", "salt")
-              .persist(StorageLevel.MEMORY_AND_DISK))
     senders = (out.join(F.broadcast(hot), "src", "left")
                .select(F.col("src").alias("id"), "out_degree",
                        F.coalesce("salts", F.lit(1)).alias("salts"))
                .persist(StorageLevel.MEMORY_AND_DISK))
-    return salted, senders
+    target_info = senders.select(F.col("id").alias("_tid"), F.col("out_degree").alias("dst_out"),
+                                 F.col("salts").alias("dst_salts"))
+    with_target = lookup_join(pairs, target_info, "dst", "_tid", "left").drop("_tid")
+    salted = (with_target.join(F.broadcast(hot), "src", "left")
+              .withColumn("salt", F.pmod(F.xxhash64("dst"), F.coalesce("salts", F.lit(1)))
+                          .cast("int"))
+              .select("src", "salt", "dst", "n", "dst_out", "dst_salts")
+              .repartition(partitions, "src", "salt")
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    return salted, senders, pairs
 
 
 def delta_pagerank(spark: SparkSession, vertices: DataFrame, edges: DataFrame,
@@ -72,45 +85,54 @@ def delta_pagerank(spark: SparkSession, vertices: DataFrame, edges: DataFrame,
     """Raw ranks ``(id, rank)`` for every vertex in ``vertices`` (column ``id``).
 
     ``edges`` has ``src`` and ``dst``; endpoints missing from ``vertices`` should
-    be added by the caller.  Raises :class:`PageRankDidNotConverge` after
+    be added by the caller.  Each step is one Spark job: its deltas are written
+    as a table under the checkpoint folder (cutting the lineage), and an
+    observation on that write counts the vertices still active, so the stop
+    test needs no extra pass.  Raises :class:`PageRankDidNotConverge` after
     ``max_steps`` steps.
     """
-    checkpoint_root(spark)
+    work = scratch_path(spark, "pagerank")
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    salted, senders = _prepared_edges(edges.select("src", "dst"), parts, max_hot_sources,
+    salted, senders, pairs = _prepared_edges(edges.select("src", "dst"), parts, max_hot_sources,
                                       min_hot_edges, max_salts)
     damping = 1.0 - reset
-    ids = vertices.select("id")
-    steps: list[DataFrame] = []
     active = (senders.where(F.lit(reset) > F.lit(tol))
               .select("id", F.lit(reset).alias("delta"), "out_degree", "salts"))
-    step = 0
+    step_paths: list[str] = []
     while True:
-        share = (active.select("id", (F.col("delta") / F.col("out_degree")).alias("share"),
-                               F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt")))
+        if len(step_paths) >= max_steps:
+            raise PageRankDidNotConverge(f"still sending after {max_steps} steps")
+        share = active.select("id", (F.col("delta") / F.col("out_degree")).alias("share"),
+                              F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"))
         messages = share.join(salted, (share["id"] == salted["src"]) & (share["salt"] == salted["salt"]))
-        received = (messages.groupBy(F.col("dst").alias("id"))
-                    .agg((F.lit(damping) * F.sum(F.col("share") * F.col("n"))).alias("delta"))
-                    .checkpoint(eager=True))
-        if received.isEmpty():
+        received = messages.groupBy(F.col("dst").alias("id")).agg(
+            (F.lit(damping) * F.sum(F.col("share") * F.col("n"))).alias("delta"),
+            F.max("dst_out").alias("out_degree"), F.max("dst_salts").alias("salts"))
+        progress = Observation(f"pagerank-step-{len(step_paths)}")
+        observed = received.observe(
+            progress, F.count(F.lit(1)).alias("received"),
+            F.count_if((F.col("delta") > F.lit(tol)) & F.col("out_degree").isNotNull()).alias("active"))
+        path = f"{work}/step={len(step_paths):05d}"
+        observed.write.mode("overwrite").parquet(path)
+        counts = progress.get
+        if counts["received"] == 0:
             break
-        steps.append(received)
-        step += 1
-        if step >= max_steps:
-            raise PageRankDidNotConverge(f"still sending after {max_steps} steps")
-        active = (received.where(F.col("delta") > F.lit(tol))
-                  .join(senders, "id"))
-    log.info("pagerank converged after %d steps", step)
-    if steps:
-        gained = steps[0]
-        for s in steps[1:]:
-            gained = gained.unionByName(s)
-        totals = gained.groupBy("id").agg(F.sum("delta").alias("gained"))
-        ranks = ids.join(totals, "id", "left").select(
+        step_paths.append(path)
+        if counts["active"] == 0:
+            break
+        active = (spark.read.schema(STEP_SCHEMA).parquet(path)
+                  .where((F.col("delta") > F.lit(tol)) & F.col("out_degree").isNotNull()))
+    log.info("pagerank converged after %d steps", len(step_paths))
+    ids = vertices.select("id")
+    if step_paths:
+        gained = (spark.read.schema("id bigint, delta double").parquet(*step_paths)
+                  .groupBy("id").agg(F.sum("delta").alias("gained")))
+        ranks = ids.join(gained, "id", "left").select(
             "id", (F.lit(reset) + F.coalesce("gained", F.lit(0.0))).alias("rank"))
     else:
         ranks = ids.select("id", F.lit(reset).alias("rank"))
-    salted.unpersist()
+    for cached in (salted, senders, pairs):
+        cached.unpersist()
     return ranks
 
 

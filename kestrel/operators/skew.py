@@ -4,8 +4,8 @@ A join shuffles each key to one task, so a key holding a large share of one side
 would put that share into a single task.  ``salted_join`` finds such keys with a
 map-side-combined count, spreads their rows over ``salts`` buckets and copies the
 matching rows of the other side into every bucket.  The set of hot keys is
-bounded by construction (a key is hot only above ``total / max_hot_keys`` rows),
-so it is safe to broadcast.
+bounded by construction (at most ``max_hot_keys`` of them), so it is safe to
+broadcast.
 """
 
 from __future__ import annotations
@@ -17,15 +17,15 @@ from pyspark.sql import functions as F
 
 def hot_keys(df: DataFrame, keys: list[str], max_hot_keys: int = 1000,
              min_rows: int = 100_000) -> DataFrame:
-    """Keys holding more than ``1 / max_hot_keys`` of the rows (and ``min_rows``).
+    """Keys holding more than ``min_rows`` rows, at most the ``max_hot_keys`` largest.
 
-    At most ``max_hot_keys`` keys can pass the threshold, which bounds the size
-    of the result whatever the data.
+    The counts are combined map-side; the top-``max_hot_keys`` cut bounds the
+    result's size whatever the data, which is what makes broadcasting it safe.
+    Keys left out are still joined correctly, only without extra spreading.
     """
-    total = df.count()
-    threshold = max(total // max_hot_keys, min_rows)
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.where(F.col("_n") > threshold).select(*keys)
+    return (counts.where(F.col("_n") > min_rows).orderBy(F.desc("_n"))
+            .limit(max_hot_keys).select(*keys))
 
 
 def salted_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner",
