@@ -146,3 +146,17 @@ def encode_click_messages(events: DataFrame) -> DataFrame:
     return events.select("kafka_partition", "kafka_offset",
                          F.lit(None).cast("string").alias("msg_key"),
                          F.to_json(body, {"ignoreNullFields": "false"}).alias("msg_value"))
+
+
+def clicks_by_os(feed: DataFrame) -> DataFrame:
+    """Events and clicks per operating system, names compared case-insensitively.
+
+    Counts distinct object messages with a non-null uid; a missing ``osType``
+    counts as the default, a missing or bad count as 0.
+    """
+    unique = dedup_messages(feed).where(is_json_object("msg_value"))
+    cols = click_columns("msg_value")
+    events = unique.select(F.lower(cols["os_type"]).alias("os_type"), cols["uid"].alias("uid"),
+                           F.coalesce(cols["click_count"], F.lit(0)).cast("bigint").alias("n"))
+    return (events.where(F.col("uid").isNotNull()).groupBy("os_type")
+            .agg(F.count(F.lit(1)).alias("events"), F.sum("n").alias("clicks")))

@@ -164,3 +164,15 @@ def follower_sentences(profile: DataFrame) -> DataFrame:
                     F.lit("."))
     return profile.select("id", F.when(has, oldest).otherwise(none).alias("oldest_sentence"),
                           F.when(has, mean).otherwise(none).alias("mean_sentence"))
+
+
+def mutual_follows(edges: DataFrame) -> DataFrame:
+    """Pairs ``a < b`` where a follows b and b follows a (self-loops excluded).
+
+    Edges are first reduced to distinct ordered pairs, so the join matches at
+    most one row per key on each side and cannot blow up on parallel edges.
+    """
+    pairs = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
+    forward = pairs.where(F.col("src") < F.col("dst")).select(F.col("src").alias("a"), F.col("dst").alias("b"))
+    backward = pairs.where(F.col("src") > F.col("dst")).select(F.col("dst").alias("a"), F.col("src").alias("b"))
+    return forward.join(backward, ["a", "b"], "inner")

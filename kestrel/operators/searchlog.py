@@ -154,3 +154,11 @@ def ingest_search_log(log: DataFrame, line_col: str = "line") -> tuple[DataFrame
     bad = (parsed.where(~F.coalesce(is_well_formed(F.col("_f")), F.lit(False)))
            .select("line_id", F.col("_line").alias("line")))
     return good, bad
+
+
+def clicks_by_rank(clean: DataFrame) -> DataFrame:
+    """Per result rank: clicked lines, and how many were the user's first click."""
+    ranked = clean.where(F.col("result_rank").isNotNull())
+    return ranked.groupBy("result_rank").agg(
+        F.count(F.lit(1)).alias("clicks"),
+        F.count_if(F.col("click_order") == 1).alias("first_clicks"))

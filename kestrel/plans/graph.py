@@ -189,3 +189,15 @@ SELECT v.id,
             || coalesce(CAST(mean.m AS VARCHAR), 'null') || '.' END AS mean_sentence
 FROM v LEFT JOIN oldest ON v.id = oldest.id LEFT JOIN mean ON v.id = mean.id
 """
+
+
+def mutual_follows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Members who follow each other, one row per pair."""
+    return G.mutual_follows(_edges(spark, sf_dir))
+
+
+MUTUAL_FOLLOWS_SQL = """
+WITH p AS (SELECT DISTINCT src, dst FROM follows WHERE src <> dst)
+SELECT f.src AS a, f.dst AS b FROM p f JOIN p r ON f.src = r.dst AND f.dst = r.src
+WHERE f.src < f.dst
+"""

@@ -158,3 +158,14 @@ WITH d AS (
 SELECT day, count(*) AS searches, count(DISTINCT user_id) AS users
 FROM d WHERE day IS NOT NULL GROUP BY day
 """
+
+
+def search_clicks_by_rank(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Clicked lines per result rank and the share that were first clicks."""
+    return S.clicks_by_rank(S.clean_search_log(_log(spark, sf_dir)))
+
+
+CLICKS_BY_RANK_SQL = f"""
+SELECT result_rank, count(*) AS clicks, count(*) FILTER (WHERE click_order = 1) AS first_clicks
+FROM ({CLEAN_SEARCH_LINES_SQL}) c WHERE result_rank IS NOT NULL GROUP BY result_rank
+"""

@@ -15,6 +15,7 @@ CASES = [
     (P.json_encode_members, P.MEMBERS_JSON_SQL),
     (P.json_encode_sparse, P.MEMBERS_SPARSE_JSON_SQL),
     (P.json_timestamps, P.ACCOUNT_TIMES_SQL),
+    (P.click_totals_by_os, P.CLICKS_BY_OS_SQL),
 ]
 
 

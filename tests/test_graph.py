@@ -24,6 +24,7 @@ CASES = [
     (P.graph_aggregate_messages, P.MESSAGE_TOTALS_SQL),
     (P.follower_graph_report, P.FOLLOWER_REPORT_SQL),
     (P.follower_sentences, P.FOLLOWER_SENTENCES_SQL),
+    (P.mutual_follows, P.MUTUAL_FOLLOWS_SQL),
 ]
 
 
