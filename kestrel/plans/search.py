@@ -169,3 +169,11 @@ CLICKS_BY_RANK_SQL = f"""
 SELECT result_rank, count(*) AS clicks, count(*) FILTER (WHERE click_order = 1) AS first_clicks
 FROM ({CLEAN_SEARCH_LINES_SQL}) c WHERE result_rank IS NOT NULL GROUP BY result_rank
 """
+
+INGESTED_SEARCH_LINES_SQL = f"""
+SELECT line_id,
+       CASE WHEN regexp_full_match(access_time, '[0-9]{{14}}')
+            THEN try_strptime(access_time, '%Y%m%d%H%M%S') END AS access_time,
+       user_id, query, result_rank, click_order, url
+FROM ({CLEAN_SEARCH_LINES_SQL}) c
+"""
