@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.operators.searchlog import top_k
-from kestrel.operators.skew import number_sorted, salted_join
+from kestrel.operators.ordering import number_sorted, top_k
+from kestrel.operators.skew import salted_join
 
 
 def scale_values(df: DataFrame, factor: int = 2, value: str = "v") -> DataFrame:

@@ -8,10 +8,11 @@ has five fields and is rejected while a trailing tab still gives six.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.text import field, split_keep_inner, strict_int
+from kestrel.operators.ordering import top_k
 
 SEARCH_FIELDS = ("access_time", "user_id", "query", "result_rank", "click_order", "url")
 FIELD_COUNT = len(SEARCH_FIELDS)
@@ -78,18 +79,6 @@ def searches_per_user(clean: DataFrame) -> DataFrame:
     return clean.groupBy("user_id").agg(F.count(F.lit(1)).alias("searches"))
 
 
-def top_k(df: DataFrame, k: int, order: list[Column], columns: list[str]) -> DataFrame:
-    """The first ``k`` rows in ``order`` with a 1-based ``position``.
-
-    The limit is planned as a top-k (``TakeOrderedAndProject``): each partition
-    keeps its best ``k`` rows and only those reach the final merge.  The position
-    is numbered over those ``k`` rows alone.
-    """
-    best = df.orderBy(*order).limit(k)
-    numbered = best.withColumn("position", F.row_number().over(Window.orderBy(*order)))
-    return numbered.select(F.col("position").cast("int").alias("position"), *columns)
-
-
 def top_search_users(per_user: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` users with the most searches; ties to the smaller user id."""
     return top_k(per_user, k, [F.desc("searches"), F.asc("user_id")],

@@ -1,4 +1,4 @@
-"""Skew-safe building blocks: hot-key salting for joins and global numbering.
+"""Skew-safe joins: hot-key salting and broadcast of hot lookups.
 
 A join shuffles each key to one task, so a key holding a large share of one side
 would put that share into a single task.  ``salted_join`` finds such keys with a
@@ -10,8 +10,7 @@ broadcast.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -53,30 +52,6 @@ def salted_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "
     return lhs.join(rhs, [*keys, "_salt"], how).drop("_salt")
 
 
-def number_sorted(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
-    """Sort globally and number rows 1, 2, ... in that order without one-task windows.
-
-    The sort range-partitions the data; inside a partition
-    ``monotonically_increasing_id`` counts rows in sorted order, and each
-    partition's offset comes from a table of per-partition counts (one row per
-    partition, so broadcasting it is bounded by the partition count).
-    """
-    ranked = (df.orderBy(*order)
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .withColumn("_pid", F.shiftright(F.col("_mid"), 33))
-              .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
-              .persist(StorageLevel.MEMORY_AND_DISK))
-    sizes = ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"))
-    numbered = ranked.join(F.broadcast(offsets), "_pid")
-    position = F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local") + F.lit(1)
-    cols = [c for c in df.columns]
-    return numbered.select(position.alias(name), *cols)
-
-
 def lookup_join(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
                 how: str = "left", max_hot_keys: int = 1000,
                 min_rows: int = 100_000) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import graph as G
 from kestrel.operators.pagerank import delta_pagerank, normalize_ranks
-from kestrel.operators.searchlog import top_k
+from kestrel.operators.ordering import top_k
 from kestrel.sources import wiki as W
 from kestrel.sources.tables import read_table
 

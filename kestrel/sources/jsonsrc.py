@@ -47,17 +47,6 @@ def decode_with_corrupt(text: Column | str, schema: T.StructType) -> Column:
     return F.from_json(c, full, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
 
 
-def is_json_object(text: Column | str) -> Column:
-    """True when the text is exactly one JSON object (validated by a map decode).
-
-    A map decode accepts any object and yields null for arrays, scalars and
-    broken text, without depending on field names.
-    """
-    c = F.col(text) if isinstance(text, str) else text
-    decoded = F.from_json(c, T.MapType(T.StringType(), T.StringType()), {"mode": "PERMISSIVE"})
-    return c.isNotNull() & F.trim(c).startswith("{") & decoded.isNotNull()
-
-
 def field_or_null(df: DataFrame, path: str, dtype: str = "string") -> Column:
     """A nested field if the schema has it, else a typed null (for absent keys)."""
     current: T.DataType = df.schema

@@ -26,7 +26,7 @@ def read_lines(spark: SparkSession, path: str | list[str], with_path: bool = Tru
     reader = spark.read.option("recursiveFileLookup", str(recursive).lower())
     df = reader.text(path)
     if with_path:
-        df = df.select(F.input_file_name().alias("file_path"), F.col("value").alias("line"))
+        df = df.select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"))
     return df
 
 
