@@ -1,0 +1,39 @@
+import pytest
+
+from kestrel.operators.skew import hot_keys, lookup_join, salted_join
+
+
+@pytest.fixture()
+def skewed(spark):
+    # Made-up facts where key 1 holds most rows, plus a lookup table with one row per key.
+    facts = spark.range(0, 3000).selectExpr("CASE WHEN id % 4 = 0 THEN id % 50 ELSE 1 END AS k",
+                                            "id AS fid")
+    dim = spark.range(0, 40).selectExpr("id AS dk", "CAST(id * 10 AS INT) AS attr")
+    return facts, dim
+
+
+def _rows(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_lookup_join_hot_path_matches_plain_join(skewed, how):
+    facts, dim = skewed
+    forced = lookup_join(facts, dim, "k", "dk", how, max_hot_keys=3, min_rows=100)
+    plain = facts.join(dim, facts["k"] == dim["dk"], how)
+    assert _rows(forced) == _rows(plain)
+
+
+def test_hot_keys_are_bounded(skewed):
+    facts, _ = skewed
+    assert [r.k for r in hot_keys(facts, ["k"], max_hot_keys=5, min_rows=100).collect()] == [1]
+    assert hot_keys(facts, ["k"], max_hot_keys=5, min_rows=1).count() == 5
+
+
+def test_salted_left_join_keeps_unmatched(spark, skewed):
+    facts, dim = skewed
+    left = facts.selectExpr("k", "fid")
+    right = dim.selectExpr("dk AS k", "attr")
+    forced = salted_join(left, right, ["k"], "left", salts=4, min_rows=100)
+    plain = left.join(right, ["k"], "left")
+    assert _rows(forced.select("k", "fid", "attr")) == _rows(plain.select("k", "fid", "attr"))
