@@ -21,24 +21,42 @@ RANK_FIELD, CLICK_FIELD = 3, 4
 
 
 def search_fields(line: Column | str = "line") -> Column:
-    """The tab-split fields of a log line."""
+    """The tab-split fields of a log line as an array."""
     return split_keep_inner(line, "\t")
 
 
-def is_well_formed(fields: Column) -> Column:
-    """True when exactly six fields remain after splitting."""
-    return F.size(fields) == F.lit(FIELD_COUNT)
+def _trimmed(line: Column | str) -> Column:
+    c = F.col(line) if isinstance(line, str) else line
+    return F.rtrim(c, F.lit("\t"))
 
 
-def typed_search_columns(fields: Column) -> list[Column]:
+def is_well_formed_line(line: Column | str = "line") -> Column:
+    """Exactly six fields once trailing empty fields are dropped.
+
+    Counted without building an array: the tab-trimmed line must be non-empty
+    and hold exactly five tabs.  This stays cheap when the optimizer copies the
+    test into several places (filters get no common-subexpression elimination).
+    """
+    r = _trimmed(line)
+    tabs = F.length(r) - F.length(F.replace(r, F.lit("\t"), F.lit("")))
+    return (r != F.lit("")) & (tabs == F.lit(FIELD_COUNT - 1))
+
+
+def line_field(line: Column | str, index: int) -> Column:
+    """Field ``index`` (0-based) of a well-formed line, taken between tabs."""
+    r = _trimmed(line)
+    return F.substring_index(F.substring_index(r, "\t", index + 1), "\t", -1)
+
+
+def typed_line_columns(line: Column | str = "line") -> list[Column]:
     """Named, typed columns of a well-formed line; text fields stay as written."""
     return [
-        field(fields, 0).alias("access_time"),
-        field(fields, 1).alias("user_id"),
-        field(fields, 2).alias("query"),
-        strict_int(field(fields, RANK_FIELD)).alias("result_rank"),
-        strict_int(field(fields, CLICK_FIELD)).alias("click_order"),
-        field(fields, 5).alias("url"),
+        line_field(line, 0).alias("access_time"),
+        line_field(line, 1).alias("user_id"),
+        line_field(line, 2).alias("query"),
+        strict_int(line_field(line, RANK_FIELD)).alias("result_rank"),
+        strict_int(line_field(line, CLICK_FIELD)).alias("click_order"),
+        line_field(line, 5).alias("url"),
     ]
 
 
@@ -49,9 +67,15 @@ def clean_search_log(log: DataFrame, line_col: str = "line",
     Rank and click order that are not plain integers become null; such lines are
     kept.  Columns listed in ``keep`` (the line id) are carried through.
     """
-    parsed = log.select(*keep, search_fields(line_col).alias("_f"))
-    return (parsed.where(is_well_formed(F.col("_f")))
-            .select(*keep, *typed_search_columns(F.col("_f"))))
+    return (log.where(is_well_formed_line(line_col))
+            .select(*keep, *typed_line_columns(line_col)))
+
+
+def is_match(line: Column | str, rank: int = 1, click: int = 2) -> Column:
+    """Well-formed with the given rank and click order (a null never matches)."""
+    m = (is_well_formed_line(line) & (strict_int(line_field(line, RANK_FIELD)) == rank)
+         & (strict_int(line_field(line, CLICK_FIELD)) == click))
+    return F.coalesce(m, F.lit(False))
 
 
 def rank_click_filter(clean: DataFrame, rank: int = 1, click: int = 2) -> DataFrame:
@@ -62,15 +86,10 @@ def rank_click_filter(clean: DataFrame, rank: int = 1, click: int = 2) -> DataFr
 def search_log_summary(log: DataFrame, line_col: str = "line", rank: int = 1,
                        click: int = 2) -> DataFrame:
     """Total, well-formed and matching line counts in one pass over the log."""
-    f = search_fields(line_col)
-    parsed = log.select(f.alias("_f"))
-    ok = is_well_formed(F.col("_f"))
-    match = (ok & (strict_int(field("_f", RANK_FIELD)) == rank)
-             & (strict_int(field("_f", CLICK_FIELD)) == click))
-    return parsed.agg(
+    return log.agg(
         F.count(F.lit(1)).alias("total_lines"),
-        F.count_if(ok).alias("well_formed"),
-        F.count_if(F.coalesce(match, F.lit(False))).alias("matching"),
+        F.count_if(is_well_formed_line(line_col)).alias("well_formed"),
+        F.count_if(is_match(line_col, rank, click)).alias("matching"),
     )
 
 
@@ -135,13 +154,10 @@ def approx_daily_searchers(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def ingest_search_log(log: DataFrame, line_col: str = "line") -> tuple[DataFrame, DataFrame]:
     """Split the raw log into typed rows and quarantined (not well-formed) lines."""
-    parsed = log.select("line_id", F.col(line_col).alias("_line"),
-                        search_fields(line_col).alias("_f"))
-    good = (parsed.where(is_well_formed(F.col("_f")))
-            .select("line_id", *typed_search_columns(F.col("_f")))
+    ok = is_well_formed_line(line_col)
+    good = (log.where(ok).select("line_id", *typed_line_columns(line_col))
             .withColumn("access_time", access_time_ntz("access_time")))
-    bad = (parsed.where(~F.coalesce(is_well_formed(F.col("_f")), F.lit(False)))
-           .select("line_id", F.col("_line").alias("line")))
+    bad = log.where(~F.coalesce(ok, F.lit(False))).select("line_id", F.col(line_col).alias("line"))
     return good, bad
 
 

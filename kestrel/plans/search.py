@@ -8,7 +8,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions.text import field, strict_int
 from kestrel.operators import searchlog as S
 from kestrel.sinks.tables import write_table
 from kestrel.session import scratch_path
@@ -65,13 +64,11 @@ def search_log_statistics(spark: SparkSession, sf_dir: str, k: int = 10) -> Data
     shuffle.  The small per-user table is cached; the summary sums it and the
     top-k reads it again without touching the log.
     """
-    lines = _log(spark, sf_dir).select(S.search_fields("line").alias("_f"))
-    ok = S.is_well_formed(F.col("_f"))
-    match = (ok & (strict_int(field("_f", S.RANK_FIELD)) == 1)
-             & (strict_int(field("_f", S.CLICK_FIELD)) == 2))
-    per_key = (lines.groupBy(F.when(ok, field("_f", 1)).alias("user_id"))
+    lines = _log(spark, sf_dir).select("line")
+    ok = S.is_well_formed_line("line")
+    per_key = (lines.groupBy(F.when(ok, S.line_field("line", 1)).alias("user_id"))
                .agg(F.count(F.lit(1)).alias("lines"),
-                    F.count_if(F.coalesce(match, F.lit(False))).alias("matching"))
+                    F.count_if(S.is_match("line", 1, 2)).alias("matching"))
                .persist(StorageLevel.MEMORY_AND_DISK))
     totals = per_key.agg(
         F.sum("lines").alias("total_lines"),
