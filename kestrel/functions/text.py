@@ -63,6 +63,23 @@ def lenient_double(text: ColumnLike) -> Column:
 
 
 
-def field(fields: ColumnLike, index: int) -> Column:
-    """0-based element of an array, null when the array is shorter (never raises)."""
-    return F.get(_col(fields), F.lit(index))
+def field_count(text: ColumnLike, delimiter: str) -> Column:
+    """Number of pieces :func:`split_keep_inner` would give, without splitting.
+
+    The empty string is one piece, a text of delimiters only is none, anything
+    else is one more than its delimiters once trailing delimiters are trimmed.
+    Cheap enough to be repeated where the optimizer copies it into filters.
+    """
+    c = _col(text)
+    r = F.rtrim(c, F.lit(delimiter))
+    inner = F.length(r) - F.length(F.replace(r, F.lit(delimiter), F.lit("")))
+    return (F.when(c == F.lit(""), F.lit(1)).when(r == F.lit(""), F.lit(0))
+            .otherwise(inner + F.lit(1)))
+
+
+def nth_field(text: ColumnLike, delimiter: str, index: int) -> Column:
+    """Piece ``index`` (0-based) of :func:`split_keep_inner`, null past the last piece."""
+    c = _col(text)
+    r = F.rtrim(c, F.lit(delimiter))
+    piece = F.substring_index(F.substring_index(r, delimiter, index + 1), delimiter, -1)
+    return F.when(field_count(c, delimiter) > F.lit(index), piece)

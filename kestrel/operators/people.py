@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kestrel.functions.text import field, lenient_double, split_keep_inner, strict_int
+from kestrel.functions.text import field_count, lenient_double, nth_field, strict_int
 from kestrel.sources.jsonsrc import (CORRUPT, decode_with_corrupt, field_or_null,
                                      infer_json_schema, strings_at_leaves)
 
@@ -60,12 +60,11 @@ def parse_people_csv(lines: DataFrame, line_col: str = "line") -> tuple[DataFram
     The name is kept as written; the age is trimmed and must be a 32-bit integer.
     Fields after the second are ignored.
     """
-    f = split_keep_inner(line_col, ",")
-    parsed = lines.select("line_id", F.col(line_col).alias("line"), f.alias("_f"))
-    age = strict_int(F.trim(field("_f", 1)))
-    ok = (F.size("_f") >= 2) & age.isNotNull()
-    typed = parsed.where(ok).select("line_id", field("_f", 0).alias("name"), age.alias("age"))
-    rejected = parsed.where(~F.coalesce(ok, F.lit(False))).select("line_id", "line")
+    line = F.col(line_col)
+    age = strict_int(F.trim(nth_field(line, ",", 1)))
+    ok = (field_count(line, ",") >= 2) & age.isNotNull()
+    typed = lines.where(ok).select("line_id", nth_field(line, ",", 0).alias("name"), age.alias("age"))
+    rejected = lines.where(~F.coalesce(ok, F.lit(False))).select("line_id", line.alias("line"))
     return typed, rejected
 
 

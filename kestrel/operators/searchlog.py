@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.functions.text import field, split_keep_inner, strict_int
+from kestrel.functions.text import field_count, nth_field, strict_int
 from kestrel.operators.ordering import top_k
 
 SEARCH_FIELDS = ("access_time", "user_id", "query", "result_rank", "click_order", "url")
@@ -20,32 +20,19 @@ FIELD_COUNT = len(SEARCH_FIELDS)
 RANK_FIELD, CLICK_FIELD = 3, 4
 
 
-def search_fields(line: Column | str = "line") -> Column:
-    """The tab-split fields of a log line as an array."""
-    return split_keep_inner(line, "\t")
-
-
-def _trimmed(line: Column | str) -> Column:
-    c = F.col(line) if isinstance(line, str) else line
-    return F.rtrim(c, F.lit("\t"))
-
-
 def is_well_formed_line(line: Column | str = "line") -> Column:
     """Exactly six fields once trailing empty fields are dropped.
 
-    Counted without building an array: the tab-trimmed line must be non-empty
-    and hold exactly five tabs.  This stays cheap when the optimizer copies the
-    test into several places (filters get no common-subexpression elimination).
+    Counted without building an array, so the test stays cheap when the
+    optimizer copies it into several places (filters get no
+    common-subexpression elimination).
     """
-    r = _trimmed(line)
-    tabs = F.length(r) - F.length(F.replace(r, F.lit("\t"), F.lit("")))
-    return (r != F.lit("")) & (tabs == F.lit(FIELD_COUNT - 1))
+    return field_count(line, "\t") == F.lit(FIELD_COUNT)
 
 
 def line_field(line: Column | str, index: int) -> Column:
-    """Field ``index`` (0-based) of a well-formed line, taken between tabs."""
-    r = _trimmed(line)
-    return F.substring_index(F.substring_index(r, "\t", index + 1), "\t", -1)
+    """Field ``index`` (0-based) of a line, taken between tabs."""
+    return nth_field(line, "\t", index)
 
 
 def typed_line_columns(line: Column | str = "line") -> list[Column]:

@@ -10,28 +10,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.functions.text import field, split_keep_inner, strict_long
+from kestrel.functions.text import field_count, nth_field, strict_long
 
 
 def parse_pages(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """``(id, title, ok)`` per line; ``ok`` is false for skipped lines."""
-    f = split_keep_inner(line_col, "\t")
-    parsed = lines.select(f.alias("_f"))
-    pid = strict_long(F.trim(field("_f", 0)))
-    ok = (F.size("_f") >= 2) & pid.isNotNull()
-    return parsed.select(pid.alias("id"), field("_f", 1).alias("title"),
-                         F.coalesce(ok, F.lit(False)).alias("ok"))
+    pid = strict_long(F.trim(nth_field(line_col, "\t", 0)))
+    ok = (field_count(line_col, "\t") >= 2) & pid.isNotNull()
+    return lines.select(pid.alias("id"), nth_field(line_col, "\t", 1).alias("title"),
+                        F.coalesce(ok, F.lit(False)).alias("ok"))
 
 
 def parse_links(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """``(src, dst, ok)`` per line; both ids must parse."""
-    f = split_keep_inner(line_col, "\t")
-    parsed = lines.select(f.alias("_f"))
-    src = strict_long(F.trim(field("_f", 0)))
-    dst = strict_long(F.trim(field("_f", 1)))
-    ok = (F.size("_f") >= 2) & src.isNotNull() & dst.isNotNull()
-    return parsed.select(src.alias("src"), dst.alias("dst"),
-                         F.coalesce(ok, F.lit(False)).alias("ok"))
+    src = strict_long(F.trim(nth_field(line_col, "\t", 0)))
+    dst = strict_long(F.trim(nth_field(line_col, "\t", 1)))
+    ok = (field_count(line_col, "\t") >= 2) & src.isNotNull() & dst.isNotNull()
+    return lines.select(src.alias("src"), dst.alias("dst"),
+                        F.coalesce(ok, F.lit(False)).alias("ok"))
 
 
 def page_titles(pages: DataFrame) -> DataFrame:
