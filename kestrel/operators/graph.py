@@ -176,3 +176,16 @@ def mutual_follows(edges: DataFrame) -> DataFrame:
     forward = pairs.where(F.col("src") < F.col("dst")).select(F.col("src").alias("a"), F.col("dst").alias("b"))
     backward = pairs.where(F.col("src") > F.col("dst")).select(F.col("dst").alias("a"), F.col("src").alias("b"))
     return forward.join(backward, ["a", "b"], "inner")
+
+
+def attach_to_vertices(vertices: DataFrame, table: DataFrame, key: str = "id",
+                       defaults: dict[str, object] | None = None) -> DataFrame:
+    """Every vertex with the columns of ``table`` (one row per id), defaults when absent.
+
+    A left join: vertices missing from ``table`` keep their row and take the
+    default of each attached column (null when no default is given).
+    """
+    joined = vertices.join(table, key, "left")
+    for column, value in (defaults or {}).items():
+        joined = joined.withColumn(column, F.coalesce(F.col(column), F.lit(value)))
+    return joined

@@ -1,0 +1,16 @@
+"""Small in-program inputs: integer ranges and literal rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def inclusive_range(spark: SparkSession, lo: int, hi: int, partitions: int | None = None,
+                    name: str = "n") -> DataFrame:
+    """Integers ``lo`` to ``hi`` inclusive as one column, generated inside the executors."""
+    return spark.range(lo, hi + 1, 1, partitions).withColumnRenamed("id", name)
+
+
+def rows_source(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A table from literal rows with a declared schema (for lookups and tests)."""
+    return spark.createDataFrame(rows, schema)

@@ -55,3 +55,13 @@ def field_or_null(df: DataFrame, path: str, dtype: str = "string") -> Column:
             return F.lit(None).cast(dtype)
         current = current[part].dataType
     return F.col(path).cast(dtype)
+
+
+def read_json_lines(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
+    """JSON Lines files with an inferred (possibly nested) schema.
+
+    Malformed lines are kept in a ``_corrupt_record`` column rather than failing
+    the job; filter on it to set them aside.
+    """
+    return (spark.read.option("samplingRatio", sampling_ratio).option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", CORRUPT).json(path))
