@@ -9,7 +9,8 @@ attributes are ignored; parallel edges and self-loops count.
 Execution plan, chosen so that each step touches only the active vertices:
 
 * parallel edges are collapsed once into ``(src, dst, n)``; the edge table is
-  hash-partitioned by ``(src, salt)`` and cached, so steps never reshuffle it.
+  hash-partitioned by ``(src, salt)`` and checkpointed once to the reliable
+  checkpoint folder, so steps re-read it without re-parsing or reshuffling it.
   A source with very many distinct targets is spread over several ``salt``
   buckets (the hot set is bounded and broadcast), so no task holds a third of
   the graph;
@@ -25,6 +26,7 @@ from __future__ import annotations
 
 import logging
 import math
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -39,6 +41,21 @@ log = logging.getLogger(__name__)
 STEP_SCHEMA = "id bigint, delta double, out_degree bigint, salts int"
 
 
+@contextmanager
+def adaptive_paused(spark: SparkSession):
+    """Run a block with adaptive query execution off, then restore the setting."""
+    key = "spark.sql.adaptive.enabled"
+    saved = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        if saved is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, saved)
+
+
 class PageRankDidNotConverge(RuntimeError):
     """Raised instead of returning partial ranks when ``max_steps`` is reached."""
 
@@ -69,12 +86,17 @@ def _prepared_edges(edges: DataFrame, partitions: int, max_hot_sources: int,
     target_info = senders.select(F.col("id").alias("_tid"), F.col("out_degree").alias("dst_out"),
                                  F.col("salts").alias("dst_salts"))
     with_target = lookup_join(pairs, target_info, "dst", "_tid", "left").drop("_tid")
-    salted = (with_target.join(F.broadcast(hot), "src", "left")
+    layout = (with_target.join(F.broadcast(hot), "src", "left")
               .withColumn("salt", F.pmod(F.xxhash64("dst"), F.coalesce("salts", F.lit(1)))
                           .cast("int"))
               .select("src", "salt", "dst", "n", "dst_out", "dst_salts")
-              .repartition(partitions, "src", "salt")
-              .persist(StorageLevel.MEMORY_AND_DISK))
+              .repartition(partitions, "src", "salt"))
+    # A reliable checkpoint keeps the hash partitioning, so a step that cannot
+    # broadcast its deltas shuffles only the deltas, never the edges.  Adaptive
+    # execution would report the checkpoint's partitioning as unknown, so it is
+    # paused while the checkpoint is taken.
+    with adaptive_paused(edges.sparkSession):
+        salted = layout.checkpoint(eager=True)
     return salted, senders, pairs
 
 
@@ -131,7 +153,7 @@ def delta_pagerank(spark: SparkSession, vertices: DataFrame, edges: DataFrame,
             "id", (F.lit(reset) + F.coalesce("gained", F.lit(0.0))).alias("rank"))
     else:
         ranks = ids.select("id", F.lit(reset).alias("rank"))
-    for cached in (salted, senders, pairs):
+    for cached in (senders, pairs):
         cached.unpersist()
     return ranks
 
