@@ -77,9 +77,16 @@ def field_count(text: ColumnLike, delimiter: str) -> Column:
             .otherwise(inner + F.lit(1)))
 
 
-def nth_field(text: ColumnLike, delimiter: str, index: int) -> Column:
-    """Piece ``index`` (0-based) of :func:`split_keep_inner`, null past the last piece."""
+def nth_field(text: ColumnLike, delimiter: str, index: int, checked: bool = True) -> Column:
+    """Piece ``index`` (0-based) of :func:`split_keep_inner`, null past the last piece.
+
+    With ``checked=False`` the piece count is not tested: use it where a filter
+    on :func:`field_count` already guarantees the piece exists, which saves a
+    count per field.
+    """
     c = _col(text)
     r = F.rtrim(c, F.lit(delimiter))
     piece = F.substring_index(F.substring_index(r, delimiter, index + 1), delimiter, -1)
+    if not checked:
+        return piece
     return F.when(field_count(c, delimiter) > F.lit(index), piece)

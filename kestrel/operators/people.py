@@ -61,9 +61,9 @@ def parse_people_csv(lines: DataFrame, line_col: str = "line") -> tuple[DataFram
     Fields after the second are ignored.
     """
     line = F.col(line_col)
-    age = strict_int(F.trim(nth_field(line, ",", 1)))
+    age = strict_int(F.trim(nth_field(line, ",", 1, checked=False)))
     ok = (field_count(line, ",") >= 2) & age.isNotNull()
-    typed = lines.where(ok).select("line_id", nth_field(line, ",", 0).alias("name"), age.alias("age"))
+    typed = lines.where(ok).select("line_id", nth_field(line, ",", 0, checked=False).alias("name"), age.alias("age"))
     rejected = lines.where(~F.coalesce(ok, F.lit(False))).select("line_id", line.alias("line"))
     return typed, rejected
 

@@ -31,8 +31,11 @@ def is_well_formed_line(line: Column | str = "line") -> Column:
 
 
 def line_field(line: Column | str, index: int) -> Column:
-    """Field ``index`` (0-based) of a line, taken between tabs."""
-    return nth_field(line, "\t", index)
+    """Field ``index`` (0-based) of a well-formed line, taken between tabs.
+
+    Callers test :func:`is_well_formed_line` first, so the field always exists.
+    """
+    return nth_field(line, "\t", index, checked=False)
 
 
 def typed_line_columns(line: Column | str = "line") -> list[Column]:

@@ -14,17 +14,21 @@ from kestrel.functions.text import field_count, nth_field, strict_long
 
 
 def parse_pages(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """``(id, title, ok)`` per line; ``ok`` is false for skipped lines."""
-    pid = strict_long(F.trim(nth_field(line_col, "\t", 0)))
+    """``(id, title, ok)`` per line; ``ok`` is false for skipped lines.
+
+    Fields are cut without a per-field count; ``ok`` checks the count once and
+    the values of rows that are not ``ok`` are meaningless.
+    """
+    pid = strict_long(F.trim(nth_field(line_col, "\t", 0, checked=False)))
     ok = (field_count(line_col, "\t") >= 2) & pid.isNotNull()
-    return lines.select(pid.alias("id"), nth_field(line_col, "\t", 1).alias("title"),
+    return lines.select(pid.alias("id"), nth_field(line_col, "\t", 1, checked=False).alias("title"),
                         F.coalesce(ok, F.lit(False)).alias("ok"))
 
 
 def parse_links(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """``(src, dst, ok)`` per line; both ids must parse."""
-    src = strict_long(F.trim(nth_field(line_col, "\t", 0)))
-    dst = strict_long(F.trim(nth_field(line_col, "\t", 1)))
+    src = strict_long(F.trim(nth_field(line_col, "\t", 0, checked=False)))
+    dst = strict_long(F.trim(nth_field(line_col, "\t", 1, checked=False)))
     ok = (field_count(line_col, "\t") >= 2) & src.isNotNull() & dst.isNotNull()
     return lines.select(src.alias("src"), dst.alias("dst"),
                         F.coalesce(ok, F.lit(False)).alias("ok"))
