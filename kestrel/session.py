@@ -24,14 +24,38 @@ DEFAULT_CONF = {
 }
 
 
+# Additional settings for large clusters: partitions sized by bytes rather than
+# by a fixed count, RocksDB for streaming state that outgrows executor heaps, and
+# skew splitting that kicks in for partitions several times the median.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "kestrel",
                   shuffle_partitions: int | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Return a session with the defaults above, plus any ``conf`` overrides."""
+                  conf: dict[str, str] | None = None, cluster: bool = False) -> SparkSession:
+    """Return a session with the defaults above, plus any ``conf`` overrides.
+
+    ``cluster=True`` adds :data:`CLUSTER_CONF`.  Streaming queries fix their
+    number of state partitions (``spark.sql.shuffle.partitions``) at their first
+    start, so choose it for the largest expected state.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     settings = dict(DEFAULT_CONF)
+    if cluster:
+        settings.update(CLUSTER_CONF)
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf or {})
