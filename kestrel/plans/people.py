@@ -83,7 +83,7 @@ AGE_PLUS_ONE_SQL = f"SELECT line_id, name, {_DECIMAL} + 1 AS age_plus_one FROM (
 OLDER_THAN_21_SQL = f"SELECT line_id, name, age, city, state FROM ({PEOPLE_SQL}) p WHERE {_DECIMAL} > 21"
 PEOPLE_PER_AGE_SQL = f"SELECT age, count(*) AS count FROM ({PEOPLE_SQL}) p GROUP BY age"
 PEOPLE_NAMES_SQL = f"SELECT line_id, name FROM ({PEOPLE_SQL}) p"
-TEENAGERS_ORACLE_SQL = """
+LABELLED_TEENAGERS_SQL = """
 WITH f AS (
   SELECT line_id,
          CASE WHEN line = '' THEN [''] WHEN rtrim(line, ',') = '' THEN []::VARCHAR[]

@@ -4,7 +4,7 @@ import pytest
 
 from kestrel.operators import clicks as C
 from kestrel.plans import clicks as P
-from tests.oracle import assert_matches_sql
+from tests.sql_compare import assert_matches_sql
 
 CASES = [
     (P.json_decode_clicks, P.DECODED_CLICKS_SQL),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import graph as G
 from kestrel.plans import graph as P
-from tests.oracle import assert_matches_sql
+from tests.sql_compare import assert_matches_sql
 
 CASES = [
     (P.graph_build, P.GRAPH_VERTICES_SQL),

@@ -4,7 +4,7 @@ import pytest
 
 from kestrel.operators import keyvalue as KV
 from kestrel.plans import keyvalue as P
-from tests.oracle import assert_matches_sql
+from tests.sql_compare import assert_matches_sql
 
 CASES = [
     (P.scale_values, P.SCALED_VALUES_SQL, False),

@@ -4,7 +4,7 @@ import pytest
 
 from kestrel.operators.pagerank import delta_pagerank
 from kestrel.plans import pagerank as P
-from tests.oracle import assert_matches_sql
+from tests.sql_compare import assert_matches_sql
 
 CASES = [
     (P.page_ranks, P.RAW_PAGE_RANKS_SQL, False),

@@ -4,7 +4,7 @@ import pytest
 
 from kestrel.operators import people as PP
 from kestrel.plans import people as P
-from tests.oracle import assert_matches_sql
+from tests.sql_compare import assert_matches_sql
 
 CASES = [
     (P.people_json_scan, P.PEOPLE_SQL),
@@ -12,7 +12,7 @@ CASES = [
     (P.coerced_filter, P.OLDER_THAN_21_SQL),
     (P.count_by_age, P.PEOPLE_PER_AGE_SQL),
     (P.people_json_analysis, P.PEOPLE_NAMES_SQL),
-    (P.teenagers_sql, P.TEENAGERS_ORACLE_SQL),
+    (P.teenagers_sql, P.LABELLED_TEENAGERS_SQL),
 ]
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.text import split_keep_inner, strict_int
 from kestrel.operators import searchlog as S
 from kestrel.plans import search as P
-from tests.oracle import assert_matches_sql
+from tests.sql_compare import assert_matches_sql
 
 CASES = [
     (P.search_log_clean, P.CLEAN_SEARCH_LINES_SQL, False),

@@ -6,7 +6,7 @@ import pytest
 from kestrel.operators.words import tokenize, word_count
 from kestrel.plans import text as P
 from kestrel.sources.textfiles import glob_to_regex, read_lines
-from tests.oracle import assert_matches_sql
+from tests.sql_compare import assert_matches_sql
 
 CASES = [
     (P.directory_word_count, P.CONF_DIRECTORY_WORDS_SQL),
