@@ -51,7 +51,7 @@ def test_counter_store_applies_each_batch_once(spark, tmp_dir):
                            (0, 2, 2, '{"uid":"u2","clickCount":0}'), (0, 3, 2, "broken{")])
     _land(spark, landing, [(0, 4, 8, '{"uid":"u1","clickCount":2}'), (0, 4, 8, '{"uid":"u1","clickCount":2}')])
     store = K.BatchCounterStore(os.path.join(tmp_dir, "counters"))
-    q = SC.start_user_click_totals(read_landing_stream(spark, landing), store,
+    q = SC.start_user_click_totals(read_landing_stream(spark, landing), store.writer(),
                                    os.path.join(tmp_dir, "aside"), os.path.join(tmp_dir, "ckpt"), DRAIN)
     run_until_drained(q)
     # Replaying batch 1 (as after a failed commit) must not change the counters.
