@@ -26,15 +26,18 @@ def graph_build(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def graph_filter_vertices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Vertices older than 30."""
     vertices, _ = _graph(spark, sf_dir)
     return vertices.where(F.col("age") > 30).select("id", "name", "age")
 
 
 def graph_filter_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Edges whose attribute exceeds 5."""
     return _edges(spark, sf_dir).where(F.col("attr") > 5)
 
 
 def graph_triplets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each edge with both endpoints' name and age."""
     vertices, edges = _graph(spark, sf_dir)
     return G.triplets(vertices, edges)
 
@@ -46,27 +49,33 @@ def graph_filter_triplets(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def graph_out_degrees(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Edges leaving each vertex that has any."""
     return G.out_degrees(_edges(spark, sf_dir))
 
 
 def graph_in_degrees(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Edges entering each vertex that has any."""
     return G.in_degrees(_edges(spark, sf_dir))
 
 
 def graph_degrees(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Edges touching each vertex, in plus out."""
     return G.degrees(_edges(spark, sf_dir))
 
 
 def graph_max_degrees(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The vertex with the largest in-, out- and total degree."""
     return G.max_degrees(_edges(spark, sf_dir))
 
 
 def graph_map_vertices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vertex with its age plus one."""
     vertices, _ = _graph(spark, sf_dir)
     return vertices.select("id", "name", (F.col("age") + 1).alias("age"))
 
 
 def graph_map_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every edge with its attribute times three."""
     return _edges(spark, sf_dir).select("src", "dst", (F.col("attr") * 3).alias("attr"))
 
 
@@ -83,6 +92,7 @@ def graph_subgraph(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def graph_balanced_vertices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Vertices whose in-degree equals their out-degree, isolated ones included."""
     vertices, edges = _graph(spark, sf_dir)
     profile = G.follower_profile(vertices, edges)
     return (profile.where(F.col("in_degree") == F.col("out_degree"))
@@ -90,15 +100,18 @@ def graph_balanced_vertices(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def graph_aggregate_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per receiving vertex, the number of incoming edges and their weight sum."""
     return G.aggregate_messages(_edges(spark, sf_dir))
 
 
 def follower_graph_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vertex with degrees, oldest follower and mean follower age."""
     vertices, edges = _graph(spark, sf_dir)
     return G.follower_profile(vertices, edges).drop("oldest_any_name")
 
 
 def follower_sentences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Two sentences per vertex on its oldest follower and mean follower age."""
     vertices, edges = _graph(spark, sf_dir)
     return G.follower_sentences(G.follower_profile(vertices, edges))
 

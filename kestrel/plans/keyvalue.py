@@ -18,50 +18,62 @@ def _side(spark: SparkSession, sf_dir: str, side: str) -> DataFrame:
 
 
 def scale_values(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every pair with its value times 2 as a 64-bit integer."""
     return KV.scale_values(_pairs(spark, sf_dir), factor=2)
 
 
 def filter_multiples(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pairs whose value is a multiple of 3 (null values dropped)."""
     return KV.filter_multiples(_pairs(spark, sf_dir).select("side", "k", "v"), n=3)
 
 
 def count_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Number of pairs, repeats and null values included."""
     return KV.count_rows(_pairs(spark, sf_dir))
 
 
 def sum_values(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """64-bit sum of all values; null when there are none."""
     return KV.sum_values(_pairs(spark, sf_dir))
 
 
 def take_first(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five smallest values in ascending order, numbered from 1."""
     return KV.take_first(_pairs(spark, sf_dir), n=5)
 
 
 def select_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every pair with value and key swapped."""
     return KV.swap_columns(_pairs(spark, sf_dir))
 
 
 def group_values(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Left-side values per key as one ascending list, duplicates kept."""
     return KV.group_values(_side(spark, sf_dir, "left"))
 
 
 def sum_by_key(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """64-bit sum of the left-side values per key."""
     return KV.sum_by_key(_side(spark, sf_dir, "left"))
 
 
 def distinct_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Distinct right-side pairs, compared as whole pairs."""
     return KV.distinct_pairs(_side(spark, sf_dir, "right"))
 
 
 def sort_by_key(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Left-side pairs in key order (then value, nulls first), numbered from 1."""
     return KV.sort_by_key(_side(spark, sf_dir, "left"), ascending=True)
 
 
 def union_all(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Both sides concatenated, duplicates kept."""
     return KV.union_all(_side(spark, sf_dir, "left"), _side(spark, sf_dir, "right"))
 
 
 def inner_join(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every left/right pair of rows with equal keys."""
     return KV.inner_join(_side(spark, sf_dir, "left"), _side(spark, sf_dir, "right"))
 
 

@@ -24,15 +24,18 @@ def people_json_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def coerced_add(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each person with the text age read as a number plus one."""
     return PP.age_plus_one(_people(spark, sf_dir)[0])
 
 
 def coerced_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """People whose text age, read as a number, is greater than 21."""
     return PP.older_than(_people(spark, sf_dir)[0], 21).select(
         "line_id", "name", "age", "city", "state")
 
 
 def count_by_age(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """People per exact age text."""
     return PP.count_by_age(_people(spark, sf_dir)[0])
 
 

@@ -158,7 +158,7 @@ FROM d WHERE day IS NOT NULL GROUP BY day
 
 
 def search_clicks_by_rank(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Clicked lines per result rank and the share that were first clicks."""
+    """Clicked lines per result rank and how many were first clicks."""
     return S.clicks_by_rank(S.clean_search_log(_log(spark, sf_dir)))
 
 
