@@ -31,14 +31,18 @@ def running_word_counts(feed: DataFrame) -> DataFrame:
     return message_words(feed).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def sliding_word_counts(feed: DataFrame, window: str = WINDOW, slide: str = SLIDE,
-                        watermark: str = WINDOW_WATERMARK) -> DataFrame:
-    """Counts per ``[start, start + window)`` on arrival time, sliding every ``slide``."""
+def pane_word_counts(feed: DataFrame, slide: str = SLIDE,
+                     watermark: str = WINDOW_WATERMARK) -> DataFrame:
+    """Counts per ``[start, start + slide)`` pane of arrival time and word.
+
+    Sliding windows are sums of consecutive panes (see :func:`final_window_counts`),
+    so the stream keeps one count per pane and word instead of one per window,
+    and each word is counted once rather than once per overlapping window.
+    """
     words = message_words(feed, keep=("arrival_ts",), watermark=watermark)
-    counts = words.groupBy(F.window("arrival_ts", window, slide).alias("w"), "word").agg(
+    counts = words.groupBy(F.window("arrival_ts", slide).alias("p"), "word").agg(
         F.count(F.lit(1)).alias("count"))
-    return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                         "word", "count")
+    return counts.select(F.col("p.start").alias("pane_start"), "word", "count")
 
 
 def start_running_word_count(feed: DataFrame, state_dir: str, checkpoint: str,
@@ -59,19 +63,42 @@ def start_word_count_snapshots(feed: DataFrame, snapshot_root: str, checkpoint:
 
 
 def start_sliding_word_count(feed: DataFrame, updates_root: str, checkpoint: str,
-                             trigger: dict | None = None) -> StreamingQuery:
-    """Emit changed window counts per batch (update mode) into per-batch folders.
+                             trigger: dict | None = None, slide: str = SLIDE) -> StreamingQuery:
+    """Emit changed pane counts per batch (update mode) into per-batch folders.
 
-    The watermark lets Spark drop a window's state once it is final, so state
+    The watermark lets Spark drop a pane's state once it is final, so state
     stays bounded however long the stream runs; :func:`final_window_counts`
-    folds the updates into one row per window and word.
+    turns the updates into one row per sliding window and word at any time.
     """
-    writer = (sliding_word_counts(feed).writeStream.outputMode("update")
+    writer = (pane_word_counts(feed, slide).writeStream.outputMode("update")
               .foreachBatch(K.partitioned_batches(updates_root)))
     return start(writer, checkpoint, trigger)
 
 
-def final_window_counts(updates: DataFrame) -> DataFrame:
-    """The last emitted count per window and word from update-mode batch output."""
-    return updates.groupBy("window_start", "window_end", "word").agg(
-        F.max_by("count", "batch").alias("count"))
+def _seconds(interval: str) -> int:
+    number, unit = interval.split()
+    scale = {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600, "hours": 3600}
+    return int(number) * scale[unit]
+
+
+def final_window_counts(updates: DataFrame, window: str = WINDOW, slide: str = SLIDE) -> DataFrame:
+    """Sliding-window counts from update-mode pane output.
+
+    Each pane keeps its last emitted count; a window ``[start, start + window)``
+    with ``start`` a multiple of ``slide`` is the sum of the panes it covers.
+    """
+    width, step = _seconds(window), _seconds(slide)
+    if width % step:
+        raise ValueError("the window must be a whole number of slides")
+    panes = updates.groupBy("pane_start", "word").agg(F.max_by("count", "batch").alias("count"))
+    shifts = F.explode(F.sequence(F.lit(0), F.lit(width // step - 1))).alias("k")
+    spread = panes.select("word", "count", "pane_start", shifts).select(
+        "word", "count",
+        (F.col("pane_start") - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0),
+                                                  (F.col("k") * step).cast("decimal(18,6)")))
+        .alias("window_start"))
+    counts = spread.groupBy("window_start", "word").agg(F.sum("count").alias("count"))
+    return counts.select("window_start",
+                         (F.col("window_start") + F.make_dt_interval(
+                             F.lit(0), F.lit(0), F.lit(0), F.lit(width).cast("decimal(18,6)")))
+                         .alias("window_end"), "word", "count")

@@ -68,7 +68,7 @@ def test_message_lies_in_six_sliding_windows(spark, tmp_dir):
                                     os.path.join(tmp_dir, "ckpt"), DRAIN)
     run_until_drained(q)
     rows = SW.final_window_counts(K.read_batches(
-        spark, updates, "window_start timestamp, window_end timestamp, word string, count bigint, batch int"))
+        spark, updates, "pane_start timestamp, word string, count bigint, batch int"))
     ends = sorted(r.window_end for r in rows.collect())
     assert [(e - T0).total_seconds() for e in ends] == [10, 15, 20, 25, 30, 35]
 
@@ -100,3 +100,25 @@ def test_click_columns_defaults(spark):
     rows = df.select(*[c.alias(k) for k, c in click_columns("msg_value").items()]).collect()
     assert (rows[0].uid, rows[0].os_type, rows[0].click_count) == ("", "iOS", 3)
     assert (rows[1].uid, rows[1].os_type, rows[1].click_count) == (None, "Android", None)
+
+
+def test_sliding_counts_match_brute_force(spark, tmp_dir):
+    # Made-up messages spread over several panes and two arrivals.
+    landing, updates = os.path.join(tmp_dir, "in"), os.path.join(tmp_dir, "upd")
+    first = [(0, 0, 1, "a b"), (0, 1, 7, "a"), (1, 0, 12, "b b")]
+    second = [(0, 2, 33, "a"), (1, 1, 41, "a b"), (1, 1, 41, "a b")]  # last one redelivered
+    _land(spark, landing, first)
+    _land(spark, landing, second)
+    q = SW.start_sliding_word_count(read_landing_stream(spark, landing), updates,
+                                    os.path.join(tmp_dir, "ckpt"), DRAIN)
+    run_until_drained(q)
+    got = {(int((r.window_start - T0).total_seconds()), r.word): r["count"]
+           for r in SW.final_window_counts(K.read_batches(
+               spark, updates, "pane_start timestamp, word string, count bigint, batch int")).collect()}
+    want = {}
+    for _, _, sec, text in first + second[:2]:
+        for word in text.split(" "):
+            pane = sec - sec % 5
+            for start in range(pane - 25, pane + 1, 5):
+                want[(start, word)] = want.get((start, word), 0) + 1
+    assert got == want
