@@ -18,8 +18,11 @@ Execution plan, chosen so that each step touches only the active vertices:
   messages are summed per receiver with a map-side combine, and the step's
   deltas are written as a table in the shared checkpoint folder, which cuts
   the lineage and survives lost executors;
+* late steps, when the active sources fall into at most half of the source
+  buckets, read only those buckets from a copy of the edges stored in one
+  folder per bucket, so their cost follows the active edges, not the graph;
 * ranks are ``reset`` plus the sum of every delta a vertex received, computed
-  once at the end from the checkpointed steps.
+  once at the end from the written steps.
 """
 
 from __future__ import annotations
@@ -29,7 +32,7 @@ import math
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators.skew import lookup_join
@@ -39,6 +42,11 @@ log = logging.getLogger(__name__)
 
 
 STEP_SCHEMA = "id bigint, delta double, out_degree bigint, salts int"
+EDGE_SCHEMA = "src bigint, salt int, dst bigint, n bigint, dst_out bigint, dst_salts int"
+
+
+def _bucket(vertex: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(vertex), F.lit(buckets)).cast("int")
 
 
 @contextmanager
@@ -116,24 +124,42 @@ def delta_pagerank(spark: SparkSession, vertices: DataFrame, edges: DataFrame,
     work = scratch_path(spark, "pagerank")
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     salted, senders, pairs = _prepared_edges(edges.select("src", "dst"), parts, max_hot_sources,
-                                      min_hot_edges, max_salts)
+                                             min_hot_edges, max_salts)
+    # A second copy of the edges, in one folder per source bucket: once few
+    # sources are still active, a step reads only their buckets' folders.
+    buckets = parts
+    by_bucket = f"{work}/edges_by_source_bucket"
+    (salted.withColumn("bucket", _bucket(F.col("src"), buckets))
+     .write.partitionBy("bucket").parquet(by_bucket))
     damping = 1.0 - reset
     active = (senders.where(F.lit(reset) > F.lit(tol))
               .select("id", F.lit(reset).alias("delta"), "out_degree", "salts"))
+    active_buckets: list[int] | None = None
     step_paths: list[str] = []
     while True:
         if len(step_paths) >= max_steps:
             raise PageRankDidNotConverge(f"still sending after {max_steps} steps")
         share = active.select("id", (F.col("delta") / F.col("out_degree")).alias("share"),
                               F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"))
-        messages = share.join(salted, (share["id"] == salted["src"]) & (share["salt"] == salted["salt"]))
+        if active_buckets is not None and 2 * len(active_buckets) <= buckets:
+            step_edges = (spark.read.schema(f"{EDGE_SCHEMA}, bucket int").parquet(by_bucket)
+                          .where(F.col("bucket").isin(active_buckets)))
+            log.debug("step %d reads %d of %d edge buckets", len(step_paths),
+                      len(active_buckets), buckets)
+        else:
+            step_edges = salted
+        on = (share["id"] == step_edges["src"]) & (share["salt"] == step_edges["salt"])
+        messages = share.join(step_edges, on)
         received = messages.groupBy(F.col("dst").alias("id")).agg(
             (F.lit(damping) * F.sum(F.col("share") * F.col("n"))).alias("delta"),
             F.max("dst_out").alias("out_degree"), F.max("dst_salts").alias("salts"))
+        still_active = (F.col("delta") > F.lit(tol)) & F.col("out_degree").isNotNull()
         progress = Observation(f"pagerank-step-{len(step_paths)}")
         observed = received.observe(
             progress, F.count(F.lit(1)).alias("received"),
-            F.count_if((F.col("delta") > F.lit(tol)) & F.col("out_degree").isNotNull()).alias("active"))
+            F.count_if(still_active).alias("active"),
+            # At most `buckets` distinct values, whatever the graph size.
+            F.collect_set(F.when(still_active, _bucket(F.col("id"), buckets))).alias("buckets"))
         path = f"{work}/step={len(step_paths):05d}"
         observed.write.mode("overwrite").parquet(path)
         counts = progress.get
@@ -142,8 +168,9 @@ def delta_pagerank(spark: SparkSession, vertices: DataFrame, edges: DataFrame,
         step_paths.append(path)
         if counts["active"] == 0:
             break
+        active_buckets = [int(b) for b in counts["buckets"]]
         active = (spark.read.schema(STEP_SCHEMA).parquet(path)
-                  .where((F.col("delta") > F.lit(tol)) & F.col("out_degree").isNotNull()))
+                  .where(still_active))
     log.info("pagerank converged after %d steps", len(step_paths))
     ids = vertices.select("id")
     if step_paths:
