@@ -59,3 +59,13 @@ def test_salted_join_spreads_hot_key(spark):
     plain = left.join(right.withColumnRenamed("v", "right_v"), "k")
     assert salted.groupBy().sum("left_v", "right_v").first() == \
         plain.groupBy().sum("v", "right_v").first()
+
+
+def test_descending_sort_numbers_across_partitions(spark):
+    # Made-up pairs spread over many partitions, with repeated keys and null values.
+    rows = [(f"k{i % 37:02d}", None if i % 11 == 0 else i % 5) for i in range(500)]
+    df = spark.createDataFrame(rows, "k string, v int").repartition(13)
+    got = KV.sort_by_key(df, ascending=False).orderBy("position").collect()
+    assert [r.position for r in got] == list(range(1, 501))
+    want = sorted(rows, key=lambda r: (-int(r[0][1:]), -1 if r[1] is None else r[1]))
+    assert [(r.k, r.v) for r in got] == want
