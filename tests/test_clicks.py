@@ -52,3 +52,19 @@ def test_ingest_is_idempotent(spark, data_root, tmp_dir):
     distinct = spark.read.parquet(os.path.join(table_dir, "click_feed.parquet")) \
         .dropDuplicates(["topic", "kafka_partition", "kafka_offset"]).count()
     assert first == second and first + quarantine == distinct
+
+
+def test_publish_to_folder_round_trips(spark, tmp_dir):
+    # Made-up click events; one has no event time.
+    events = spark.createDataFrame(
+        [(0, 1, "u1", "iOS", 3, 1772438399127), (1, 7, "", "Android", 0, None)],
+        "kafka_partition int, kafka_offset long, uid string, os_type string, "
+        "click_count int, event_time_ms long")
+    folder = os.path.join(tmp_dir, "messages")
+    published = P.publish_click_events(events, folder=folder)
+    written = sorted(r.value for r in spark.read.text(folder).collect())
+    assert written == sorted(r.msg_value for r in published.collect())
+    decoded = C.decode_clicks(spark.createDataFrame([(0, 0, m) for m in written],
+                                                    "kafka_partition int, kafka_offset long, msg_value string"))
+    assert sorted((r.uid, r.click_count, r.event_time_ms) for r in decoded.collect()) == \
+        [("", 0, None), ("u1", 3, 1772438399127)]
