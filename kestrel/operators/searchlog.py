@@ -8,6 +8,7 @@ has five fields and is rejected while a trailing tab still gives six.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -83,6 +84,30 @@ def search_log_summary(log: DataFrame, line_col: str = "line", rank: int = 1,
     )
 
 
+def search_log_report(log: DataFrame, line_col: str = "line", k: int = 10, rank: int = 1,
+                      click: int = 2) -> tuple[DataFrame, DataFrame]:
+    """Line counts and the ``k`` users with most searches, from one scan of the log.
+
+    Lines are grouped by user id (null for lines that are not well-formed) with
+    their line and match counts, combined map-side before the shuffle.  That
+    per-user table is cached: the summary sums it and the top-k reads it again,
+    so the log itself is read once.
+    """
+    per_key = (log.groupBy(F.when(is_well_formed_line(line_col), line_field(line_col, 1))
+                           .alias("user_id"))
+               .agg(F.count(F.lit(1)).alias("lines"),
+                    F.count_if(is_match(line_col, rank, click)).alias("matching"))
+               .persist(StorageLevel.MEMORY_AND_DISK))
+    summary = per_key.agg(
+        F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("total_lines"),
+        F.coalesce(F.sum(F.when(F.col("user_id").isNotNull(), F.col("lines"))), F.lit(0))
+        .cast("bigint").alias("well_formed"),
+        F.coalesce(F.sum("matching"), F.lit(0)).cast("bigint").alias("matching"))
+    per_user = (per_key.where(F.col("user_id").isNotNull())
+                .select("user_id", F.col("lines").alias("searches")))
+    return summary, top_search_users(per_user, k)
+
+
 def searches_per_user(clean: DataFrame) -> DataFrame:
     """Number of well-formed lines per exact user id (partial, then final count)."""
     return clean.groupBy("user_id").agg(F.count(F.lit(1)).alias("searches"))

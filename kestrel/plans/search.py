@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,26 +58,13 @@ def approx_distinct_searchers_daily(spark: SparkSession, sf_dir: str) -> DataFra
 def search_log_statistics(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFrame:
     """Report the line counts, then return the ``k`` users with most searches.
 
-    One scan feeds both results: lines are grouped by user id (null for lines that
-    are not well-formed) with three counts each, map-side combined before the
-    shuffle.  The small per-user table is cached; the summary sums it and the
-    top-k reads it again without touching the log.
+    Both come from one scan of the log (see :func:`searchlog.search_log_report`).
     """
-    lines = _log(spark, sf_dir).select("line")
-    ok = S.is_well_formed_line("line")
-    per_key = (lines.groupBy(F.when(ok, S.line_field("line", 1)).alias("user_id"))
-               .agg(F.count(F.lit(1)).alias("lines"),
-                    F.count_if(S.is_match("line", 1, 2)).alias("matching"))
-               .persist(StorageLevel.MEMORY_AND_DISK))
-    totals = per_key.agg(
-        F.sum("lines").alias("total_lines"),
-        F.sum(F.when(F.col("user_id").isNotNull(), F.col("lines"))).alias("well_formed"),
-        F.sum("matching").alias("matching")).first()
+    summary, top = S.search_log_report(_log(spark, sf_dir), k=k)
+    totals = summary.first()
     log.info("search log: %s lines, %s well-formed, %s with rank 1 and click 2",
-             totals["total_lines"], totals["well_formed"] or 0, totals["matching"] or 0)
-    per_user = (per_key.where(F.col("user_id").isNotNull())
-                .select("user_id", F.col("lines").alias("searches")))
-    return S.top_search_users(per_user, k)
+             totals["total_lines"], totals["well_formed"], totals["matching"])
+    return top
 
 
 def search_log_ingest(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:

@@ -86,3 +86,11 @@ def test_ingest_quarantines_and_is_idempotent(spark, data_root, tmp_dir):
     assert n_good + bad.count() == total
     assert dict(again.dtypes)["access_time"] == "timestamp_ntz"
     assert again.where(F.col("access_time").isNull()).count() >= 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_report_counts_equal_the_summary(spark, data_root, scale):
+    log = spark.read.parquet(os.path.join(data_root, scale, "search_log.parquet"))
+    summary, top = S.search_log_report(log, k=10)
+    assert tuple(summary.first()) == tuple(S.search_log_summary(log).first())
+    assert top.count() <= 10
