@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.llm.language import LanguageIdentifier
 from kestrel.llm.language_model import LanguageModel
+from kestrel.llm.near_duplicates import near_duplicate_groups
 from kestrel.llm.url_filter import UrlRules, judge_urls
+from kestrel.llm.vector_search import scaled, top_k
 from kestrel.sources.tables import read_table
 
 #: Hosts and path beginnings with the verdict for the urls they fit.
@@ -35,3 +38,24 @@ def text_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", held_out(5, 1).alias("held_out"))
     model = LanguageModel.train(docs.where(~F.col("held_out")))
     return model.score(docs, keep=("doc_id", "held_out"))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of the labelled ones."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", "lang", held_out(4, 2).alias("held_out"))
+    model = LanguageIdentifier.train(docs.where(~F.col("held_out")))
+    texts = docs.select("doc_id", "held_out", "text")
+    return model.predict(texts, keep=("doc_id", "held_out"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth embedding among all others."""
+    vectors = read_table(spark, sf_dir, "embeddings").select(
+        F.col("vec_id").alias("id"), scaled(F.col("embedding"), 256).alias("vector"))
+    found = top_k(vectors.where("id % 50 = 0"), vectors, k=5)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 per cent of their five-word shingles."""
+    return near_duplicate_groups(read_table(spark, sf_dir, "documents"), percent=85)
