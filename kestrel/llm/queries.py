@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.llm.decontamination import find_benchmark_passages
 from kestrel.llm.language import LanguageIdentifier
 from kestrel.llm.language_model import LanguageModel
 from kestrel.llm.near_duplicates import near_duplicate_groups
+from kestrel.llm.packing import pack_documents
+from kestrel.llm.token_files import id_checksums, read_token_files, write_token_files
 from kestrel.llm.url_filter import UrlRules, judge_urls
 from kestrel.llm.vector_search import scaled, top_k
+from kestrel.session import scratch_path
 from kestrel.sources.tables import read_table
 
 #: Hosts and path beginnings with the verdict for the urls they fit.
@@ -59,3 +65,28 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 per cent of their five-word shingles."""
     return near_duplicate_groups(read_table(spark, sf_dir, "documents"), percent=85)
+
+
+def tokenizer_path() -> str:
+    """The byte-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def stored_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all documents as token files and describe each document as read back from them."""
+    path = scratch_path(spark, "token-files")
+    write_token_files(read_table(spark, sf_dir, "documents"), path, tokenizer_path())
+    return id_checksums(read_token_files(spark, path))
+
+
+def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents that hold ten consecutive words of a benchmark item."""
+    found = find_benchmark_passages(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Place every document in training sequences of 2048 tokens."""
+    return pack_documents(read_table(spark, sf_dir, "documents"), tokenizer_path(), capacity=2048)
