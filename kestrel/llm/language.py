@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.wordhash import mix, text_slices
+from kestrel.llm.wordhash import mix, segment_hashes, text_slices
 
 UNDETERMINED = "und"
 LONGEST = 4
@@ -61,13 +61,7 @@ def _words(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[
     edge = np.flatnonzero(np.diff(letter, prepend=False, append=False))
     starts, ends = edge[::2], edge[1::2]
     spread = mix(codes.astype(np.uint64) + np.uint64(1))
-    power = np.full(len(codes), _STEP)
-    power[:1] = 1
-    power = np.cumprod(power)
-    total = np.append(np.uint64(0), np.cumsum(spread * power))
-    back = np.full(len(codes), np.uint64(pow(int(_STEP), -1, 1 << 64)))
-    back[:1] = 1
-    keys = mix((total[ends] - total[starts]) * np.cumprod(back)[starts])
+    keys = segment_hashes(spread, starts, ends)
     grams, gram = [], np.zeros(len(codes), np.uint64)
     for n in range(LONGEST):
         gram = gram.copy()

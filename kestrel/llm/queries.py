@@ -12,6 +12,7 @@ from kestrel.llm.language import LanguageIdentifier
 from kestrel.llm.language_model import LanguageModel
 from kestrel.llm.near_duplicates import near_duplicate_groups
 from kestrel.llm.packing import pack_documents
+from kestrel.llm.token_count import count_tokens
 from kestrel.llm.token_files import id_checksums, read_token_files, write_token_files
 from kestrel.llm.url_filter import UrlRules, judge_urls
 from kestrel.llm.vector_search import scaled, top_k
@@ -90,3 +91,9 @@ def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Place every document in training sequences of 2048 tokens."""
     return pack_documents(read_table(spark, sf_dir, "documents"), tokenizer_path(), capacity=2048)
+
+
+def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Size of every document in bytes and tokens, and whether it exceeds 512 tokens."""
+    counted = count_tokens(read_table(spark, sf_dir, "documents"), tokenizer_path())
+    return counted.withColumn("over_limit", F.col("n_tokens") > 512)

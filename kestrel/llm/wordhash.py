@@ -54,6 +54,14 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 _UP = _DOWN = np.ones(1, np.uint64)
 
 
+def segment_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each run ``codes[start:end]``, from one pass over all codes."""
+    up, down = _powers(len(codes))
+    total = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes * up, out=total[1:])
+    return mix((total[ends] - total[starts]) * down[starts])
+
+
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of a string column and the offsets of its rows; null reads as empty."""
     column = column.fill_null("").cast(pa.large_string())
@@ -85,10 +93,7 @@ def hash_words(column: pa.Array, codes: np.ndarray) -> tuple[np.ndarray, np.ndar
         last = first[1:].copy()
         last[:-1] |= ~inside[1:]
         starts, ends = np.flatnonzero(inside & first[:-1]), np.flatnonzero(inside & last) + 1
-        up, down = _powers(hi - lo)
-        total = np.zeros(hi - lo + 1, np.uint64)
-        np.cumsum(code * up, out=total[1:])
-        found.append(mix((total[ends] - total[starts]) * down[starts]))
+        found.append(segment_hashes(code, starts, ends))
         at.append(starts + lo)
         lo = hi
     bounds = np.searchsorted(np.concatenate(at), offsets)
