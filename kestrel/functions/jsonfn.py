@@ -33,3 +33,30 @@ def time_from_json(json: Column | str, field: str, time_format: str = TIME_FORMA
     parsed = F.from_json(c, f"`{field}` timestamp",
                          {"timestampFormat": time_format, "timeZone": zone})
     return parsed[field]
+
+
+# A number outside strings, after whatever comes before it; strings are skipped whole.
+_NUMBER = r'\G((?:[^"0-9\-]|"(?:[^"\\]|\\.)*+")*+)(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
+
+
+def only_value(text: Column | str) -> Column:
+    """The one JSON value that makes up a text, as a variant; null for anything else.
+
+    Parsing alone would accept a value followed by other text.  Inside an added pair of brackets
+    such a text is either invalid or an array of several elements.
+    """
+    c = F.col(text) if isinstance(text, str) else text
+    wrapped = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
+    second = F.try_variant_get(wrapped, "$[1]", "variant")
+    return F.when(second.isNull(), F.try_variant_get(wrapped, "$[0]", "variant"))
+
+
+def is_object(value: Column) -> Column:
+    """Whether a variant is a JSON object; false for null."""
+    return F.coalesce(F.schema_of_variant(value).startswith("OBJECT"), F.lit(False))
+
+
+def quote_numbers(text: Column | str) -> Column:
+    """Turn the numbers of a valid JSON text into strings, so that ``1.50`` is read as written."""
+    c = F.col(text) if isinstance(text, str) else text
+    return F.regexp_replace(c, _NUMBER, '$1"$2"')

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 ColumnLike = Column | str
 
 # An optional sign followed by decimal digits: the only text read as an integer.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # A decimal number, optionally signed, with an optional fraction and exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: ColumnLike) -> Column:

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.functions.jsonfn import is_object, only_value, quote_numbers
 from kestrel.functions.text import strict_int, strict_long
 
 MESSAGE_ID = ("topic", "kafka_partition", "kafka_offset")
@@ -25,9 +26,8 @@ INTEGER_VARIANTS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
 def is_json_object(msg: Column | str = "msg_value") -> Column:
-    """True when the text is one JSON object (the key list parses)."""
-    c = F.col(msg) if isinstance(msg, str) else msg
-    return F.coalesce(F.json_object_keys(c).isNotNull(), F.lit(False))
+    """True when the text is one JSON object and nothing else."""
+    return is_object(only_value(msg))
 
 
 def has_key(msg: Column | str, key: str) -> Column:
@@ -38,7 +38,7 @@ def has_key(msg: Column | str, key: str) -> Column:
 def click_columns(msg: Column | str = "msg_value") -> dict[str, Column]:
     """Typed click fields of an object message, with the class defaults applied."""
     c = F.col(msg) if isinstance(msg, str) else msg
-    p = F.from_json(c, CLICK_TEXT_SCHEMA)
+    p = F.from_json(quote_numbers(c), CLICK_TEXT_SCHEMA)
     return {
         "uid": F.when(has_key(c, "uid"), p["uid"]).otherwise(F.lit(DEFAULT_UID)),
         "os_type": F.when(has_key(c, "osType"), p["osType"]).otherwise(F.lit(DEFAULT_OS)),
@@ -47,6 +47,11 @@ def click_columns(msg: Column | str = "msg_value") -> dict[str, Column]:
     }
 
 
+def event_timestamp(epoch_ms: Column) -> Column:
+    """Epoch milliseconds as a timestamp; null outside the years 1 to 9999."""
+    return F.when(epoch_ms.between(-62_135_596_800_000, 253_402_300_799_999), F.timestamp_millis(epoch_ms))
+
+
 def decode_clicks(feed: DataFrame, keep: tuple[str, ...] = ("kafka_partition", "kafka_offset"),
                   msg: str = "msg_value") -> DataFrame:
     """One typed row per object message; other messages give no row."""
@@ -60,17 +65,14 @@ def dedup_messages(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(list(MESSAGE_ID))
 
 
-def ingest_clicks(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Deduplicated typed events and the quarantine of undecodable messages."""
-    unique = dedup_messages(feed)
+def ingest_clicks(feed: DataFrame) -> DataFrame:
+    """Deduplicated messages with their typed fields; ``ok`` is false where decoding fails."""
     cols = click_columns("msg_value")
-    events = unique.where(is_json_object("msg_value")).select(
-        *MESSAGE_ID, "arrival_ts", cols["uid"].alias("uid"), cols["os_type"].alias("os_type"),
+    return dedup_messages(feed).select(
+        *MESSAGE_ID, "arrival_ts", "msg_value", is_json_object("msg_value").alias("ok"),
+        cols["uid"].alias("uid"), cols["os_type"].alias("os_type"),
         cols["click_count"].alias("click_count"),
-        F.timestamp_millis(cols["event_time_ms"]).alias("event_time"))
-    quarantine = unique.where(~is_json_object("msg_value")).select(
-        *MESSAGE_ID, "arrival_ts", "msg_value")
-    return events, quarantine
+        event_timestamp(cols["event_time_ms"]).alias("event_time"))
 
 
 def decode_extension(feed: DataFrame) -> DataFrame:
@@ -97,7 +99,11 @@ def message_fields(feed: DataFrame) -> DataFrame:
     objects and arrays as compact JSON, JSON null as null.
     """
     unique = dedup_messages(feed).where(is_json_object("msg_value"))
-    entries = F.from_json("msg_value", "map<string,string>")
+    # Quoted numbers come back as written; nested values are taken without the quotes.
+    plain = F.from_json("msg_value", "map<string,string>")
+    written = F.from_json(quote_numbers("msg_value"), "map<string,string>")
+    entries = F.map_zip_with(plain, written, lambda _, p, w: F.when(
+        p.startswith("{") | p.startswith("["), p).otherwise(w))
     return unique.select("kafka_partition", "kafka_offset",
                          F.explode(entries).alias("field", "value"))
 
@@ -110,12 +116,13 @@ def array_elements(docs: DataFrame, doc: str = "doc",
     when it is an object with a string ``uid`` and an integer ``clickCount``;
     ``element_index`` counts every element, skipped ones included.
     """
-    elements = docs.select(*keep, F.posexplode(F.from_json(doc, "array<string>"))
+    # Elements stay variants: a string that happens to hold JSON text is no object.
+    elements = docs.select(*keep, F.posexplode(F.try_variant_get(only_value(doc), "$", "array<variant>"))
                            .alias("element_index", "element"))
-    v = F.try_parse_json(F.col("element"))
+    v = F.col("element")
     uid_type = F.schema_of_variant(F.try_variant_get(v, "$.uid", "variant"))
     count_type = F.schema_of_variant(F.try_variant_get(v, "$.clickCount", "variant"))
-    ok = (is_json_object("element") & (uid_type == "STRING")
+    ok = (is_object(v) & (uid_type == "STRING")
           & count_type.isin(*INTEGER_VARIANTS))
     return elements.where(ok).select(
         *keep, F.col("element_index").cast("int").alias("element_index"),

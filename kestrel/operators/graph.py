@@ -7,7 +7,7 @@ counted.  Ties are broken towards the smaller id so results are deterministic.
 Per-vertex statistics come from aggregations over the edge list, which Spark
 combines map-side, so a vertex that receives a large share of all edges costs no
 more than its share of the partial aggregates.  Joins of edges to vertex
-attributes go through :func:`lookup_join`, which broadcasts hot vertices.
+attributes are plain equi-joins; adaptive execution splits the partition of a hot vertex.
 """
 
 from __future__ import annotations
@@ -15,7 +15,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.operators.skew import lookup_join
+
+def unique_members(members: DataFrame) -> DataFrame:
+    """One row per member id: the smallest name, then the smallest age, nulls first."""
+    grouped = members.groupBy("id").agg(F.min(F.struct("name", "age")).alias("_attr"))
+    return grouped.select("id", "_attr.name", "_attr.age")
 
 
 def build_vertices(members: DataFrame, edges: DataFrame) -> DataFrame:
@@ -75,8 +79,8 @@ def triplets(vertices: DataFrame, edges: DataFrame) -> DataFrame:
                                F.col("age").alias("src_age"))
     dst_attr = vertices.select(F.col("id").alias("_did"), F.col("name").alias("dst_name"),
                                F.col("age").alias("dst_age"))
-    with_src = lookup_join(edges, src_attr, "src", "_sid", "left").drop("_sid")
-    with_dst = lookup_join(with_src, dst_attr, "dst", "_did", "left").drop("_did")
+    with_src = edges.join(src_attr, F.col("src") == F.col("_sid"), "left").drop("_sid")
+    with_dst = with_src.join(dst_attr, F.col("dst") == F.col("_did"), "left").drop("_did")
     return with_dst.select("src", "dst", "attr", "src_name", "src_age", "dst_name", "dst_age")
 
 
@@ -84,8 +88,8 @@ def subgraph(vertices: DataFrame, edges: DataFrame, vertex_pred: Column) -> tupl
     """Vertices satisfying ``vertex_pred`` and the edges whose two ends both remain."""
     kept = vertices.where(vertex_pred)
     ids = kept.select(F.col("id").alias("_kid"))
-    e = lookup_join(edges, ids, "src", "_kid", "left_semi")
-    e = lookup_join(e, ids, "dst", "_kid", "left_semi")
+    e = edges.join(ids, F.col("src") == F.col("_kid"), "left_semi")
+    e = e.join(ids, F.col("dst") == F.col("_kid"), "left_semi")
     return kept, e
 
 
@@ -95,7 +99,19 @@ def aggregate_messages(edges: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("messages"), F.sum(F.col("attr").cast("bigint")).alias("weight"))
 
 
-def follower_profile(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+def balanced_vertices(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Vertices with as many incoming as outgoing edges, those without any included."""
+    ends = edges.select(F.explode(F.array(
+        F.struct(F.col("src").alias("id"), F.lit(1).alias("out")),
+        F.struct(F.col("dst").alias("id"), F.lit(0).alias("out")))).alias("e"))
+    counted = ends.groupBy("e.id").agg(F.count_if(F.col("e.out") == 0).alias("in_degree"),
+                                       F.count_if(F.col("e.out") == 1).alias("out_degree"))
+    joined = attach_to_vertices(vertices, counted, defaults={"in_degree": 0, "out_degree": 0})
+    return joined.where(F.col("in_degree") == F.col("out_degree")).select("id", "name", *(
+        F.col(c).cast("bigint").alias(c) for c in ("in_degree", "out_degree")))
+
+
+def follower_profile(vertices: DataFrame, members: DataFrame, edges: DataFrame) -> DataFrame:
     """Per vertex: degrees, oldest follower and mean follower age.
 
     Followers of v are the src ends of edges into v, once per edge.  The follower
@@ -104,9 +120,9 @@ def follower_profile(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     both sides).  ``oldest_any`` ranks followers with a null age lowest, for
     callers that want a follower even when no age is known.
     """
-    follower = vertices.select(F.col("id").alias("_fid"), F.col("name").alias("_fname"),
+    follower = members.select(F.col("id").alias("_fid"), F.col("name").alias("_fname"),
                                F.col("age").alias("_fage"))
-    with_follower = lookup_join(edges.select("src", "dst"), follower, "src", "_fid", "left")
+    with_follower = edges.select("src", "dst").join(follower, F.col("src") == F.col("_fid"), "left")
     incoming = with_follower.select(
         F.col("dst").alias("id"), F.lit(1).alias("_in"), F.lit(0).alias("_out"),
         F.when(F.col("_fage").isNotNull(),

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.operators.ordering import number_sorted, top_k
-from kestrel.operators.skew import salted_join
 
 
 def scale_values(df: DataFrame, factor: int = 2, value: str = "v") -> DataFrame:
@@ -78,9 +77,6 @@ def union_all(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.select("k", "v").unionByName(right.select("k", "v"))
 
 
-def inner_join(left: DataFrame, right: DataFrame, salts: int = 32,
-               min_hot_rows: int = 100_000) -> DataFrame:
-    """Every pair of left and right rows with equal keys; hot left keys are salted."""
-    lhs = left.select("k", F.col("v").alias("left_v"))
-    rhs = right.select("k", F.col("v").alias("right_v"))
-    return salted_join(lhs, rhs, ["k"], "inner", salts=salts, min_rows=min_hot_rows)
+def inner_join(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Every pair of left and right rows with equal keys."""
+    return left.select("k", F.col("v").alias("left_v")).join(right.select("k", F.col("v").alias("right_v")), "k")

@@ -11,18 +11,14 @@ Execution plan, chosen so that each step touches only the active vertices:
 * parallel edges are collapsed once into ``(src, dst, n)``; the edge table is
   hash-partitioned by ``(src, salt)`` and checkpointed once to the reliable
   checkpoint folder, so steps re-read it without re-parsing or reshuffling it.
-  A source with very many distinct targets is spread over several ``salt``
-  buckets (the hot set is bounded and broadcast), so no task holds a third of
-  the graph;
+  A source gets one ``salt`` bucket for every 100,000 distinct targets, so no
+  task holds a third of the graph;
 * per step, the active deltas (one row per vertex) are joined to that table,
   messages are summed per receiver with a map-side combine, and the step's
   deltas are written as a table in the shared checkpoint folder, which cuts
   the lineage and survives lost executors;
-* late steps, when the active sources fall into at most half of the source
-  buckets, read only those buckets from a copy of the edges stored in one
-  folder per bucket, so their cost follows the active edges, not the graph;
 * ranks are ``reset`` plus the sum of every delta a vertex received, computed
-  once at the end from the written steps.
+  once at the end from the written steps, which are then deleted.
 """
 
 from __future__ import annotations
@@ -32,21 +28,17 @@ import math
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.operators.skew import lookup_join
-from kestrel.session import scratch_path
+from kestrel.session import remove_folder, scratch_path
 
 log = logging.getLogger(__name__)
 
 
 STEP_SCHEMA = "id bigint, delta double, out_degree bigint, salts int"
-EDGE_SCHEMA = "src bigint, salt int, dst bigint, n bigint, dst_out bigint, dst_salts int"
-
-
-def _bucket(vertex: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(vertex), F.lit(buckets)).cast("int")
+# Distinct targets of a source per salt bucket.
+BUCKET_TARGETS = 100_000
 
 
 @contextmanager
@@ -68,8 +60,8 @@ class PageRankDidNotConverge(RuntimeError):
     """Raised instead of returning partial ranks when ``max_steps`` is reached."""
 
 
-def _prepared_edges(edges: DataFrame, partitions: int, max_hot_sources: int,
-                    min_hot_edges: int, max_salts: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _prepared_edges(edges: DataFrame, partitions: int,
+                    bucket_targets: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Weighted, salted edges partitioned by ``(src, salt)``, and the sender table.
 
     Each edge also carries its target's out-degree and salt count, so the deltas
@@ -78,25 +70,15 @@ def _prepared_edges(edges: DataFrame, partitions: int, max_hot_sources: int,
     pairs = (edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
              .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
              .persist(StorageLevel.MEMORY_AND_DISK))
-    out = pairs.groupBy("src").agg(F.sum("n").alias("out_degree"),
-                                   F.count(F.lit(1)).alias("targets"))
-    # Sources with more than min_hot_edges targets, at most max_hot_sources of
-    # them (the largest), each split into one salt bucket per min_hot_edges.
-    hot = (out.where(F.col("targets") > min_hot_edges).orderBy(F.desc("targets"))
-           .limit(max_hot_sources)
-           .select("src", F.least(F.lit(max_salts),
-                                  F.ceil(F.col("targets") / F.lit(min_hot_edges)).cast("int"))
-                   .alias("salts")))
-    senders = (out.join(F.broadcast(hot), "src", "left")
-               .select(F.col("src").alias("id"), "out_degree",
-                       F.coalesce("salts", F.lit(1)).alias("salts"))
+    senders = (pairs.groupBy(F.col("src").alias("id"))
+               .agg(F.sum("n").alias("out_degree"),
+                    F.ceil(F.count(F.lit(1)) / F.lit(bucket_targets)).cast("int").alias("salts"))
                .persist(StorageLevel.MEMORY_AND_DISK))
     target_info = senders.select(F.col("id").alias("_tid"), F.col("out_degree").alias("dst_out"),
                                  F.col("salts").alias("dst_salts"))
-    with_target = lookup_join(pairs, target_info, "dst", "_tid", "left").drop("_tid")
-    layout = (with_target.join(F.broadcast(hot), "src", "left")
-              .withColumn("salt", F.pmod(F.xxhash64("dst"), F.coalesce("salts", F.lit(1)))
-                          .cast("int"))
+    with_target = pairs.join(target_info, F.col("dst") == F.col("_tid"), "left").drop("_tid")
+    layout = (with_target.join(senders.select(F.col("id").alias("src"), "salts"), "src")
+              .withColumn("salt", F.pmod(F.xxhash64("dst"), F.col("salts")).cast("int"))
               .select("src", "salt", "dst", "n", "dst_out", "dst_salts")
               .repartition(partitions, "src", "salt"))
     # A reliable checkpoint keeps the hash partitioning, so a step that cannot
@@ -110,8 +92,8 @@ def _prepared_edges(edges: DataFrame, partitions: int, max_hot_sources: int,
 
 def delta_pagerank(spark: SparkSession, vertices: DataFrame, edges: DataFrame,
                    tol: float = 0.001, reset: float = 0.15, max_steps: int = 500,
-                   partitions: int | None = None, max_hot_sources: int = 1000,
-                   min_hot_edges: int = 100_000, max_salts: int = 256) -> DataFrame:
+                   partitions: int | None = None,
+                   bucket_targets: int = BUCKET_TARGETS) -> DataFrame:
     """Raw ranks ``(id, rank)`` for every vertex in ``vertices`` (column ``id``).
 
     ``edges`` has ``src`` and ``dst``; endpoints missing from ``vertices`` should
@@ -123,33 +105,18 @@ def delta_pagerank(spark: SparkSession, vertices: DataFrame, edges: DataFrame,
     """
     work = scratch_path(spark, "pagerank")
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    salted, senders, pairs = _prepared_edges(edges.select("src", "dst"), parts, max_hot_sources,
-                                             min_hot_edges, max_salts)
-    # A second copy of the edges, in one folder per source bucket: once few
-    # sources are still active, a step reads only their buckets' folders.
-    buckets = parts
-    by_bucket = f"{work}/edges_by_source_bucket"
-    (salted.withColumn("bucket", _bucket(F.col("src"), buckets))
-     .write.partitionBy("bucket").parquet(by_bucket))
+    salted, senders, pairs = _prepared_edges(edges.select("src", "dst"), parts, bucket_targets)
     damping = 1.0 - reset
     active = (senders.where(F.lit(reset) > F.lit(tol))
               .select("id", F.lit(reset).alias("delta"), "out_degree", "salts"))
-    active_buckets: list[int] | None = None
     step_paths: list[str] = []
     while True:
         if len(step_paths) >= max_steps:
             raise PageRankDidNotConverge(f"still sending after {max_steps} steps")
         share = active.select("id", (F.col("delta") / F.col("out_degree")).alias("share"),
                               F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"))
-        if active_buckets is not None and 2 * len(active_buckets) <= buckets:
-            step_edges = (spark.read.schema(f"{EDGE_SCHEMA}, bucket int").parquet(by_bucket)
-                          .where(F.col("bucket").isin(active_buckets)))
-            log.debug("step %d reads %d of %d edge buckets", len(step_paths),
-                      len(active_buckets), buckets)
-        else:
-            step_edges = salted
-        on = (share["id"] == step_edges["src"]) & (share["salt"] == step_edges["salt"])
-        messages = share.join(step_edges, on)
+        on = (share["id"] == salted["src"]) & (share["salt"] == salted["salt"])
+        messages = share.join(salted, on)
         received = messages.groupBy(F.col("dst").alias("id")).agg(
             (F.lit(damping) * F.sum(F.col("share") * F.col("n"))).alias("delta"),
             F.max("dst_out").alias("out_degree"), F.max("dst_salts").alias("salts"))
@@ -157,9 +124,7 @@ def delta_pagerank(spark: SparkSession, vertices: DataFrame, edges: DataFrame,
         progress = Observation(f"pagerank-step-{len(step_paths)}")
         observed = received.observe(
             progress, F.count(F.lit(1)).alias("received"),
-            F.count_if(still_active).alias("active"),
-            # At most `buckets` distinct values, whatever the graph size.
-            F.collect_set(F.when(still_active, _bucket(F.col("id"), buckets))).alias("buckets"))
+            F.count_if(still_active).alias("active"))
         path = f"{work}/step={len(step_paths):05d}"
         observed.write.mode("overwrite").parquet(path)
         counts = progress.get
@@ -168,7 +133,6 @@ def delta_pagerank(spark: SparkSession, vertices: DataFrame, edges: DataFrame,
         step_paths.append(path)
         if counts["active"] == 0:
             break
-        active_buckets = [int(b) for b in counts["buckets"]]
         active = (spark.read.schema(STEP_SCHEMA).parquet(path)
                   .where(still_active))
     log.info("pagerank converged after %d steps", len(step_paths))
@@ -180,9 +144,12 @@ def delta_pagerank(spark: SparkSession, vertices: DataFrame, edges: DataFrame,
             "id", (F.lit(reset) + F.coalesce("gained", F.lit(0.0))).alias("rank"))
     else:
         ranks = ids.select("id", F.lit(reset).alias("rank"))
+    ranks.write.parquet(f"{work}/ranks")
     for cached in (senders, pairs):
         cached.unpersist()
-    return ranks
+    for path in step_paths:
+        remove_folder(spark, path)
+    return spark.read.schema(ranks.schema).parquet(f"{work}/ranks")
 
 
 def normalize_ranks(ranks: DataFrame) -> DataFrame:

@@ -6,30 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kestrel.functions.jsonfn import is_object, only_value, quote_numbers
 from kestrel.functions.text import field_count, lenient_double, nth_field, strict_int
-from kestrel.sources.jsonsrc import (CORRUPT, decode_with_corrupt, field_or_null,
-                                     infer_json_schema, strings_at_leaves)
+from kestrel.sources.jsonsrc import field_or_null, infer_json_schema, strings_at_leaves
 
 PEOPLE_COLUMNS = ("line_id", "name", "age", "city", "state", "zip")
 
 
-def scan_people_json(spark: SparkSession, lines: DataFrame, line_col: str = "line",
+# The fields that people are known to have, for jobs that need no others.
+PEOPLE_SCHEMA = (
+    T.StructType().add("name", "string").add("age", "string")
+    .add("address", T.StructType().add("city", "string").add("state", "string").add("zip", "string")))
+
+
+def scan_people_json(lines: DataFrame, line_col: str = "line",
                      schema: T.StructType | None = None) -> tuple[DataFrame, DataFrame]:
     """Decode JSON Lines into ``(people, malformed)``.
 
-    The structure (which fields, which nesting) is inferred from the data; every
-    primitive leaf is then read as text, so a quoted ``"20"`` and a bare ``20`` both
+    Without a ``schema``, the structure (which fields, which nesting) is inferred from the data.
+    Every primitive leaf is read as text, so a quoted ``"20"`` and a bare ``20`` both
     give ``"20"``.  Blank lines are dropped; lines that are not one JSON object go
     to ``malformed`` with their text.
     """
-    inferred = schema or infer_json_schema(spark, lines, line_col)
-    text_schema = strings_at_leaves(inferred)
+    text_schema = strings_at_leaves(schema or infer_json_schema(lines, line_col))
     nonblank = lines.where(F.trim(F.col(line_col)) != "")
-    decoded = nonblank.select("*", decode_with_corrupt(line_col, text_schema).alias("_p"))
-    ok = (F.col("_p").isNotNull() & F.col(f"_p.{CORRUPT}").isNull()
-          & F.trim(F.col(line_col)).startswith("{"))
-    good = decoded.where(ok)
-    bad = decoded.where(~F.coalesce(ok, F.lit(False))).drop("_p")
+    ok = is_object(only_value(line_col))
+    good = nonblank.where(ok).select("line_id", F.from_json(quote_numbers(line_col), text_schema).alias("_p"))
+    bad = nonblank.where(~ok)
     flat = good.select(
         "line_id",
         field_or_null(good, "_p.name").alias("name"),

@@ -143,7 +143,8 @@ def access_time_ntz(text: Column | str = "access_time") -> Column:
 
     ts = F.try_make_timestamp_ntz(part(1, 4), part(5, 2), part(7, 2),
                                   part(9, 2), part(11, 2), part(13, 2))
-    return F.when(t.rlike(r"^[0-9]{14}$"), ts)
+    # Seconds are tested too: the constructor reads 60 as the next minute.
+    return F.when(t.rlike(r"^[0-9]{12}[0-5][0-9]\z"), ts)
 
 
 def daily_activity(clean: DataFrame) -> DataFrame:
@@ -167,13 +168,15 @@ def approx_daily_searchers(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("user_id", rsd).cast("double").alias("distinct_users"))
 
 
-def ingest_search_log(log: DataFrame, line_col: str = "line") -> tuple[DataFrame, DataFrame]:
-    """Split the raw log into typed rows and quarantined (not well-formed) lines."""
-    ok = is_well_formed_line(line_col)
-    good = (log.where(ok).select("line_id", *typed_line_columns(line_col))
+def ingest_search_log(log: DataFrame, line_col: str = "line") -> DataFrame:
+    """Every line with its typed fields; ``ok`` is false for lines that are not well-formed.
+
+    Only rejected lines keep their text.
+    """
+    ok = F.coalesce(is_well_formed_line(line_col), F.lit(False))
+    return (log.select("line_id", *typed_line_columns(line_col), ok.alias("ok"),
+                       F.when(~ok, F.col(line_col)).alias("line"))
             .withColumn("access_time", access_time_ntz("access_time")))
-    bad = log.where(~F.coalesce(ok, F.lit(False))).select("line_id", F.col(line_col).alias("line"))
-    return good, bad
 
 
 def clicks_by_rank(clean: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import graph as G
+from kestrel.session import scratch_path
+from kestrel.sinks.tables import write_table
 from kestrel.sources.tables import read_table
 
 
@@ -13,6 +15,10 @@ def _edges(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "follows").select("src", "dst", "attr")
 
 
+def _members(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return G.unique_members(read_table(spark, sf_dir, "members"))
+
+
 def _graph(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
     edges = _edges(spark, sf_dir)
     members = read_table(spark, sf_dir, "members").select("id", "name", "age")
@@ -27,8 +33,7 @@ def graph_build(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def graph_filter_vertices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Vertices older than 30."""
-    vertices, _ = _graph(spark, sf_dir)
-    return vertices.where(F.col("age") > 30).select("id", "name", "age")
+    return _members(spark, sf_dir).where(F.col("age") > 30).select("id", "name", "age")
 
 
 def graph_filter_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -38,14 +43,14 @@ def graph_filter_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def graph_triplets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each edge with both endpoints' name and age."""
-    vertices, edges = _graph(spark, sf_dir)
-    return G.triplets(vertices, edges)
+    members, edges = _members(spark, sf_dir), _edges(spark, sf_dir)
+    return G.triplets(members, edges)
 
 
 def graph_filter_triplets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Triplets of edges with attribute above 5; the edge filter runs before the joins."""
-    vertices, edges = _graph(spark, sf_dir)
-    return G.triplets(vertices, edges.where(F.col("attr") > 5))
+    members, edges = _members(spark, sf_dir), _edges(spark, sf_dir)
+    return G.triplets(members, edges.where(F.col("attr") > 5))
 
 
 def graph_out_degrees(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -81,22 +86,22 @@ def graph_map_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def graph_subgraph_parts(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
     """Vertices aged 30 or over, and the edges between two such vertices."""
-    vertices, edges = _graph(spark, sf_dir)
-    kept, kept_edges = G.subgraph(vertices, edges, F.col("age") >= 30)
+    members, edges = _members(spark, sf_dir), _edges(spark, sf_dir)
+    kept, kept_edges = G.subgraph(members, edges, F.col("age") >= 30)
     return kept.select("id", "name", "age"), kept_edges
 
 
-def graph_subgraph(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Edges of the subgraph; :func:`graph_subgraph_parts` also gives its vertices."""
-    return graph_subgraph_parts(spark, sf_dir)[1]
+def graph_subgraph(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Edges of the subgraph; its vertices are written to ``vertices`` under ``output``."""
+    vertices, edges = graph_subgraph_parts(spark, sf_dir)
+    write_table(vertices, f"{output or scratch_path(spark, 'graph_subgraph')}/vertices")
+    return edges
 
 
 def graph_balanced_vertices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Vertices whose in-degree equals their out-degree, isolated ones included."""
     vertices, edges = _graph(spark, sf_dir)
-    profile = G.follower_profile(vertices, edges)
-    return (profile.where(F.col("in_degree") == F.col("out_degree"))
-            .select("id", "name", "in_degree", "out_degree"))
+    return G.balanced_vertices(vertices, edges)
 
 
 def graph_aggregate_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -107,13 +112,13 @@ def graph_aggregate_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def follower_graph_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every vertex with degrees, oldest follower and mean follower age."""
     vertices, edges = _graph(spark, sf_dir)
-    return G.follower_profile(vertices, edges).drop("oldest_any_name")
+    return G.follower_profile(vertices, _members(spark, sf_dir), edges).drop("oldest_any_name")
 
 
 def follower_sentences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Two sentences per vertex on its oldest follower and mean follower age."""
     vertices, edges = _graph(spark, sf_dir)
-    return G.follower_sentences(G.follower_profile(vertices, edges))
+    return G.follower_sentences(G.follower_profile(vertices, _members(spark, sf_dir), edges))
 
 
 # The vertex set in SQL: deduplicated members plus endpoints missing from members.

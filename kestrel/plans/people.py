@@ -8,49 +8,59 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.operators import people as PP
 from kestrel.session import scratch_path
+from kestrel.sinks.tables import write_table
 from kestrel.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 
-def _people(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
-    return PP.scan_people_json(spark, read_table(spark, sf_dir, "person_json"))
+def _people(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return PP.scan_people_json(read_table(spark, sf_dir, "person_json"), schema=PP.PEOPLE_SCHEMA)[0]
 
 
-def people_json_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """People with an inferred schema, address flattened; malformed lines set aside."""
-    people, _ = _people(spark, sf_dir)
+def people_json_scan(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """People with an inferred schema, address flattened; malformed lines are written aside.
+
+    They go to the folder ``malformed_people`` under ``output``.
+    """
+    people, malformed = PP.scan_people_json(read_table(spark, sf_dir, "person_json"))
+    write_table(malformed, f"{output or scratch_path(spark, 'people_json_scan')}/malformed_people")
     return people
 
 
 def coerced_add(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each person with the text age read as a number plus one."""
-    return PP.age_plus_one(_people(spark, sf_dir)[0])
+    return PP.age_plus_one(_people(spark, sf_dir))
 
 
 def coerced_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
     """People whose text age, read as a number, is greater than 21."""
-    return PP.older_than(_people(spark, sf_dir)[0], 21).select(
+    return PP.older_than(_people(spark, sf_dir), 21).select(
         "line_id", "name", "age", "city", "state")
 
 
 def count_by_age(spark: SparkSession, sf_dir: str) -> DataFrame:
     """People per exact age text."""
-    return PP.count_by_age(_people(spark, sf_dir)[0])
+    return PP.count_by_age(_people(spark, sf_dir))
 
 
 def people_json_analysis(spark: SparkSession, sf_dir: str, output: str | None = None,
                          table: str = "people_names") -> DataFrame:
-    """Load people, log the demo queries, save names as a JSON table and return it.
+    """Load people, store what the demo queries give, save names as a JSON table and return it.
 
-    The table is written with ``overwrite``, replacing an earlier one.
+    Under ``output``: ``people``, ``malformed_people``, ``age_plus_one``, ``older_than_21``,
+    ``people_per_age`` and the files of the table.  Each replaces an earlier one.
     """
-    people, malformed = _people(spark, sf_dir)
-    log.info("malformed person lines: %d", malformed.count())
-    log.info("name, age + 1: %s", PP.age_plus_one(people).take(20))
-    log.info("older than 21: %s", PP.older_than(people, 21).take(20))
-    log.info("people per age: %s", PP.count_by_age(people).take(20))
-    path = output or scratch_path(spark, "people_names")
+    root = output or scratch_path(spark, "people_json_analysis")
+    people, malformed = PP.scan_people_json(read_table(spark, sf_dir, "person_json"))
+    write_table(malformed, f"{root}/malformed_people")
+    # The lines are parsed once; the other results are computed from the stored people.
+    write_table(people, f"{root}/people")
+    people = spark.read.schema(people.schema).parquet(f"{root}/people")
+    write_table(PP.age_plus_one(people), f"{root}/age_plus_one")
+    write_table(PP.older_than(people, 21), f"{root}/older_than_21")
+    write_table(PP.count_by_age(people), f"{root}/people_per_age")
+    path = f"{root}/people_names"
     (people.select("line_id", "name").write.mode("overwrite").format("json")
      .option("path", path).saveAsTable(table))
     return spark.read.schema("line_id bigint, name string").json(path)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import searchlog as S
-from kestrel.sinks.tables import write_table
+from kestrel.sinks.tables import read_split, write_split
 from kestrel.session import scratch_path
 from kestrel.sources.tables import read_table
 
@@ -70,14 +70,15 @@ def search_log_statistics(spark: SparkSession, sf_dir: str, k: int = 10) -> Data
 def search_log_ingest(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Write typed rows and a quarantine of malformed lines; return the typed table.
 
-    Both tables are overwritten as a whole, so re-running over the same input
+    Both are written in one pass, as the folders ``ok=true`` and ``ok=false`` of
+    ``search_log``, and replaced as a whole, so re-running over the same input
     gives the same tables.
     """
-    output = output or scratch_path(spark, "search_log_ingest")
-    good, bad = S.ingest_search_log(_log(spark, sf_dir))
-    write_table(good, f"{output}/search_log", mode="overwrite")
-    write_table(bad, f"{output}/search_log_quarantine", mode="overwrite")
-    return spark.read.parquet(f"{output}/search_log")
+    path = f"{output or scratch_path(spark, 'search_log_ingest')}/search_log"
+    rows = S.ingest_search_log(_log(spark, sf_dir))
+    write_split(rows, path)
+    kept = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes if name not in ("ok", "line"))
+    return read_split(spark, path, True, kept)
 
 
 # Tab fields of a line: leading and inner empties kept, trailing ones dropped.

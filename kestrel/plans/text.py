@@ -11,6 +11,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.operators.words import tokenize, word_count
+from kestrel.session import scratch_path
+from kestrel.sinks.tables import write_table
 from kestrel.sources.tables import read_table
 from kestrel.sources.textfiles import directory_files, glob_files, suffix_files
 
@@ -43,14 +45,17 @@ def compressed_word_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     return word_count(lines.where(suffix_files("file_path", COMPRESSED_DIR, COMPRESSED_SUFFIXES)))
 
 
-def directory_word_count(spark: SparkSession, sf_dir: str, folder: str = CONF_DIR) -> DataFrame:
+def directory_word_count(spark: SparkSession, sf_dir: str, folder: str = CONF_DIR,
+                         output: str | None = None) -> DataFrame:
     """Word counts over the visible files directly inside ``/input/conf``.
 
-    The same count over the shell-script glob and the compressed inputs is
-    available as :func:`glob_word_count` and :func:`compressed_word_count`.
+    The same counts over the shell scripts and over the compressed files are written to
+    ``shell_scripts`` and ``compressed_files`` under ``output``.
     """
-    lines = _lines(spark, sf_dir)
-    return word_count(lines.where(directory_files("file_path", folder)))
+    root = output or scratch_path(spark, "directory_word_count")
+    write_table(glob_word_count(spark, sf_dir), f"{root}/shell_scripts")
+    write_table(compressed_word_count(spark, sf_dir), f"{root}/compressed_files")
+    return word_count(_lines(spark, sf_dir).where(directory_files("file_path", folder)))
 
 
 _WORDS_SQL = """

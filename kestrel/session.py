@@ -98,6 +98,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/kestrel-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job made itself, whatever store it is in."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so a path can be handed to Python file APIs."""
     if path.startswith("file://"):
@@ -109,8 +115,3 @@ def local_path(path: str) -> str:
 
 def is_local_fs(path: str) -> bool:
     return "://" not in path or path.startswith("file:")
-
-
-def ensure_dir(path: str) -> None:
-    if is_local_fs(path):
-        os.makedirs(local_path(path), exist_ok=True)

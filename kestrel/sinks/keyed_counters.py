@@ -37,8 +37,8 @@ return 0
 class RedisCounterClient:
     """Counters in a Redis hash, applied once per batch (needs the ``redis`` package)."""
 
-    def __init__(self, host: str = "localhost", port: int = 6379, db: int = 1,
-                 counters: str = "app::users::click", timeout_s: float = 30.0):
+    def __init__(self, counters: str, db: int, host: str = "localhost", port: int = 6379,
+                 timeout_s: float = 30.0):
         import redis  # imported on the executor, only when this client is used
 
         self._conn = redis.Redis(host=host, port=port, db=db, socket_timeout=timeout_s)

@@ -1,10 +1,7 @@
-"""JSON text in a column: schema inference, decoding with a corrupt-record column.
+"""JSON text in a column: schema inference and decoding.
 
-Schema inference runs inside the JVM on every line: the text column is written
-once as a JSON Lines folder under the job's scratch path and read back with the
-JSON source, whose inference is a distributed aggregation of per-partition
-schemas.  The inferred schema is then applied to the original rows with
-``from_json``, so the rows keep their other columns (ids, offsets).
+Inference is one distributed aggregation over the parsed values.  The inferred schema is then
+applied to the original rows with ``from_json``, so the rows keep their other columns.
 """
 
 from __future__ import annotations
@@ -13,19 +10,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kestrel.session import scratch_path
+from kestrel.functions.jsonfn import is_object, only_value
 
 CORRUPT = "_corrupt_record"
 
 
-def infer_json_schema(spark: SparkSession, df: DataFrame, column: str,
-                      sampling_ratio: float = 1.0) -> T.StructType:
-    """Schema of the JSON objects in ``column``, inferred from all (or a share of) rows."""
-    folder = scratch_path(spark, "json-infer")
-    df.select(F.col(column).alias("value")).where(F.col("value").isNotNull()).write.text(folder)
-    inferred = (spark.read.option("samplingRatio", sampling_ratio)
-                .option("mode", "PERMISSIVE").json(folder).schema)
-    return T.StructType([f for f in inferred.fields if f.name != CORRUPT])
+def infer_json_schema(df: DataFrame, column: str) -> T.StructType:
+    """Schema of the JSON objects in ``column``, from all rows; other texts are ignored."""
+    value = only_value(column)
+    found = df.agg(F.schema_of_variant_agg(F.when(is_object(value), value))).first()[0]
+    if not found or not found.startswith("OBJECT<") or found == "OBJECT<>":
+        return T.StructType([])
+    return T.StructType.fromDDL(found.replace("OBJECT<>", "STRING").replace("OBJECT<", "STRUCT<"))
 
 
 def strings_at_leaves(schema: T.DataType) -> T.DataType:
@@ -40,13 +36,6 @@ def strings_at_leaves(schema: T.DataType) -> T.DataType:
     return T.StringType()
 
 
-def decode_with_corrupt(text: Column | str, schema: T.StructType) -> Column:
-    """``from_json`` that keeps malformed input in a ``_corrupt_record`` field."""
-    full = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType(), True)])
-    c = F.col(text) if isinstance(text, str) else text
-    return F.from_json(c, full, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-
-
 def field_or_null(df: DataFrame, path: str, dtype: str = "string") -> Column:
     """A nested field if the schema has it, else a typed null (for absent keys)."""
     current: T.DataType = df.schema
@@ -57,11 +46,11 @@ def field_or_null(df: DataFrame, path: str, dtype: str = "string") -> Column:
     return F.col(path).cast(dtype)
 
 
-def read_json_lines(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
+def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     """JSON Lines files with an inferred (possibly nested) schema.
 
     Malformed lines are kept in a ``_corrupt_record`` column rather than failing
     the job; filter on it to set them aside.
     """
-    return (spark.read.option("samplingRatio", sampling_ratio).option("mode", "PERMISSIVE")
+    return (spark.read.option("mode", "PERMISSIVE")
             .option("columnNameOfCorruptRecord", CORRUPT).json(path))

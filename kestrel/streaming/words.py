@@ -12,23 +12,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kestrel.functions.text import split_keep_inner
 from kestrel.sinks import stream_sinks as K
-from kestrel.streaming.common import once_per_message, start
+from kestrel.streaming.common import AppliedMessages, once_per_message, start
 
 WINDOW = "30 seconds"
 SLIDE = "5 seconds"
-# Arrival-time lateness after which a window is final and its state dropped.
-WINDOW_WATERMARK = "1 minute"
+# Arrival-time lateness after which a window is final and its state dropped.  It must exceed the
+# longest lag of one broker partition behind the others.
+WINDOW_WATERMARK = "6 hours"
 
 
-def message_words(feed: DataFrame, keep: tuple[str, ...] = (),
-                  watermark: str | None = None) -> DataFrame:
-    unique = once_per_message(feed, watermark) if watermark else once_per_message(feed)
-    return unique.select(*keep, F.explode(split_keep_inner("msg_value", " ")).alias("word"))
+def message_words(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    return messages.select(*keep, F.explode(split_keep_inner("msg_value", " ")).alias("word"))
 
 
-def running_word_counts(feed: DataFrame) -> DataFrame:
-    """Totals since the start; run in complete mode so every word is emitted each batch."""
-    return message_words(feed).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+def word_counts(messages: DataFrame) -> DataFrame:
+    return message_words(messages).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
 def pane_word_counts(feed: DataFrame, slide: str = SLIDE,
@@ -39,27 +37,39 @@ def pane_word_counts(feed: DataFrame, slide: str = SLIDE,
     so the stream keeps one count per pane and word instead of one per window,
     and each word is counted once rather than once per overlapping window.
     """
-    words = message_words(feed, keep=("arrival_ts",), watermark=watermark)
+    words = message_words(once_per_message(feed, watermark), keep=("arrival_ts",))
     counts = words.groupBy(F.window("arrival_ts", slide).alias("p"), "word").agg(
         F.count(F.lit(1)).alias("count"))
     return counts.select(F.col("p.start").alias("pane_start"), "word", "count")
 
 
 def start_running_word_count(feed: DataFrame, state_dir: str, checkpoint: str,
-                             trigger: dict | None = None) -> StreamingQuery:
-    """Keep running totals; after each batch ``state_dir`` holds the full state."""
-    writer = (running_word_counts(feed).writeStream.outputMode("complete")
-              .foreachBatch(K.latest_state(state_dir)))
-    return start(writer, checkpoint, trigger)
+                             trigger: dict | None = None,
+                             snapshots: K.BatchWriter | None = None) -> StreamingQuery:
+    """Keep running totals in ``state_dir``; read them with :func:`running_totals`.
+
+    ``snapshots`` is also given every word's total after each batch.
+    """
+    applied, totals = AppliedMessages(checkpoint), running_totals(state_dir)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        state = totals.add(word_counts(applied.new(batch, batch_id)), batch_id)
+        if snapshots:
+            snapshots(state, batch_id)
+
+    return start(feed.writeStream.foreachBatch(apply), checkpoint, trigger)
+
+
+def running_totals(state_dir: str) -> K.RunningTotals:
+    return K.RunningTotals(state_dir, "word", "count")
 
 
 def start_word_count_snapshots(feed: DataFrame, snapshot_root: str, checkpoint: str,
                                trigger: dict | None = None) -> StreamingQuery:
     """Write the full state as ``(word,count)`` lines into one folder per batch."""
     line = F.concat(F.lit("("), F.col("word"), F.lit(","), F.col("count").cast("string"), F.lit(")"))
-    writer = (running_word_counts(feed).writeStream.outputMode("complete")
-              .foreachBatch(K.full_state_snapshots(snapshot_root, line)))
-    return start(writer, checkpoint, trigger)
+    return start_running_word_count(feed, f"{checkpoint.rstrip('/')}/running_totals", checkpoint, trigger,
+                                    K.text_snapshots(snapshot_root, line))
 
 
 def start_sliding_word_count(feed: DataFrame, updates_root: str, checkpoint: str,

@@ -2,6 +2,8 @@ import os
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from kestrel.operators import clicks as C
 from kestrel.plans import clicks as P
 from tests.sql_compare import assert_matches_sql
@@ -48,7 +50,7 @@ def test_ingest_is_idempotent(spark, data_root, tmp_dir):
     table_dir = os.path.join(data_root, "odd")
     first = P.click_events_ingest(spark, table_dir, output=tmp_dir).count()
     second = P.click_events_ingest(spark, table_dir, output=tmp_dir).count()
-    quarantine = spark.read.parquet(f"{tmp_dir}/click_quarantine").count()
+    quarantine = spark.read.parquet(f"{tmp_dir}/click_events").where("not ok").count()
     distinct = spark.read.parquet(os.path.join(table_dir, "click_feed.parquet")) \
         .dropDuplicates(["topic", "kafka_partition", "kafka_offset"]).count()
     assert first == second and first + quarantine == distinct
@@ -68,3 +70,34 @@ def test_publish_to_folder_round_trips(spark, tmp_dir):
                                                     "kafka_partition int, kafka_offset long, msg_value string"))
     assert sorted((r.uid, r.click_count, r.event_time_ms) for r in decoded.collect()) == \
         [("", 0, None), ("u1", 3, 1772438399127)]
+
+
+# Made-up messages that are not exactly one JSON object.
+NOT_ONE_OBJECT = ['{"uid":"a"} x', '{"uid":"a"}{"uid":"b"}', "{'uid':'a'}", '{"uid":"a"},{"uid":"b"}', "[]", '"{}"', "", None]
+
+
+def test_only_whole_objects_decode(spark):
+    rows = [(0, i, m) for i, m in enumerate([*NOT_ONE_OBJECT, ' {"uid" : "ok"}\n', "{}"])]
+    feed = spark.createDataFrame(rows, "kafka_partition int, kafka_offset long, msg_value string")
+    assert sorted(r.uid for r in C.decode_clicks(feed).collect()) == ["", "ok"]
+
+
+def test_fields_keep_numbers_as_written(spark):
+    feed = spark.createDataFrame(
+        [("t", 0, 0, '{"a":1.50,"b":1E3,"c":"1.50","d":{"x":2},"e":null,"f":true,"g":-0.0}')],
+        "topic string, kafka_partition int, kafka_offset long, msg_value string")
+    assert {r.field: r.value for r in C.message_fields(feed).collect()} == {
+        "a": "1.50", "b": "1E3", "c": "1.50", "d": '{"x":2}', "e": None, "f": "true", "g": "-0.0"}
+
+
+def test_array_elements_that_only_look_like_objects(spark):
+    record = '{"uid":"a","clickCount":1}'
+    quoted = record.replace('"', '\\"')
+    docs = spark.createDataFrame([(1, f'["{quoted}", {record}]'), (2, f"[{record}] x"), (3, record)], "d int, doc string")
+    assert [tuple(r) for r in C.array_elements(docs, keep=("d",)).collect()] == [(1, 1, "a", 1)]
+
+
+def test_event_times_out_of_range_are_null(spark):
+    times = spark.createDataFrame([(9223372036854775807,), (0,), (-9223372036854775808,)], "ms long")
+    got = times.select(C.event_timestamp(F.col("ms")).cast("long").alias("s")).collect()
+    assert [r.s for r in got] == [None, 0, None]

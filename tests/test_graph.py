@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kestrel.operators import graph as G
+from kestrel.operators.components import connected_components
 from kestrel.plans import graph as P
 from tests.sql_compare import assert_matches_sql
 
@@ -36,32 +37,50 @@ def test_graph_jobs_match_sql(spark, data_root, scale, job, sql):
 
 
 @pytest.fixture()
-def social(spark):
-    vertices = spark.createDataFrame(
-        [(1, "Alien", 25), (2, "Brian", 27), (3, "Chris", 56), (4, "David", 43), (5, "Eric", 56),
-         (6, "Frank", 52)], "id long, name string, age int")
-    edges = spark.createDataFrame(
-        [(2, 1, 7), (2, 4, 2), (3, 2, 4), (3, 6, 3), (4, 1, 1), (5, 2, 2), (5, 3, 8), (5, 6, 3)],
-        "src long, dst long, attr int")
-    return G.build_vertices(vertices, edges), edges
+def tangled(spark):
+    # Made-up members, one listed twice; edges with a repeat, a self-loop and an unknown end.
+    members = spark.createDataFrame([(10, "Mo", 30), (10, "Al", 64), (20, None, 29), (30, "Zoe", 64)],
+                                    "id long, name string, age int")
+    edges = spark.createDataFrame([(10, 20, 1), (10, 20, 1), (20, 20, 5), (30, 20, 2), (99, 10, 9), (20, 30, 4)],
+                                  "src long, dst long, attr int")
+    return G.build_vertices(members, edges), G.unique_members(members), edges
 
 
-def test_six_vertex_graph(social):
-    vertices, edges = social
-    prof = {r.id: r for r in G.follower_profile(vertices, edges).collect()}
-    assert [(prof[i].in_degree, prof[i].out_degree) for i in range(1, 7)] == \
-        [(2, 0), (2, 2), (1, 2), (1, 1), (0, 3), (2, 0)]
-    assert prof[1].oldest_follower_name == "David" and prof[1].mean_follower_age == 35.0
-    assert prof[2].oldest_follower_name == "Chris"  # ties with Eric; smaller id wins
-    assert prof[5].oldest_follower_name is None and prof[5].mean_follower_age is None
+def test_repeats_loops_and_unknown_ends(tangled):
+    vertices, members, edges = tangled
+    prof = {r.id: r for r in G.follower_profile(vertices, members, edges).collect()}
+    assert {i: (r.in_degree, r.out_degree) for i, r in prof.items()} == {
+        10: (1, 2), 20: (4, 2), 30: (1, 1), 99: (0, 1)}
+    assert prof[20].oldest_follower_id == 10  # as old as 30, and the smaller id
+    assert prof[20].mean_follower_age == (64 + 64 + 29 + 64) / 4
+    assert (prof[10].oldest_follower_id, prof[10].mean_follower_age) == (None, None)  # its follower is unknown
+    assert [r.id for r in G.balanced_vertices(vertices, edges).collect()] == [30]
     maxima = {r.kind: (r.id, r.degree) for r in G.max_degrees(edges).collect()}
-    assert maxima == {"out": (5, 3), "total": (2, 4), "in": (1, 2)}
-    kept, kept_edges = G.subgraph(vertices, edges, F.col("age") >= 30)
-    assert sorted(r.id for r in kept.collect()) == [3, 4, 5, 6]
-    assert sorted((r.src, r.dst) for r in kept_edges.collect()) == [(3, 6), (5, 3), (5, 6)]
-    sentences = {r.id: r for r in G.follower_sentences(G.follower_profile(vertices, edges)).collect()}
-    assert sentences[1].mean_sentence == "The average age of Alien's followers is 35.0."
-    assert sentences[5].oldest_sentence == "Eric does not have any followers."
+    assert maxima == {"out": (10, 2), "in": (20, 4), "total": (20, 6)}
+    kept, kept_edges = G.subgraph(members, edges, F.col("age") >= 29)
+    assert sorted(r.id for r in kept.collect()) == [10, 20, 30] and kept_edges.count() == 5
+    sentences = {r.id: r for r in G.follower_sentences(G.follower_profile(vertices, members, edges)).collect()}
+    assert sentences[20].oldest_sentence == "Al is the oldest follower of null."
+    assert sentences[20].mean_sentence == "The average age of null's followers is 55.25."
+    assert sentences[99].oldest_sentence == "null does not have any followers."
+
+
+def test_subgraph_stores_its_vertices(spark, data_root, tmp_dir):
+    table_dir = os.path.join(data_root, "odd")
+    P.graph_subgraph(spark, table_dir, output=tmp_dir)
+    kept = spark.read.parquet(f"{tmp_dir}/vertices")
+    assert kept.columns == ["id", "name", "age"] and kept.agg(F.min("age")).first()[0] == 30
+
+
+def test_components_of_chains_stars_and_rings(spark):
+    chain = [(i, i + 1) for i in range(100, 160)]
+    star = [(7, i) for i in range(500, 900)]
+    ring = [(3, 2), (2, 1), (1, 3), (3, 3)]
+    edges = spark.createDataFrame([*chain, *star, *ring, (None, 4), (42, 42)], "a long, b long")
+    got = {r.node: r.component for r in connected_components(edges).collect()}
+    want = {i: 100 for i in range(100, 161)} | {i: 7 for i in [7, *range(500, 900)]} | {1: 1, 2: 1, 3: 1, 42: 42}
+    assert got == want
+    assert connected_components(edges.limit(0)).count() == 0
 
 
 def test_shortest_decimal(spark):

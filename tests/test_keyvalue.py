@@ -38,27 +38,16 @@ def test_sort_by_key_positions(spark, data_root, scale):
     assert keys == sorted(keys)
 
 
-def test_sample_pairs(spark):
-    left = spark.createDataFrame([("A", 1), ("B", 2), ("C", 3), ("A", 10)], "k string, v int")
-    right = spark.createDataFrame([("A", 100), ("A", 100)], "k string, v int")
-    assert sorted(tuple(r) for r in KV.sum_by_key(left).collect()) == [("A", 11), ("B", 2), ("C", 3)]
-    assert {r.k: r.vs for r in KV.group_values(left).collect()} == {"A": [1, 10], "B": [2], "C": [3]}
-    assert KV.distinct_pairs(right).count() == 1
-    assert KV.union_all(left, right).count() == 6
-    joined = sorted(tuple(r) for r in KV.inner_join(left, right).collect())
-    assert joined == [("A", 1, 100), ("A", 1, 100), ("A", 10, 100), ("A", 10, 100)]
-
-
-def test_salted_join_spreads_hot_key(spark):
-    # A made-up bag where one key holds most rows, joined with salting forced on.
-    left = spark.range(0, 2000).selectExpr("CASE WHEN id % 10 < 8 THEN 'A' ELSE 'B' END AS k",
-                                           "CAST(id % 7 AS INT) AS v")
-    right = spark.createDataFrame([("A", 1), ("A", 2), ("B", 3)], "k string, v int")
-    salted = KV.inner_join(left, right, salts=8, min_hot_rows=10)
-    assert salted.count() == 1600 * 2 + 400
-    plain = left.join(right.withColumnRenamed("v", "right_v"), "k")
-    assert salted.groupBy().sum("left_v", "right_v").first() == \
-        plain.groupBy().sum("v", "right_v").first()
+def test_keys_compare_exactly_and_nulls_count_as_values(spark):
+    # Keys that differ in case or by a space are different; a null value is a row without a number.
+    left = spark.createDataFrame([("A", 5), ("a", 2), (" A", None), ("A", None), ("A", 5)], "k string, v int")
+    right = spark.createDataFrame([("A", None), ("a", 8), ("a", 8)], "k string, v int")
+    assert {r.k: r.total for r in KV.sum_by_key(left).collect()} == {"A": 10, "a": 2, " A": None}
+    assert {r.k: r.vs for r in KV.group_values(left).collect()} == {"A": [5, 5], "a": [2], " A": []}
+    assert KV.distinct_pairs(left).count() == 4
+    assert KV.union_all(left, right).count() == 8
+    joined = sorted(map(str, map(tuple, KV.inner_join(left, right).collect())))
+    assert joined == ["('A', 5, None)", "('A', 5, None)", "('A', None, None)", "('a', 2, 8)", "('a', 2, 8)"]
 
 
 def test_descending_sort_numbers_across_partitions(spark):

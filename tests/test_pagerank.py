@@ -34,7 +34,6 @@ def test_salted_sources_give_same_ranks(spark):
     edges = spark.createDataFrame(rows, "src long, dst long")
     vertices = spark.createDataFrame([(i,) for i in range(0, 301)], "id long")
     plain = {r.id: r.rank for r in delta_pagerank(spark, vertices, edges).collect()}
-    salted = {r.id: r.rank for r in delta_pagerank(spark, vertices, edges, min_hot_edges=10,
-                                                   max_hot_sources=10).collect()}
+    salted = {r.id: r.rank for r in delta_pagerank(spark, vertices, edges, bucket_targets=10).collect()}
     assert plain.keys() == salted.keys()
     assert all(abs(plain[i] - salted[i]) < 1e-12 for i in plain)

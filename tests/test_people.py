@@ -24,32 +24,44 @@ def test_people_jobs_match_sql(spark, data_root, scale, job, sql):
 
 
 def test_json_edge_cases(spark):
-    # Made-up person lines, including broken ones.
+    # Made-up lines: numbers in several spellings, and texts that are not exactly one object.
     lines = spark.createDataFrame([
-        (1, '{"name":"Yin","age":"20","address":{"city":"Columbus","state":"Ohio"}}'),
-        (2, '{"name":"Michael","age":25,"address":{"state":"California"}}'),
-        (3, '{"name":"x","age":"20.5"}'),
-        (4, '{"name":"y","age":"x"}'),
-        (5, '{"name":"z","age":'),
-        (6, "   "),
-        (7, "[1, 2]"),
+        (1, '{"name":"Ola","age":41.50,"address":{"state":"Q","zip":"007"}}'),
+        (2, ' {"age":"1E2"} '),
+        (3, '{"name":"has 3, or \\"4\\"","age":""}'),
+        (4, '{"name":"cut off","age":'),
+        (5, " "),
+        (6, '["name"]'),
+        (7, '{"name":"a"} x'),
+        (8, '{"name":"a"}{"name":"b"}'),
+        (9, "{'name':'a'}"),
     ], "line_id long, line string")
-    people, bad = PP.scan_people_json(spark, lines)
+    people, bad = PP.scan_people_json(lines)
     rows = {r.line_id: r for r in people.collect()}
-    assert sorted(rows) == [1, 2, 3, 4]
-    assert rows[2].age == "25" and rows[2].city is None
-    assert sorted(r.line_id for r in bad.collect()) == [5, 7]
-    plus = {r.line_id: r.age_plus_one for r in PP.age_plus_one(people).collect()}
-    assert plus == {1: 21.0, 2: 26.0, 3: 21.5, 4: None}
-    assert sorted(r.line_id for r in PP.older_than(people, 21).collect()) == [2]
+    assert {i: (r.name, r.age) for i, r in rows.items()} == {
+        1: ("Ola", "41.50"), 2: (None, "1E2"), 3: ('has 3, or "4"', "")}
+    assert (rows[1].city, rows[1].state, rows[1].zip) == (None, "Q", "007")
+    assert sorted(r.line_id for r in bad.collect()) == [4, 6, 7, 8, 9]
+    assert {r.line_id: r.age_plus_one for r in PP.age_plus_one(people).collect()} == {1: 42.5, 2: 101.0, 3: None}
+
+
+def test_analysis_stores_every_result(spark, data_root, tmp_dir):
+    table_dir = os.path.join(data_root, "odd")
+    names = P.people_json_analysis(spark, table_dir, output=tmp_dir, table="people_names_test")
+    stored = {n: spark.read.parquet(f"{tmp_dir}/{n}").count()
+              for n in ("people", "malformed_people", "age_plus_one", "older_than_21")}
+    lines = spark.read.parquet(os.path.join(table_dir, "person_json.parquet")).where("trim(line) <> ''").count()
+    assert stored["people"] == stored["age_plus_one"] == names.count() > stored["older_than_21"] > 0
+    assert stored["people"] + stored["malformed_people"] == lines
+    assert spark.read.parquet(f"{tmp_dir}/people_per_age").groupBy().sum("count").first()[0] == stored["people"]
 
 
 def test_csv_rules(spark):
-    lines = spark.createDataFrame([(1, "alien,25"), (2, "mary, 20"), (3, "eric"), (4, "bob,x"),
-                                   (5, " ann ,14,extra"), (6, "")], "line_id long, line string")
+    # Made-up lines: the age may have spaces around it and must be whole; a third field is ignored.
+    lines = spark.createDataFrame([(1, " Bo ,\t13"), (2, " Bo , 13 "), (3, ",21"), (4, "Cy,22,x"), (5, "Di"),
+                                   (6, "Ed,1e1"), (7, "")], "line_id long, line string")
     typed, rejected = PP.parse_people_csv(lines)
-    assert sorted(tuple(r) for r in typed.collect()) == [(1, "alien", 25), (2, "mary", 20), (5, " ann ", 14)]
-    assert sorted(r.line_id for r in rejected.collect()) == [3, 4, 6]
+    assert sorted(tuple(r) for r in typed.collect()) == [(2, " Bo ", 13), (3, "", 21), (4, "Cy", 22)]
+    assert sorted(r.line_id for r in rejected.collect()) == [1, 5, 6, 7]
     teen = PP.teenagers(spark, typed).orderBy("line_id").collect()
-    assert [(r.name, r.label, r.name_map) for r in teen] == \
-        [("mary", "Name: mary", {"name": "mary"}), (" ann ", "Name:  ann ", {"name": " ann "})]
+    assert [(r.label, r.name_map) for r in teen] == [("Name:  Bo ", {"name": " Bo "}), ("Name: ", {"name": ""})]

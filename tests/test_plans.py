@@ -64,3 +64,8 @@ def test_top_k_is_not_a_global_sort(spark, table_dir):
 def test_partial_aggregation_before_shuffle(spark, table_dir):
     plan = _plan(text.directory_word_count(spark, table_dir))
     assert "partial_count" in plan
+
+
+def test_triplets_scan_edges_once(spark, table_dir):
+    plan = _plan(graph.graph_triplets(spark, table_dir)).split("Initial Plan")[0]
+    assert plan.count("follows.parquet") == 1

@@ -61,9 +61,10 @@ def test_log_line_shapes(spark):
 
 
 def test_access_time_parsing(spark):
-    df = spark.createDataFrame([("20260302000627",), ("20261302000627",), ("2026030200062",)], "t string")
+    df = spark.createDataFrame([("20260302000627",), ("20261302000627",), ("2026030200062",),
+                                ("20260302235960",), ("20260302235959\n",)], "t string")
     got = [r[0] for r in df.select(S.access_time_ntz("t")).collect()]
-    assert str(got[0]) == "2026-03-02 00:06:27" and got[1] is None and got[2] is None
+    assert str(got[0]) == "2026-03-02 00:06:27" and got[1:] == [None] * 4
 
 
 def test_approx_searchers_within_five_percent(spark, data_root):
@@ -81,11 +82,11 @@ def test_ingest_quarantines_and_is_idempotent(spark, data_root, tmp_dir):
     n_good = first.count()
     again = P.search_log_ingest(spark, table_dir, output=tmp_dir)
     assert again.count() == n_good
-    bad = spark.read.parquet(f"{tmp_dir}/search_log_quarantine")
+    bad = spark.read.parquet(f"{tmp_dir}/search_log").where("not ok")
     total = spark.read.parquet(os.path.join(table_dir, "search_log.parquet")).count()
     assert n_good + bad.count() == total
     assert dict(again.dtypes)["access_time"] == "timestamp_ntz"
-    assert again.where(F.col("access_time").isNull()).count() >= 0
+    assert bad.where("line IS NULL").count() == 0
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

@@ -2,36 +2,29 @@ import os
 
 from pyspark.sql import functions as F
 
-from kestrel.operators import keyvalue as KV
 from kestrel.operators.graph import attach_to_vertices, in_degrees
 from kestrel.sinks.stream_sinks import console_preview
-from kestrel.sources.collections import inclusive_range, rows_source
-from kestrel.sources.jsonsrc import CORRUPT, read_json_lines
+from kestrel.sources.jsonsrc import CORRUPT, infer_json_schema, read_json_lines, strings_at_leaves
 from kestrel.sources.messages import FEED_SCHEMA, read_landing_stream
 
 
-def test_inclusive_range_and_sample_numbers(spark):
-    nums = inclusive_range(spark, 1, 10, 4)
-    assert nums.rdd.getNumPartitions() == 4
-    doubled = nums.select((F.col("n") * 2).alias("n"))
-    assert sorted(r.n for r in doubled.where(F.col("n") % 3 == 0).collect()) == [6, 12, 18]
-    assert nums.agg(F.sum("n")).first()[0] == 55
-    pairs = rows_source(spark, [("A", 1), ("B", 2)], "k string, v int")
-    assert KV.count_rows(pairs).first().rows == 2
-
-
 def test_json_lines_file(spark, tmp_dir):
-    # Made-up people records, one of them truncated.
-    path = os.path.join(tmp_dir, "people.json")
+    # Made-up stock records: nested sizes, a field only some have, and a line cut off in the middle.
+    path = os.path.join(tmp_dir, "stock.json")
     with open(path, "w") as f:
-        f.write('{"name":"Yin","age":"20","address":{"city":"Columbus","state":"Ohio"}}\n')
-        f.write('{"name":"Michael","age":"25","address":{"state":"California"}}\n')
-        f.write('{"name":"broken",\n')
-    df = read_json_lines(spark, path)
-    assert set(df.columns) >= {"name", "age", "address", CORRUPT}
-    good = df.where(F.col(CORRUPT).isNull()).cache()
-    assert sorted(r.name for r in good.collect()) == ["Michael", "Yin"]
-    assert dict(good.dtypes)["age"] == "string"
+        f.write('{"item":"lamp","size":{"w":3,"h":9}}\n{"item":"rug","size":{"w":4},"note":"\\n"}\n{"item":\n')
+    df = read_json_lines(spark, path).cache()
+    assert set(df.columns) == {"item", "note", "size", CORRUPT}
+    assert {r.item: r.size.h for r in df.where(F.col(CORRUPT).isNull()).collect()} == {"lamp": 9, "rug": None}
+
+
+def test_schema_inference_reads_whole_messages(spark):
+    # Made-up messages: one spans two lines, one is no object, one follows its object with text.
+    rows = spark.createDataFrame([('{"a":\n1,"b":{"c":"x"}}',), ('{"a":"7"}',), ("[1]",), ('{"z":1} x',), (None,)],
+                                 "msg string")
+    schema = strings_at_leaves(infer_json_schema(rows, "msg"))
+    assert schema.simpleString() == "struct<a:string,b:struct<c:string>>"
+    assert infer_json_schema(rows.limit(0), "msg").fields == []
 
 
 def test_attach_with_defaults(spark):

@@ -6,7 +6,7 @@ from kestrel.sinks import stream_sinks as K
 from kestrel.sources.messages import FEED_SCHEMA, read_landing_stream
 from kestrel.streaming import clicks as SC
 from kestrel.streaming import words as SW
-from kestrel.streaming.common import run_until_drained
+from kestrel.streaming.common import AppliedMessages, run_until_drained
 
 DRAIN = {"availableNow": True}
 T0 = dt.datetime(2026, 3, 2, 8, 0, 0)
@@ -40,7 +40,7 @@ def test_restart_resumes_from_checkpoint(spark, tmp_dir):
     run_until_drained(SW.start_running_word_count(read_landing_stream(spark, landing), state, ckpt, DRAIN))
     _land(spark, landing, [(0, 1, 9, "y  y"), (0, 0, 1, "x y")])  # second copy of offset 0
     run_until_drained(SW.start_running_word_count(read_landing_stream(spark, landing), state, ckpt, DRAIN))
-    got = {r.word: r["count"] for r in spark.read.parquet(state).collect()}
+    got = {r.word: r["count"] for r in SW.running_totals(state).latest(spark).collect()}
     assert got == {"x": 2, "y": 3, "": 2}
 
 
@@ -57,8 +57,13 @@ def test_counter_store_applies_each_batch_once(spark, tmp_dir):
     # Replaying batch 1 (as after a failed commit) must not change the counters.
     replay = spark.createDataFrame([("u1", 2)], "uid string, clicks bigint")
     store.writer()(replay, 1)
-    got = {r.uid: r.clicks for r in store.counters(spark).collect()}
-    assert got == {"u1": 9, "u2": 0}
+    want = {"u1": 9, "u2": 0}
+    assert {r.uid: r.clicks for r in store.counters(spark).collect()} == want
+    # Folding batches into the base changes nothing, nor does a replay of a folded batch.
+    for until in (0, 1):
+        store.compact(spark, until)
+        store.writer()(replay, 1)
+        assert {r.uid: r.clicks for r in store.counters(spark).collect()} == want
 
 
 def test_message_lies_in_six_sliding_windows(spark, tmp_dir):
@@ -122,3 +127,23 @@ def test_sliding_counts_match_brute_force(spark, tmp_dir):
             for start in range(pane - 25, pane + 1, 5):
                 want[(start, word)] = want.get((start, word), 0) + 1
     assert got == want
+
+
+def test_a_lagging_partition_loses_nothing(spark, tmp_dir):
+    # Made-up messages: partition 1 lags an hour behind, and an old copy arrives an hour late.
+    landing, state, ckpt = (os.path.join(tmp_dir, d) for d in ("in", "state", "ckpt"))
+    _land(spark, landing, [(0, 0, 0, "a"), (0, 1, 3600, "b")])
+    _land(spark, landing, [(1, 0, 5, "a"), (1, 1, 6, "c"), (0, 0, 0, "a")])
+    _land(spark, landing, [(1, 1, 6, "c"), (1, 2, 7, "c")])
+    run_until_drained(SW.start_running_word_count(read_landing_stream(spark, landing), state, ckpt, DRAIN))
+    assert {r.word: r["count"] for r in SW.running_totals(state).latest(spark).collect()} == {"a": 2, "b": 1, "c": 2}
+
+
+def test_a_replayed_batch_gives_the_same_rows(spark, tmp_dir):
+    applied = AppliedMessages(tmp_dir)
+    schema = "topic string, kafka_partition int, kafka_offset long"
+    first = spark.createDataFrame([("t", 0, 1), ("t", 0, 1)], schema)
+    second = spark.createDataFrame([("t", 0, 1), ("t", 0, 2), ("t", 3, 0)], schema)
+    assert applied.new(first, 0).count() == 1
+    for _ in range(2):
+        assert sorted(r.kafka_offset for r in applied.new(second, 1).collect()) == [0, 2]

@@ -3,7 +3,7 @@ import random
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kestrel.functions.text import field_count, lenient_double, nth_field, split_keep_inner
+from kestrel.functions.text import field_count, lenient_double, nth_field, split_keep_inner, strict_int
 
 
 def java_split(text: str, delimiter: str) -> list[str]:
@@ -39,3 +39,9 @@ def test_lenient_double(spark):
     assert got["20"] == 20.0 and got[" 30 "] == 30.0 and got["20.5"] == 20.5
     assert got["x"] is None and got[""] is None and got[None] is None and got["1.2.3"] is None
     assert got[".5"] == 0.5 and got["+4."] == 4.0 and got["-2"] == -2.0
+
+
+def test_strict_int_takes_digits_only(spark):
+    samples = ["1", "+1", "-0", "1\r", "1\n", " 1", "1.0", "", "2147483648", None]
+    rows = spark.createDataFrame([(s,) for s in samples], "s string").select(strict_int("s").alias("n")).collect()
+    assert [r.n for r in rows] == [1, 1, 0] + [None] * 7
