@@ -35,6 +35,11 @@ def split_url(url: Column) -> tuple[Column, Column]:
             F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1))
 
 
+def digest(text: str) -> int:
+    """The 64-bit key of a rule."""
+    return xxhash.xxh64_intdigest(text)
+
+
 class UrlRules:
     """A published rule index; build it with :meth:`build`."""
 
@@ -47,10 +52,10 @@ class UrlRules:
         spark = rules.sparkSession
         folder, bits = scratch_path(spark, "url-rules"), shard_bits(spark)
 
-        def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 texts = batch.column("rule").to_pylist()
-                keys = np.array([xxhash.xxh64_intdigest(x) for x in texts], np.uint64)
+                keys = np.array([digest(x) for x in texts], np.uint64)
                 yield pa.record_batch({
                     "rule": pa.array(texts, pa.string()), "verdict": batch.column("verdict"),
                     "key": keys.view(np.int64),
@@ -75,7 +80,7 @@ class UrlRules:
 
         lengths = (
             rules.where("rule IS NOT NULL").groupBy("rule").agg(F.max("verdict").alias("verdict"))
-            .mapInArrow(digest, "rule string, verdict string, key long, shard int")
+            .mapInArrow(keyed, "rule string, verdict string, key long, shard int")
             .repartitionById(1 << bits, F.col("shard"))
             .mapInArrow(store, "length int").distinct().collect())
         return cls(publish(spark, folder), bits, sorted(r.length for r in lengths))
@@ -94,7 +99,7 @@ class UrlRules:
                         break
                     tried.append(suffix + path[:n])
                     owner.append(i)
-        keys = np.array([xxhash.xxh64_intdigest(x) for x in tried], np.uint64)
+        keys = np.array([digest(x) for x in tried], np.uint64)
         place, = look_up(self.store, self.bits, keys, "key", "place")
         rules: list[str | None] = [None] * len(hosts)
         blocks = [False] * len(hosts)
