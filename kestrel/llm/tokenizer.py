@@ -16,7 +16,7 @@ REMEMBERED = 1_000_000
 #: Words encoded in one call.
 JOINED = 256
 #: A space inside a run of white space; texts with one are cut only at spaces that stand alone.
-_RUN = re.compile(r"\s (?:\s|\Z)")
+_RUN = re.compile(r" (?=\s|\Z)(?<=\s )")
 _CUT = re.compile(r"(?<!\s) (?=\S)")
 
 
@@ -53,7 +53,7 @@ class TextEncoder:
         """Encode the words asked for since the last call."""
         # A key is a word after a space, or the start of a text in a tuple.
         new = list(islice(self.words, len(self.bounds) - 1, None))
-        alone = [i for i, key in enumerate(new) if isinstance(key, tuple) or not key or any(map(str.isspace, key))]
+        alone = [i for i, key in enumerate(new) if isinstance(key, tuple) or key.split() != [key]]
         found = self.tokenizer.encode_batch_fast(
             [new[i][0] if isinstance(new[i], tuple) else " " + new[i] for i in alone], add_special_tokens=False)
         ids = [np.array(x.ids, np.uint32) for x in found]
