@@ -44,9 +44,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return moved.where(F.col("a") != F.col("b")).distinct()
 
     # Every edge runs from its larger to its smaller end.
-    ends = edges.where("a IS NOT NULL AND b IS NOT NULL")
-    stars, state = saved(ends.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                         .where("a <> b").distinct())
+    ends, state = saved(edges.where("a IS NOT NULL AND b IS NOT NULL")
+                        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    stars = ends.where("a <> b")
     while True:
         stars, after = saved(linked(linked(stars, larger=True), larger=False))
         if after == state:

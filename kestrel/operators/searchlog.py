@@ -155,6 +155,22 @@ def daily_activity(clean: DataFrame) -> DataFrame:
                                     F.countDistinct("user_id").alias("users"))
 
 
+def searcher_retention(clean: DataFrame) -> DataFrame:
+    """Of the users first seen on a day, how many searched again each number of days later.
+
+    Users are first reduced to one row per day, so a user with very many searches weighs no more
+    than one with a few.
+    """
+    days = (clean.select("user_id", F.to_date(access_time_ntz("access_time")).alias("day"))
+            .where(F.col("day").isNotNull()).distinct())
+    first = days.groupBy("user_id").agg(F.min("day").alias("first_day"))
+    counts = (days.join(first, "user_id")
+              .groupBy("first_day", F.date_diff("day", "first_day").alias("days_after"))
+              .agg(F.count(F.lit(1)).alias("users")))
+    new = first.groupBy("first_day").agg(F.count(F.lit(1)).alias("new_users"))
+    return counts.join(new, "first_day").select("first_day", "days_after", "users", "new_users")
+
+
 def approx_daily_searchers(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Distinct users per day estimated with a HyperLogLog++ sketch.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import graph as G
+from kestrel.operators.components import connected_components
 from kestrel.session import scratch_path
 from kestrel.sinks.tables import write_table
 from kestrel.sources.tables import read_table
@@ -53,6 +54,16 @@ def graph_filter_triplets(spark: SparkSession, sf_dir: str) -> DataFrame:
     return G.triplets(members, edges.where(F.col("attr") > 5))
 
 
+def follower_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vertex with its group's smallest id and size; follow edges connect in either direction."""
+    vertices, edges = _graph(spark, sf_dir)
+    found = connected_components(edges.select(F.col("src").alias("a"), F.col("dst").alias("b")))
+    grouped = (vertices.select("id").join(found.withColumnRenamed("node", "id"), "id", "left")
+               .select("id", F.coalesce("component", "id").alias("component")))
+    sizes = grouped.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return grouped.join(sizes, "component").select("id", "component", "size")
+
+
 def graph_out_degrees(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Edges leaving each vertex that has any."""
     return G.out_degrees(_edges(spark, sf_dir))

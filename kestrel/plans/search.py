@@ -161,3 +161,20 @@ SELECT line_id,
        user_id, query, result_rank, click_order, url
 FROM ({CLEAN_SEARCH_LINES_SQL}) c
 """
+
+
+def searcher_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many of the users first seen on a day came back on each later day."""
+    return S.searcher_retention(S.clean_search_log(_log(spark, sf_dir)))
+
+
+RETAINED_SEARCHERS_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT user_id, CAST(try_strptime(access_time, '%Y%m%d%H%M%S') AS DATE) AS day
+  FROM ({CLEAN_SEARCH_LINES_SQL}) c
+  WHERE regexp_full_match(access_time, '[0-9]{{14}}')),
+f AS (SELECT *, min(day) OVER (PARTITION BY user_id) AS first_day FROM d WHERE day IS NOT NULL),
+n AS (SELECT first_day, count(DISTINCT user_id) AS new_users FROM f GROUP BY first_day)
+SELECT f.first_day, CAST(day - f.first_day AS INTEGER) AS days_after, count(*) AS users, n.new_users
+FROM f JOIN n ON f.first_day = n.first_day GROUP BY ALL
+"""

@@ -87,3 +87,22 @@ def test_shortest_decimal(spark):
     df = spark.createDataFrame([(35.0,), (1 / 3,), (56.25,), (None,)], "x double")
     got = [r[0] for r in df.select(G.shortest_decimal(F.col("x"))).collect()]
     assert got == ["35.0", "0.3333333333333333", "56.25", None]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_follower_components_equal_a_search(spark, data_root, scale):
+    table_dir = os.path.join(data_root, scale)
+    near = {r.id: set() for r in spark.read.parquet(f"{table_dir}/members.parquet").collect()}
+    for r in spark.read.parquet(f"{table_dir}/follows.parquet").collect():
+        near.setdefault(r.src, set()).add(r.dst)
+        near.setdefault(r.dst, set()).add(r.src)
+    want, left = {}, set(near)
+    while left:
+        group, open_ends = set(), {min(left)}
+        while open_ends:
+            group |= open_ends
+            open_ends = set().union(*(near[i] for i in open_ends)) - group
+        want |= {i: (min(group), len(group)) for i in group}
+        left -= group
+    got = P.follower_components(spark, table_dir).collect()
+    assert {r.id: (r.component, r.size) for r in got} == want and len(got) == len(want)

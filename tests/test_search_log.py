@@ -16,6 +16,7 @@ CASES = [
     (P.search_log_statistics, P.TOP_SEARCH_USERS_SQL, True),
     (P.top_search_queries, P.TOP_SEARCH_QUERIES_SQL, True),
     (P.search_daily_activity, P.DAILY_SEARCH_ACTIVITY_SQL, False),
+    (P.searcher_retention, P.RETAINED_SEARCHERS_SQL, False),
     (P.search_clicks_by_rank, P.CLICKS_BY_RANK_SQL, False),
     (P.search_log_ingest, P.INGESTED_SEARCH_LINES_SQL, False),
 ]
