@@ -88,7 +88,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int =
         part, numbers = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in batches:
             at = 0
-            for texts in text_slices(batch.column("text"), 1 << 20):
+            for texts in text_slices(batch.column("text")):
                 ids, bounds = encoder(tokenizer).encode(texts)
                 ids = np.insert(ids, bounds[1:], end_id).astype("<u4")
                 bounds = bounds + np.arange(len(bounds))

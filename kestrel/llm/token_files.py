@@ -39,7 +39,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
         part, position = TaskContext.get().partitionId(), 0
         for batch in batches:
             at = 0
-            for texts in text_slices(batch.column("text"), 1 << 20):
+            for texts in text_slices(batch.column("text")):
                 ids, bounds = encoder(tokenizer).encode(texts)
                 ids = np.insert(ids, bounds[1:], end_id)
                 bounds = bounds + np.arange(len(bounds))
