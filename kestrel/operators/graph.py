@@ -12,7 +12,7 @@ attributes are plain equi-joins; adaptive execution splits the partition of a ho
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -205,3 +205,19 @@ def attach_to_vertices(vertices: DataFrame, table: DataFrame, key: str = "id",
     for column, value in (defaults or {}).items():
         joined = joined.withColumn(column, F.coalesce(F.col(column), F.lit(value)))
     return joined
+
+
+def follow_suggestions(edges: DataFrame, k: int = 10) -> DataFrame:
+    """For each id the ``k`` accounts that most of the accounts it follows follow themselves.
+
+    Accounts already followed and the id itself are left out; ties go to the smaller id.
+    """
+    follows = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
+    onward = follows.select(F.col("src").alias("dst"), F.col("dst").alias("suggested_id"))
+    counted = (follows.join(onward, "dst").where(F.col("src") != F.col("suggested_id"))
+               .groupBy(F.col("src").alias("id"), "suggested_id").agg(F.count(F.lit(1)).alias("via")))
+    known = follows.select(F.col("src").alias("id"), F.col("dst").alias("suggested_id"))
+    best = Window.partitionBy("id").orderBy(F.desc("via"), "suggested_id")
+    return (counted.join(known, ["id", "suggested_id"], "left_anti")
+            .withColumn("position", F.row_number().over(best)).where(F.col("position") <= k)
+            .select("id", "position", "suggested_id", "via"))

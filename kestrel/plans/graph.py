@@ -230,3 +230,18 @@ WITH p AS (SELECT DISTINCT src, dst FROM follows WHERE src <> dst)
 SELECT f.src AS a, f.dst AS b FROM p f JOIN p r ON f.src = r.dst AND f.dst = r.src
 WHERE f.src < f.dst
 """
+
+
+def follow_suggestions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ten accounts for each id to follow, by how many of those it follows follow them."""
+    return G.follow_suggestions(_edges(spark, sf_dir))
+
+
+FOLLOW_SUGGESTIONS_SQL = """
+WITH e AS (SELECT DISTINCT src, dst FROM follows WHERE src <> dst),
+c AS (SELECT a.src AS id, b.dst AS suggested_id, count(*) AS via
+      FROM e a JOIN e b ON a.dst = b.src WHERE a.src <> b.dst GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY via DESC, suggested_id) AS position
+      FROM c ANTI JOIN e ON c.id = e.src AND c.suggested_id = e.dst)
+SELECT id, CAST(position AS INTEGER) AS position, suggested_id, via FROM r WHERE position <= 10
+"""

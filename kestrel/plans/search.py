@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import searchlog as S
+from kestrel.operators import sessions
 from kestrel.sinks.tables import read_split, write_split
 from kestrel.session import scratch_path
 from kestrel.sources.tables import read_table
@@ -178,3 +179,46 @@ n AS (SELECT first_day, count(DISTINCT user_id) AS new_users FROM f GROUP BY fir
 SELECT f.first_day, CAST(day - f.first_day AS INTEGER) AS days_after, count(*) AS users, n.new_users
 FROM f JOIN n ON f.first_day = n.first_day GROUP BY ALL
 """
+
+
+def search_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each user's searches in sessions that end after 30 minutes without one."""
+    return sessions.search_sessions(S.clean_search_log(_log(spark, sf_dir)))
+
+
+def query_suggestions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every query the ten that users most often search for next."""
+    return sessions.next_queries(S.clean_search_log(_log(spark, sf_dir)))
+
+
+TIMED_SEARCHES_SQL = f"""
+SELECT * FROM (
+  SELECT line_id, user_id, try_strptime(access_time, '%Y%m%d%H%M%S') AS time,
+         trim(CASE WHEN trim(query) LIKE '[%]' AND length(trim(query)) >= 2
+                   THEN substr(trim(query), 2, length(trim(query)) - 2)
+                   ELSE trim(query) END) AS query
+  FROM ({CLEAN_SEARCH_LINES_SQL}) c WHERE regexp_full_match(access_time, '[0-9]{{14}}')) t
+WHERE time IS NOT NULL
+"""
+
+SEARCH_SESSIONS_SQL = f"""
+WITH o AS (
+  SELECT *, CASE WHEN time - lag(time) OVER (PARTITION BY user_id ORDER BY time, line_id)
+                      <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS opens
+  FROM ({TIMED_SEARCHES_SQL}) l),
+n AS (SELECT *, sum(opens) OVER (PARTITION BY user_id ORDER BY time, line_id) AS session FROM o)
+SELECT user_id, min(time) AS session_start, max(time) AS session_end, count(*) AS searches,
+       count(DISTINCT query) FILTER (WHERE query <> '') AS queries
+FROM n GROUP BY user_id, session
+"""
+
+QUERY_SUGGESTIONS_SQL = f"""
+WITH s AS (
+  SELECT query, lead(query) OVER w AS next_query, lead(time) OVER w - time AS pause
+  FROM ({TIMED_SEARCHES_SQL}) l WHERE query <> ''
+  WINDOW w AS (PARTITION BY user_id ORDER BY time, line_id)),
+c AS (SELECT query, next_query, count(*) AS times FROM s
+      WHERE query <> next_query AND pause <= INTERVAL 30 MINUTE GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY query ORDER BY times DESC, next_query) AS position FROM c)
+SELECT query, CAST(position AS INTEGER) AS position, next_query, times FROM r WHERE position <= 10
+"""

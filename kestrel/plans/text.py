@@ -10,6 +10,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kestrel.operators.words import file_keywords as keywords
 from kestrel.operators.words import tokenize, word_count
 from kestrel.session import scratch_path
 from kestrel.sinks.tables import write_table
@@ -84,3 +85,18 @@ WITH t AS (
 SELECT file_path, line_no, CAST(i - 1 AS INTEGER) AS token_index, ws[i] AS token
 FROM t, range(1, len(ws) + 1) r(i)
 """
+
+
+def file_keywords(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten words that best tell each file from the others."""
+    return keywords(_lines(spark, sf_dir))
+
+
+FILE_KEYWORDS_SQL = """
+WITH w AS (SELECT file_path, unnest(string_split(line, ' ')) AS word FROM conf_lines),
+c AS (SELECT file_path, word, count(*) AS count FROM w WHERE word <> '' GROUP BY ALL),
+s AS (SELECT *, round(count * ln(((SELECT count(DISTINCT file_path) FROM conf_lines) + 1)
+                                 / (count(*) OVER (PARTITION BY word) + 1)), 6) AS score FROM c),
+r AS (SELECT *, row_number() OVER (PARTITION BY file_path ORDER BY score DESC, word) AS position FROM s)
+SELECT file_path, CAST(position AS INTEGER) AS position, word, count, score FROM r WHERE position <= 10
+"""

@@ -26,6 +26,7 @@ CASES = [
     (P.follower_graph_report, P.FOLLOWER_REPORT_SQL),
     (P.follower_sentences, P.FOLLOWER_SENTENCES_SQL),
     (P.mutual_follows, P.MUTUAL_FOLLOWS_SQL),
+    (P.follow_suggestions, P.FOLLOW_SUGGESTIONS_SQL),
 ]
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.text import split_keep_inner, strict_int
 from kestrel.operators import searchlog as S
+from kestrel.operators import sessions
 from kestrel.plans import search as P
 from tests.sql_compare import assert_matches_sql
 
@@ -19,6 +20,8 @@ CASES = [
     (P.searcher_retention, P.RETAINED_SEARCHERS_SQL, False),
     (P.search_clicks_by_rank, P.CLICKS_BY_RANK_SQL, False),
     (P.search_log_ingest, P.INGESTED_SEARCH_LINES_SQL, False),
+    (P.search_sessions, P.SEARCH_SESSIONS_SQL, False),
+    (P.query_suggestions, P.QUERY_SUGGESTIONS_SQL, False),
 ]
 
 
@@ -96,3 +99,17 @@ def test_report_counts_equal_the_summary(spark, data_root, scale):
     summary, top = S.search_log_report(log, k=10)
     assert tuple(summary.first()) == tuple(S.search_log_summary(log).first())
     assert top.count() <= 10
+
+
+def test_pauses_of_half_an_hour(spark):
+    # Made-up lines around the limit of 30 minutes, one pause across midnight.
+    times = [("20260302234500", "a"), ("20260303001500", "[b]"), ("20260303001500", "a"), ("20260303004501", "b"),
+             ("20260303004502", ""), ("20260303011502", " b "), ("20260303011502", "c")]
+    log = spark.createDataFrame([(i, f"{t}\tu\t{q}\t1\t1\thttp://x") for i, (t, q) in enumerate(times)],
+                                "line_id long, line string")
+    clean = S.clean_search_log(log)
+    got = sorted((str(r.session_start)[11:], str(r.session_end)[11:], r.searches, r.queries)
+                 for r in sessions.search_sessions(clean).collect())
+    assert got == [("00:45:01", "01:15:02", 4, 2), ("23:45:00", "00:15:00", 3, 2)]
+    steps = {(r.query, r.position, r.next_query, r.times) for r in sessions.next_queries(clean).collect()}
+    assert steps == {("a", 1, "b", 1), ("b", 1, "a", 1), ("b", 2, "c", 1)}

@@ -13,6 +13,7 @@ CASES = [
     (P.glob_word_count, P.SHELL_SCRIPT_WORDS_SQL),
     (P.compressed_word_count, P.COMPRESSED_FILE_WORDS_SQL),
     (P.tokenize_lines, P.LINE_TOKENS_SQL),
+    (P.file_keywords, P.FILE_KEYWORDS_SQL),
 ]
 
 
