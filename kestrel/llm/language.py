@@ -29,7 +29,7 @@ from kestrel.llm.wordhash import mix, segment_hashes, text_slices
 UNDETERMINED = "und"
 LONGEST = 4
 #: Characters handled at a time; a longer text is scored in pieces.
-PIECE = 1 << 20
+PIECE = 1 << 18
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
