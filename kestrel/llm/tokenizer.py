@@ -5,14 +5,14 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
-from itertools import islice
+from itertools import compress, count, islice
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-#: Distinct words a worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+#: Distinct words a worker remembers before it forgets all but the most frequent ones.
+REMEMBERED = 400_000
 #: Words encoded in one call.
 JOINED = 256
 #: A space inside a run of white space; texts with one are cut only at spaces that stand alone.
@@ -44,10 +44,18 @@ class TextEncoder:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.leads = np.zeros(self.tokenizer.get_vocab_size(), bool)  # tokens that begin with a space
         self.leads[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
-        self._forget()
+        self.words, self.ids, self.bounds = _Numbered(), np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self.uses = np.zeros(0, np.int64)
 
     def _forget(self) -> None:
-        self.words, self.ids, self.bounds = _Numbered(), np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        """Keep the words that came up most often, up to a third of what may be remembered."""
+        kept = np.zeros(len(self.uses), bool)
+        kept[np.argsort(-self.uses, kind="stable")[:REMEMBERED // 3]] = True
+        lengths = np.diff(self.bounds)
+        self.words = _Numbered(zip(compress(self.words, kept.tolist()), count()))
+        self.ids = self.ids[np.repeat(kept, lengths)]
+        self.bounds = np.append(0, np.cumsum(lengths[kept]))
+        self.uses = self.uses[kept] // 2  # so that words of earlier texts give way in time
 
     def _learn(self) -> None:
         """Encode the words asked for since the last call."""
@@ -96,6 +104,9 @@ class TextEncoder:
         if len(self.words) >= len(self.bounds):
             self._learn()
         word = np.concatenate(numbers) if numbers else np.zeros(0, np.int64)
+        uses = np.bincount(word, minlength=len(self.words))
+        uses[:len(self.uses)] += self.uses
+        self.uses = uses
         lengths = self.bounds[word + 1] - self.bounds[word]
         ends = np.append(0, np.cumsum(lengths))
         at = np.arange(ends[-1]) + np.repeat(self.bounds[word] - ends[:-1], lengths)

@@ -40,6 +40,17 @@ def test_encoder_and_counter_equal_the_library(tokenizer_file, library):
     assert TokenCounter(tokenizer_file).count(pa.array(texts)).tolist() == [len(x) for x in want]
 
 
+def test_encoder_forgets_rare_words_only_to_learn_them_again(tokenizer_file, library, monkeypatch):
+    monkeypatch.setattr("kestrel.llm.tokenizer.REMEMBERED", 60)
+    encoder = TextEncoder(tokenizer_file)
+    texts = ODD_TEXTS + _random_texts()[:400]
+    for at in range(0, len(texts), 20):
+        ids, bounds = encoder.encode(pa.array(texts[at:at + 20] + texts[:9]))
+        assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [
+            library(t) for t in texts[at:at + 20] + texts[:9]]
+        assert len(encoder.words) < 400
+
+
 def test_counter_starts_afresh_and_cuts_long_texts(tokenizer_file, library, monkeypatch):
     monkeypatch.setattr("kestrel.llm.token_count.MOST_STATES", 50)
     monkeypatch.setattr("kestrel.llm.token_count.SCANNED", 100)
