@@ -92,7 +92,7 @@ class LanguageModel:
     unigrams: tuple[int, int, int, int]
 
     @classmethod
-    def train(cls, docs: DataFrame, order: int = 2, text: str = "text") -> LanguageModel:
+    def train(cls, docs: DataFrame, order: int = 3, text: str = "text") -> LanguageModel:
         """Count a model of the given order (2 or more) over all rows of ``docs``."""
         spark = docs.sparkSession
         bits, folder = shard_bits(spark), scratch_path(spark, "language-model")

@@ -41,7 +41,7 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def text_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Log probability of every document under a model of four fifths of the corpus."""
+    """Log probability of every document under a trigram model of four fifths of the corpus."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", held_out(5, 1).alias("held_out"))
     model = LanguageModel.train(docs.where(~F.col("held_out")))
     return model.score(docs, keep=("doc_id", "held_out"))

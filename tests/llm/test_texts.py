@@ -12,6 +12,7 @@ from kestrel.llm.decontamination import find_benchmark_passages
 from kestrel.llm.language import LanguageIdentifier
 from kestrel.llm.language_model import LanguageModel
 from kestrel.llm.near_duplicates import near_duplicate_groups
+from kestrel.llm.queries import text_likelihoods
 from kestrel.llm.wordhash import SPACED, hash_words
 from tests.llm.conftest import ODD_TEXTS, words
 
@@ -77,6 +78,14 @@ def test_model_equals_plain_counting(odd_docs, order):
     assert sum(probability(context, t, model) for t in [*count, "unseen"]) == pytest.approx(1, abs=1e-9)
 
 
+def test_likelihood_depends_on_two_words_of_context(spark, tmp_dir):
+    # Made-up texts: only the colour, two words back, tells which number follows.
+    texts = ["red box one", "blue box two"] * 40 + ["red box two", "blue box one"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_dir}/documents.parquet")
+    score = {texts[r.doc_id]: r.score for r in text_likelihoods(spark, tmp_dir).collect()}
+    assert min(score["red box one"], score["blue box two"]) > max(score["red box two"], score["blue box one"]) + 0.5
+
+
 def test_untrained_model_scores_everything_alike(odd_docs):
     scored = LanguageModel.train(odd_docs.limit(0)).score(odd_docs).collect()
     assert len(scored) == odd_docs.count() and all(r.score == 0 and r.n_known == 0 for r in scored)
