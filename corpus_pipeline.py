@@ -29,6 +29,8 @@ from kestrel.sources.tables import read_table
 
 #: Least share of the probability that a document's language must have.
 LEAST_SCORE = 0.4
+#: Documents that share at least this many per cent of their shingles are near duplicates.
+LEAST_SHARED = 80
 
 
 def _identity() -> Column:
@@ -49,7 +51,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    groups = near_duplicate_groups(docs.select(_identity().alias("identity"), "text"), doc_id="identity")
+    groups = near_duplicate_groups(docs.select(_identity().alias("identity"), "text"), LEAST_SHARED, doc_id="identity")
     kept = groups.where("kept").select("identity").distinct()
     rows = docs.select(_identity().alias("identity"), F.struct("*").alias("doc"))
     return rows.join(kept, "identity", "left_semi").dropDuplicates(["identity"]).select("doc.*")

@@ -4,11 +4,12 @@ A document is the set of its distinct shingles (runs of five words; a shorter do
 shingle).  Two documents are linked if their sets' Jaccard similarity reaches a threshold, and
 documents that links connect form one group.
 
-1. Every document gets a digest of its set, 224 MinHash samples in 32 bands.  Documents with one
+1. Every document gets a digest of its set, and MinHash samples in bands.  Documents with one
    digest are copies and count as one from here on, so no pairs of copies are ever made.
 2. Documents that agree on a band are candidates.  Each is tied to one member of its bucket
-   only; what is connected this way forms a cluster that no link can leave.  A pair at 0.85
-   agrees on no band with a probability of 4 in a million, and a more similar pair with less.
+   only; what is connected this way forms a cluster that no link can leave.  The bands follow
+   from the threshold: a pair right at it agrees on none with a probability of at most 5 in a
+   million, and a more similar pair with less.
 3. Within a cluster, odd sketches (parity bitmaps of the MinHash samples) are compared: the
    population count of two sketches' XOR estimates the similarity, and documents without a
    likely partner drop out.  The rest are compared on their full sets.  A large cluster is
@@ -22,7 +23,8 @@ ignored; an empty table gives no rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +37,9 @@ from kestrel.operators.components import connected_components
 from kestrel.session import scratch_path
 
 SHINGLE_WORDS = 5
-BANDS, BAND_ROWS = 32, 7
-SAMPLES = BANDS * BAND_ROWS
+SAMPLES = 256
+#: Highest probability that a pair at the threshold agrees on no band.
+MISSED = 5e-6
 SKETCH_BITS = 1024
 #: Estimates this far under the threshold are taken for misses: over five standard deviations.
 MARGIN = 0.15
@@ -47,6 +50,21 @@ _SEEDS = mix(np.arange(1, 2 * SAMPLES + 1, dtype=np.uint64))
 _TIMES, _PLUS = _SEEDS[:SAMPLES, None] | np.uint64(1), _SEEDS[SAMPLES:, None]
 
 
+def band_shape(percent: int) -> tuple[int, int]:
+    """How many bands of how many samples find pairs at a threshold; the longest bands that do."""
+
+    def bands(rows: int) -> int:
+        agree = min((percent / 100) ** rows, 1 - 1e-9)
+        return math.ceil(math.log(MISSED) / math.log1p(-agree))
+
+    if not 5 <= percent <= 100:
+        raise ValueError(f"percent must be from 5 to 100, not {percent}")
+    rows = 1
+    while bands(rows + 1) * (rows + 1) <= SAMPLES:
+        rows += 1
+    return bands(rows), rows
+
+
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text; empty without words."""
     for part in text_slices(column):
@@ -87,21 +105,26 @@ def estimated_similarity(sketch: np.ndarray, others: np.ndarray) -> np.ndarray:
     return 1 + SKETCH_BITS / (4 * SAMPLES) * np.log(share)
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sizes, digests, bands = [], [], []
-        for shingles in shingle_sets(batch.column("text")):
-            sizes.append(len(shingles))
-            if not len(shingles):
-                digests.append(None)
-                bands.append(None)
-                continue
-            digests.append(set_digest(shingles))
-            samples = min_hashes(shingles).reshape(BANDS, BAND_ROWS)
-            bands.append((combine(samples.T) + np.arange(BANDS, dtype=np.uint64)).view(np.int64))
-        yield pa.record_batch({
-            "row": batch.column("row"), "n_shingles": pa.array(sizes, pa.int64()),
-            "digest": pa.array(digests, pa.int64()), "bands": pa.array(bands, pa.list_(pa.int64()))})
+def _signer(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    n_bands, band_rows = band_shape(percent)
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, digests, bands = [], [], []
+            for shingles in shingle_sets(batch.column("text")):
+                sizes.append(len(shingles))
+                if not len(shingles):
+                    digests.append(None)
+                    bands.append(None)
+                    continue
+                digests.append(set_digest(shingles))
+                samples = min_hashes(shingles)[:n_bands * band_rows].reshape(n_bands, band_rows)
+                bands.append((combine(samples.T) + np.arange(n_bands, dtype=np.uint64)).view(np.int64))
+            yield pa.record_batch({
+                "row": batch.column("row"), "n_shingles": pa.array(sizes, pa.int64()),
+                "digest": pa.array(digests, pa.int64()), "bands": pa.array(bands, pa.list_(pa.int64()))})
+
+    return sign
 
 
 def _forest(digests: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -156,7 +179,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, doc_id: str = "doc
     rows = docs.select(F.col(doc_id).alias("row"), F.col(text).alias("text"))
     id_type = rows.schema["row"].dataType.simpleString()
     path = scratch_path(spark, "signatures")
-    rows.mapInArrow(_signatures, f"row {id_type}, n_shingles long, digest long, bands array<long>") \
+    rows.mapInArrow(_signer(percent), f"row {id_type}, n_shingles long, digest long, bands array<long>") \
         .write.parquet(path)
     signed = spark.read.parquet(path)
 

@@ -102,3 +102,11 @@ def test_pipeline_stages(spark, data_root):
     assert docs.select("doc_id").distinct().count() == docs.count()
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, table_dir)
     assert packed.select("doc_id").distinct().count() == docs.count()
+
+
+def test_pipeline_drops_documents_that_share_four_fifths(spark):
+    # Made-up texts of 50 shingles; each changed word replaces five: 45 of 55 are shared, then 40 of 60.
+    base = [f"w{i}" for i in range(54)]
+    texts = [base, [*base[:20], "new", *base[21:]], [*base[:10], "other", *base[11:40], "word", *base[41:]]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == [0, 2]

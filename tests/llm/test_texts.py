@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kestrel.llm.decontamination import find_benchmark_passages
 from kestrel.llm.language import LanguageIdentifier
 from kestrel.llm.language_model import LanguageModel
-from kestrel.llm.near_duplicates import near_duplicate_groups
+from kestrel.llm.near_duplicates import SAMPLES, band_shape, near_duplicate_groups
 from kestrel.llm.queries import text_likelihoods
 from kestrel.llm.wordhash import SPACED, hash_words
 from tests.llm.conftest import ODD_TEXTS, words
@@ -151,6 +151,12 @@ def test_groups_equal_all_pairs(spark, percent, monkeypatch):
     assert all(r.kept == (i == r.component_id) for i, r in got.items())
 
 
+@pytest.mark.parametrize("percent", [5, 50, 70, 80, 85, 99, 100])
+def test_bands_find_pairs_at_the_threshold(percent):
+    bands, rows = band_shape(percent)
+    assert bands * rows <= SAMPLES and (1 - (percent / 100) ** rows) ** bands <= 5e-6
+
+
 def test_near_duplicates_of_no_rows(odd_docs):
     assert near_duplicate_groups(odd_docs.limit(0)).count() == 0
 
