@@ -121,7 +121,7 @@ def _signer(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
                 samples = min_hashes(shingles)[:n_bands * band_rows].reshape(n_bands, band_rows)
                 bands.append((combine(samples.T) + np.arange(n_bands, dtype=np.uint64)).view(np.int64))
             yield pa.record_batch({
-                "row": batch.column("row"), "n_shingles": pa.array(sizes, pa.int64()),
+                "row": batch.column("row"), "key": batch.column("key"), "n_shingles": pa.array(sizes, pa.int64()),
                 "digest": pa.array(digests, pa.int64()), "bands": pa.array(bands, pa.list_(pa.int64()))})
 
     return sign
@@ -176,10 +176,12 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, doc_id: str = "doc
     group) and ``kept`` (true for the row with that id).
     """
     spark = docs.sparkSession
-    rows = docs.select(F.col(doc_id).alias("row"), F.col(text).alias("text"))
+    # Ids may be missing or repeat, so a document is found again by its id and text.
+    rows = docs.select(F.col(doc_id).alias("row"), F.col(text).alias("text")) \
+        .withColumn("key", F.xxhash64("row", "text"))
     id_type = rows.schema["row"].dataType.simpleString()
     path = scratch_path(spark, "signatures")
-    rows.mapInArrow(_signer(percent), f"row {id_type}, n_shingles long, digest long, bands array<long>") \
+    rows.mapInArrow(_signer(percent), f"row {id_type}, key long, n_shingles long, digest long, bands array<long>") \
         .write.parquet(path)
     signed = spark.read.parquet(path)
 
@@ -210,12 +212,12 @@ def _confirmed_links(rows: DataFrame, clusters: DataFrame, signed: DataFrame, pe
     spark = rows.sparkSession
     bits, folder = shard_bits(spark), scratch_path(spark, "clusters")
 
-    # One row stands for each set.  Its place in the tiling is stored as an array sorted by a
-    # hash of the row's id, so the texts can be picked out where they are read.
+    # One key stands for each set.  Its place in the tiling is stored as an array sorted by key,
+    # so the texts can be picked out where they are read.
     members = signed.where("digest IS NOT NULL").groupBy("digest") \
-        .agg(F.min(F.struct("row", "n_shingles")).alias("one")) \
+        .agg(F.min(F.struct("key", "n_shingles")).alias("one")) \
         .join(clusters.withColumnRenamed("node", "digest"), "digest") \
-        .select("digest", "component", F.xxhash64("one.row").alias("key"), "one.n_shingles")
+        .select("digest", "component", "one.key", "one.n_shingles")
     sides = members.groupBy("component").agg(
         F.ceil(F.sum(F.col("n_shingles") + DOCUMENT_COST) / TILE_SHINGLES).alias("sides"))
     placed = members.join(sides, "component").select(
@@ -235,10 +237,14 @@ def _confirmed_links(rows: DataFrame, clusters: DataFrame, signed: DataFrame, pe
     held_in = publish(spark, folder)
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent: set[int] = set()  # rows that agree in id and text have one key; a task sends one of them
         for batch in batches:
             keys = batch.column("key").to_numpy().view(np.uint64)
             digest, component, sides = look_up(held_in, bits, keys, "key", "digest", "component", "sides")
             hit = np.flatnonzero(sides)
+            hit = hit[np.unique(digest[hit], return_index=True)[1]]
+            hit = hit[np.array([x not in sent for x in digest[hit].tolist()], bool)]
+            sent.update(digest[hit].tolist())
             for i in range(0, len(hit), 512):
                 some = hit[i:i + 512]
                 sets = list(shingle_sets(batch.column("text").take(pa.array(some))))
@@ -270,7 +276,7 @@ def _confirmed_links(rows: DataFrame, clusters: DataFrame, signed: DataFrame, pe
     side = F.pmod(F.xxhash64("digest"), "sides")
     low, high = F.least("side", "other"), F.greatest("side", "other")
     tiles = (
-        rows.select("text", F.xxhash64("row").alias("key"))
+        rows.select("text", "key")
         .mapInArrow(pick, "digest long, component long, sides long, shingles binary")
         .withColumn("side", side)
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("sides") - 1)))

@@ -151,6 +151,20 @@ def test_groups_equal_all_pairs(spark, percent, monkeypatch):
     assert all(r.kept == (i == r.component_id) for i, r in got.items())
 
 
+@pytest.mark.parametrize("shared", [None, 7])
+def test_near_copies_that_share_an_id_or_have_none(spark, shared):
+    # Made-up texts: in each group, copies with the same or no id beside two with ids of their own.
+    rows, want = [], {}
+    for group in range(5):
+        base = [f"g{group}w{i}" for i in range(120)]
+        edited = [" ".join([*base[:i], "edit", *base[i + 1:]]) for i in (30, 90)]
+        rows += [(shared, " ".join(base)), (100 + group, " ".join(base)), (200 + group, edited[0]), (shared, edited[1])]
+        want |= dict.fromkeys((100 + group, 200 + group), shared or 100 + group)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = near_duplicate_groups(docs).where("doc_id >= 100").collect()
+    assert {r.doc_id: r.component_id for r in found} == want
+
+
 @pytest.mark.parametrize("percent", [5, 50, 70, 80, 85, 99, 100])
 def test_bands_find_pairs_at_the_threshold(percent):
     bands, rows = band_shape(percent)
