@@ -19,7 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.decontamination import find_benchmark_passages
+from kestrel.llm.decontamination import SPAN, find_benchmark_passages
 from kestrel.llm.language import UNDETERMINED, LanguageIdentifier
 from kestrel.llm.near_duplicates import near_duplicate_groups
 from kestrel.llm.packing import pack_documents
@@ -58,9 +58,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that hold ten consecutive words of a benchmark item."""
+    """Leave out documents that hold ten consecutive words of a benchmark item.
+
+    Shorter items are no reason to: their few words also occur in texts that don't quote them.
+    """
     found = find_benchmark_passages(docs.select(_identity().alias("identity"), "text"),
-                                    read_table(spark, sf_dir, "benchmark"), doc_id="identity")
+                                    read_table(spark, sf_dir, "benchmark"), doc_id="identity", least_words=SPAN)
     leaked = found.where("contaminated").select("identity").distinct()
     rows = docs.select(_identity().alias("identity"), F.struct("*").alias("doc"))
     return rows.join(leaked, "identity", "left_anti").select("doc.*")

@@ -99,9 +99,12 @@ def _marked(texts: DataFrame, key: str, lengths: list[int], bitmap: np.ndarray |
     return rows.mapInArrow(mark, f"key {dict(rows.dtypes)['key']}, n_words long, hits {HITS}")
 
 
-def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id") -> DataFrame:
+def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
+                            least_words: int = 1) -> DataFrame:
     """Judge every document against ``benchmark`` (``item_id, text``).
 
+    Items of fewer than ``least_words`` words (at most ten) are not looked for.
+
     Returns the id, ``n_words``, ``n_hit`` (words inside a span of some item), ``items`` (ids of
     the items with such spans, as sorted strings), and ``contaminated``.
     """
@@ -112,7 +115,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, doc_id: str =
         frame.write.parquet(path)
         return spark.read.parquet(path)
 
-    items = saved(_marked(benchmark, "item_id", list(range(1, SPAN + 1)), None)
+    items = saved(_marked(benchmark, "item_id", list(range(least_words, SPAN + 1)), None)
                   .select(F.col("key").cast("string").alias("item"), F.explode("hits").alias("hit"))
                   .select("item", "hit.*"), "benchmark-spans")
     lengths = sorted(r.length for r in items.select("length").distinct().collect())

@@ -110,3 +110,12 @@ def test_pipeline_drops_documents_that_share_four_fifths(spark):
     texts = [base, [*base[:20], "new", *base[21:]], [*base[:10], "other", *base[11:40], "word", *base[41:]]]
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == [0, 2]
+
+
+def test_pipeline_keeps_documents_that_hold_a_short_item(spark, tmp_dir):
+    # Made-up items of one, nine and ten words.
+    items = ["river", "a b c d e f g h i", "k l m n o p q r s t"]
+    spark.createDataFrame(list(enumerate(items)), "item_id long, text string").write.parquet(f"{tmp_dir}/benchmark.parquet")
+    docs = spark.createDataFrame([(i, f"by the {x} again") for i, x in enumerate(items)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_benchmark_passages(spark, docs, tmp_dir)
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1]
