@@ -29,6 +29,9 @@ from kestrel.sources.tables import read_table
 
 #: Least share of the probability that a document's language must have.
 LEAST_SCORE = 0.4
+#: Least part of a document that must be known from its language.  Held-out labelled documents
+#: reach 0.7 and more, also with a dozen to learn from; texts in other languages stay under 0.35.
+LEAST_FAMILIAR = 0.4
 #: Documents that share at least this many per cent of their shingles are near duplicates.
 LEAST_SHARED = 80
 
@@ -46,7 +49,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     if not model.languages:
         return docs
     judged = model.predict(docs.select(F.struct("*").alias("doc"), "text"), keep=("doc",))
-    return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_SCORE)).select("doc.*")
+    known = (F.col("score") >= LEAST_SCORE) & (F.col("familiar") >= LEAST_FAMILIAR)
+    return judged.where((F.col("lang_pred") != UNDETERMINED) & known).select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,6 +5,10 @@ frequency in each language.  An unseen word falls back to its 4-grams; if none o
 known either, to its 3-grams, 2-grams and single letters.  A text's language is the one with
 the highest sum over all its words.
 
+Some learned language always comes first, also for a text in none of them.  How familiar the
+text is tells these apart: the share of its words that the language's training texts hold,
+where a word unseen in any language counts by its share of 4-grams that they hold.
+
 The model is fitted on a bounded sample: about ``per_language`` documents of each language.
 Its tables therefore have a bounded size and travel to the workers with the task.
 
@@ -78,11 +82,15 @@ def _within(starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 @dataclass
 class LanguageIdentifier:
-    """``keys`` are sorted hashes of words and n-grams, ``weights`` their log frequencies."""
+    """``keys`` are sorted hashes of words and n-grams, ``weights`` their log frequencies.
+
+    ``held`` tells which languages' training texts hold a key.
+    """
 
     languages: list[str]
     keys: np.ndarray
     weights: np.ndarray
+    held: np.ndarray
 
     @classmethod
     def train(cls, docs: DataFrame, per_language: int = 500, text: str = "text", lang: str = "lang",
@@ -91,7 +99,7 @@ class LanguageIdentifier:
         labelled = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
         sizes = {r[0]: r[1] for r in labelled.groupBy(lang).count().collect()}
         if not sizes:
-            return cls([], np.zeros(0, np.uint64), np.zeros((0, 0)))
+            return cls([], np.zeros(0, np.uint64), np.zeros((0, 0)), np.zeros((0, 0), bool))
         share = F.create_map(*[F.lit(x) for name, n in sizes.items()
                                for x in (name, min(1.0, per_language / n))])
         sample = labelled.where(F.pmod(F.xxhash64(sample_by), F.lit(1 << 20)) < share[F.col(lang)] * (1 << 20))
@@ -130,17 +138,21 @@ class LanguageIdentifier:
             weights[own] = np.log((times[own] + 0.5) / (times[own].sum(axis=0) + 0.5 * max(1, own.sum())))
         keys = seen["key"].to_numpy(np.int64).view(np.uint64)
         order = np.argsort(keys)
-        return cls(languages, keys[order], weights[order])
+        return cls(languages, keys[order], weights[order], times[order] > 0)
 
     def _known(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         place = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         return place, self.keys[place] == keys
 
-    def _word_scores(self, starts, lengths, words, grams) -> np.ndarray:
-        """Log frequency of each word in each language, by the longest kind of evidence there is."""
-        scores = np.zeros((len(words), len(self.languages)))
+    def _word_scores(self, starts, lengths, words, grams) -> tuple[np.ndarray, np.ndarray]:
+        """Log frequency of each word in each language, by the longest kind of evidence there is.
+
+        Also returns how familiar each word is in each language, from 0 to 1.
+        """
+        scores, familiar = np.zeros((2, len(words), len(self.languages)))
         place, known = self._known(words)
         scores[known] = self.weights[place[known]]
+        familiar[known] = self.held[place[known]]
         left = np.flatnonzero(~known)
         for n in range(LONGEST, 0, -1):
             at, owner = _within(starts[left], np.maximum(lengths[left] - n + 1, 0))
@@ -149,28 +161,34 @@ class LanguageIdentifier:
             for i in range(len(self.languages)):
                 scores[left, i] = (np.bincount(owner[known], self.weights[place[known], i], len(left))
                                    / np.maximum(found, 1))
+                if n == LONGEST:
+                    familiar[left, i] = (np.bincount(owner[known], self.held[place[known], i], len(left))
+                                         / np.maximum(lengths[left] - n + 1, 1))
             left = left[found == 0]
-        return scores
+        return scores, familiar
 
-    def totals(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Summed word scores of each text per language, and how many words it has."""
-        totals, count = np.zeros((len(column), len(self.languages))), np.zeros(len(column), np.int64)
+    def totals(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Summed scores and familiarity of each text's words per language, and how many it has."""
+        totals, familiar = np.zeros((2, len(column), len(self.languages)))
+        count = np.zeros(len(column), np.int64)
         for codes, rows in _pieces(column):
             starts, lengths, words, grams = _words(codes)
             if not len(words):
                 continue
             _, first, again = np.unique(words, return_index=True, return_inverse=True)
-            scores = self._word_scores(starts[first], lengths[first], words[first], grams)[again]
+            scores, shares = self._word_scores(starts[first], lengths[first], words[first], grams)
             owner = rows[starts]
             count += np.bincount(owner, minlength=len(column))
             for i in range(len(self.languages)):
-                totals[:, i] += np.bincount(owner, scores[:, i], len(column))
-        return totals, count
+                totals[:, i] += np.bincount(owner, scores[again, i], len(column))
+                familiar[:, i] += np.bincount(owner, shares[again, i], len(column))
+        return totals, familiar, count
 
     def predict(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",), text: str = "text") -> DataFrame:
-        """The ``keep`` columns of all rows, with ``lang_pred`` and ``score``.
+        """The ``keep`` columns of all rows, with ``lang_pred``, ``score`` and ``familiar``.
 
-        ``score`` is the predicted language's share of the probability, from 0 to 1.
+        ``score`` is the predicted language's share of the probability among the learned ones,
+        ``familiar`` how much of the text is known from that language; both are from 0 to 1.
         """
         names = np.array([*self.languages, UNDETERMINED], object)
 
@@ -178,19 +196,21 @@ class LanguageIdentifier:
             for batch in batches:
                 at = 0
                 for part in text_slices(batch.column("text")):
-                    best, score = np.full(len(part), len(self.languages)), np.zeros(len(part))
+                    best = np.full(len(part), len(self.languages))
+                    score, familiar = np.zeros((2, len(part)))
                     if len(self.keys):
-                        totals, words = self.totals(part)
+                        totals, known, words = self.totals(part)
                         some = words > 0
                         best[some] = totals[some].argmax(axis=1)
                         odds = np.exp(totals[some] - totals[some].max(axis=1, keepdims=True))
                         score[some] = 1 / odds.sum(axis=1)
+                        familiar[some] = known[some, best[some]] / words[some]
                     yield pa.record_batch({
                         "row": batch.column("row").slice(at, len(part)),
-                        "lang_pred": pa.array(names[best], pa.string()), "score": score})
+                        "lang_pred": pa.array(names[best], pa.string()), "score": score, "familiar": familiar})
                     at += len(part)
 
         rows = docs.select(F.struct(*keep).alias("row"), F.col(text).alias("text"))
         return rows.mapInArrow(
-            predict, f"row {rows.schema['row'].dataType.simpleString()}, lang_pred string, score double"
-        ).select("row.*", "lang_pred", "score")
+            predict, f"row {rows.schema['row'].dataType.simpleString()}, lang_pred string, score double, familiar double"
+        ).select("row.*", "lang_pred", "score", "familiar")

@@ -52,7 +52,7 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", "lang", held_out(4, 2).alias("held_out"))
     model = LanguageIdentifier.train(docs.where(~F.col("held_out")))
     texts = docs.select("doc_id", "held_out", "text")
-    return model.predict(texts, keep=("doc_id", "held_out"))
+    return model.predict(texts, keep=("doc_id", "held_out")).drop("familiar")
 
 
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:

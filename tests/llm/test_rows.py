@@ -119,3 +119,15 @@ def test_pipeline_keeps_documents_that_hold_a_short_item(spark, tmp_dir):
     docs = spark.createDataFrame([(i, f"by the {x} again") for i, x in enumerate(items)], "doc_id long, text string")
     kept = corpus_pipeline.drop_benchmark_passages(spark, docs, tmp_dir)
     assert sorted(r.doc_id for r in kept.collect()) == [0, 1]
+
+
+def test_pipeline_drops_texts_in_unknown_languages(spark, data_root):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet")).select(
+        F.col("doc_id").cast("long").alias("doc_id"), "text", F.expr("IF(doc_id % 4 = 0, NULL, lang)").alias("lang"))
+    # Made-up documents in Polish and Finnish, and one of random consonants.
+    foreign = spark.createDataFrame([
+        (-1, "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw", None),
+        (-2, "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan", None),
+        (-3, "xkcd qwrtp zzkv bnmpl hjkl trwq pqzx mvnb", None)], docs.schema)
+    kept = corpus_pipeline.keep_known_languages(spark, docs.unionByName(foreign), "")
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(r.doc_id for r in docs.collect())
