@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.decontamination import find_benchmark_passages
+from kestrel.llm.fill_in_middle import fill_in_middle, restored
 from kestrel.llm.language import LanguageIdentifier
 from kestrel.llm.language_model import LanguageModel
 from kestrel.llm.near_duplicates import near_duplicate_groups
 from kestrel.llm.packing import pack_documents
+from kestrel.llm.simhash import simhash_groups
 from kestrel.llm.token_count import count_tokens
 from kestrel.llm.token_files import id_checksums, read_token_files, write_token_files
 from kestrel.llm.url_filter import UrlRules, judge_urls
 from kestrel.llm.vector_search import scaled, top_k
+from kestrel.llm.whitening import Whitening
 from kestrel.session import scratch_path
 from kestrel.sources.tables import read_table
 
@@ -97,3 +100,30 @@ def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Size of every document in bytes and tokens, and whether it exceeds 512 tokens."""
     counted = count_tokens(read_table(spark, sf_dir, "documents"), tokenizer_path())
     return counted.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def middles_moved(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fill-in-the-middle form of every document, with digests of it and of the text rebuilt from it."""
+    moved = fill_in_middle(read_table(spark, sf_dir, "documents"))
+    return moved.select(
+        "doc_id", "n", "form", F.col("prefix").alias("prefix_chars"), F.col("middle").alias("middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def similar_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents whose 64-bit fingerprints differ in at most four bits."""
+    return simhash_groups(read_table(spark, sf_dir, "documents"), distance=4)
+
+
+def whitened_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding on the 16 leading components, one row per component."""
+    whole = F.transform(scaled(F.col("embedding"), 64), lambda x: x + 1_000_000)
+    vectors = read_table(spark, sf_dir, "embeddings").select("vec_id", whole.alias("vector"))
+    model = Whitening.fit(vectors, components=16)
+    explained = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    white = model.apply(vectors).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return white.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"),
+        F.col("deviation").cast("long").alias("deviation"), "whitened",
+        F.get(explained, F.col("at")).alias("explained"), F.lit(model.identity_error).alias("identity_error"))

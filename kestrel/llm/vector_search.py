@@ -9,7 +9,9 @@ Vectors are integers; products are exact.  Inner products must fit in 64 bits.
 
 Defined cases: null vectors and vectors with null or non-finite components take no part; a
 shorter vector counts as padded with zeros; equal scores go to the smaller id; rows that share
-a query's id are not among its results; with no candidates there are no rows.
+a query's id are not among its results, but candidates that share an id are all listed; query
+rows that agree in id and vector count once, and of query rows that share an id but not the
+vector, the one with the smallest vector asks; with no candidates there are no rows.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ def scaled(vector: Column, scale: int) -> Column:
     return F.when(finite, F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("long")))
 
 
-def _matrix(column: pa.ListArray, width: int) -> np.ndarray:
+def padded_matrix(column: pa.ListArray, width: int) -> np.ndarray:
     """Vectors as the rows of a matrix, padded with zeros."""
     lengths = column.value_lengths().to_numpy()
     flat = column.flatten().to_numpy()
@@ -57,6 +59,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     """
     queries, candidates = (x.select("id", "vector").where("id IS NOT NULL AND vector IS NOT NULL")
                            for x in (queries, candidates))
+    queries = queries.groupBy("id").agg(F.min("vector").alias("vector"))
     rows, columns = (max(1, -(-x.count() // size))
                      for x, size in ((queries, QUERY_BLOCK), (candidates, CANDIDATE_BLOCK)))
 
@@ -76,7 +79,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
         if asked.num_rows and held.num_rows:
             held = held.sort_by("id")
             width = max(max(x["vector"].combine_chunks().value_lengths().to_pylist()) for x in (asked, held))
-            q, c = (_matrix(x["vector"].combine_chunks(), width) for x in (asked, held))
+            q, c = (padded_matrix(x["vector"].combine_chunks(), width) for x in (asked, held))
             ids, own = held["id"].to_numpy(), asked["id"].to_numpy()
             largest = int(np.abs(q).max(initial=0)) * int(np.abs(c).max(initial=0)) * max(width, 1)
             if largest < 2**53:  # doubles hold such sums exactly and multiply much faster

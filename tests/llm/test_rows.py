@@ -64,6 +64,16 @@ def test_top_k_equals_full_sort(spark, scale, monkeypatch):
     assert top_k(held, held.limit(0), 3).count() == 0
 
 
+def test_repeated_queries_and_candidates(spark):
+    # Made-up vectors; ids 0 and 3 repeat as whole rows, id 4 with two vectors.
+    rows = [(0, [1]), (0, [1]), (1, [9]), (2, [8]), (3, [7]), (3, [7]), (4, [2]), (4, [-1])]
+    held = spark.createDataFrame(rows, "id long, vector array<long>")
+    found = {}
+    for r in sorted(top_k(held.where("id IN (0, 4)"), held, 3).collect()):
+        found.setdefault(r.query_id, []).append((r.id, r.score))
+    assert found == {0: [(1, 9), (2, 8), (3, 7)], 4: [(0, -1), (0, -1), (3, -7)]}
+
+
 def test_chat_round_trip(spark):
     # Made-up turns whose texts hold the template's own marks, escaped marks and halves of marks.
     turns = {
