@@ -1,14 +1,16 @@
 """Interpolated modified Kneser-Ney n-gram model: counted in Spark, memory-mapped for scoring.
 
 Words are runs of non-space characters with ``A-Z`` in lower case; each text ends with an end
-token, and a start token (never predicted) precedes it.  The model keeps, for every order, the
-sorted 64-bit hashes of its n-grams with their counts, and of its contexts with their totals.
+token, and a start token (never predicted) precedes it.  Training takes three shuffles:
 
-Counting runs as a chain of shuffles.  Tasks first count the n-grams of their own texts, so a
-very frequent one travels as a single row per task, then send packed blocks to the shard that
-an n-gram's hash belongs to.  Each shard adds up its n-grams, stores them, and sends on what
-the next lower order needs: one distinct left neighbour per n-gram.  Nothing is pruned, and no
-part of the model passes through the driver except totals per order.
+1. Words are counted and numbered, frequent ones first, so that n-grams are short to send.
+2. Tasks count the n-grams of their own texts and send each, packed with others, to the shard of
+   its last two words.  There it is final, and so are all shorter n-grams that end in these words.
+3. Figures on contexts and single words go to the shards where scoring looks for them.
+
+The model is stored as sorted hash arrays.  Nothing is pruned, and no part of it passes through
+the driver except totals per order.  The number of shards follows from the size of the texts, so
+a task's share doesn't grow with them.
 
 Defined cases: null and empty texts hold only the end token; repeated rows count repeatedly;
 without training text every token is equally likely; other columns are ignored.
@@ -24,55 +26,139 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.shared_arrays import look_up, publish, shard_bits, shard_edges, write_shard
-from kestrel.llm.wordhash import SPACED, combine, hash_words, text_slices
+from kestrel.llm.gram_tables import gram_keys, look_up_figures, pack, unpack, write_table
+from kestrel.llm.shared_arrays import look_up, publish, shard_edges, write_shard
+from kestrel.llm.wordhash import SPACED, hash_words, text_slices
 from kestrel.session import scratch_path
 
+#: The start token has a number only, the end token a hash like every word.
 START, END = np.uint64(1), np.uint64(2)
 #: A task sends its counts on when it holds this many n-grams.
 PENDING = 6_000_000
 #: Tokens scored at a time.
 SCORED = 500_000
-BLOCK = "shard int, kind string, keys binary, counts binary"
+#: Bytes of text that a shard stands for.
+SHARD_BYTES = 32 << 20
+BLOCK = "shard int, kind string, size int, columns array<binary>"
 
 
-def tokens_of(column: pa.Array, order: int) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
-    """All tokens of all rows, the ``order - 1`` tokens before each (nearest first), row bounds."""
+def tokens_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all tokens of all rows, end tokens included, and the bounds of each row."""
     words, bounds = hash_words(column, SPACED)
-    rows = np.arange(len(bounds))
-    tokens = np.insert(words, bounds[1:], END)
-    bounds = bounds + rows
-    place = np.arange(len(tokens)) - np.repeat(bounds[:-1], np.diff(bounds))
-    before = []
-    for k in range(1, order):
-        earlier = np.full(len(tokens), START)
-        earlier[place >= k] = tokens[np.flatnonzero(place >= k) - k]
-        before.append(earlier)
-    return tokens, before, bounds
-
-
-def _totals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys in order, a place where each stands, and the sums of its count columns."""
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
-    sums = (np.add.reduceat(counts[:, order], first, axis=1) if len(keys)
-            else np.zeros((len(counts), 0), counts.dtype))
-    return keys[first], order[first], sums
-
-
-def _blocks(kind: str, words: np.ndarray, counts: np.ndarray, bits: int) -> Iterator[pa.RecordBatch]:
-    """Add up equal n-grams (columns of ``words``) and pack them into one row per shard."""
-    keys, at, counts = _totals(combine(words), counts)
-    words = words[:, at]
-    edges = shard_edges(keys, bits)
+    return np.insert(words, bounds[1:], END), bounds + np.arange(len(bounds))
+
+
+def tokens_before(numbers: np.ndarray, bounds: np.ndarray, order: int) -> np.ndarray:
+    """The n-gram that ends in each token, one row per place; start tokens fill up short ones."""
+    place = np.arange(len(numbers)) - np.repeat(bounds[:-1], np.diff(bounds))
+    grams = np.full((order, len(numbers)), START)
+    for k in range(order):
+        grams[order - 1 - k, place >= k] = numbers[np.flatnonzero(place >= k) - k]
+    return grams
+
+
+def distinct_grams(grams: np.ndarray, figures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct columns of ``grams``, ordered by their last words, with sums of their figures."""
+    order = np.lexsort(grams)
+    grams = grams[:, order]
+    changed = (grams[:, 1:] != grams[:, :-1]).any(axis=0)
+    first = np.flatnonzero(np.append(True, changed)) if grams.shape[1] else np.zeros(0, np.int64)
+    sums = np.add.reduceat(figures[:, order], first, axis=1) if len(first) else figures[:, :0]
+    return grams[:, first], sums
+
+
+def _blocks(kind: str, grams: np.ndarray, figures: np.ndarray, bits: int) -> Iterator[pa.RecordBatch]:
+    """Add up equal n-grams and pack them into one row per shard."""
+    grams, figures = distinct_grams(grams, figures)
+    shards, _ = gram_keys(grams, bits)
+    order = np.argsort(shards.astype(np.uint32), kind="stable")
+    edges = np.searchsorted(shards[order], np.arange((1 << bits) + 1))
     for shard in np.flatnonzero(np.diff(edges)).tolist():
-        part = slice(edges[shard], edges[shard + 1])
-        near = np.argsort(words[0, part])  # equal first words side by side compress well
+        part = order[edges[shard]:edges[shard + 1]]
+        last = np.diff(grams[-1, part], prepend=np.uint64(0))  # sorted, so the steps are small
+        columns = [last, *grams[:-1, part], *figures[:, part]]
         yield pa.record_batch({
-            "shard": pa.array([shard], pa.int32()), "kind": [kind],
-            "keys": [np.ascontiguousarray(words[:, part][:, near]).tobytes()],
-            "counts": [np.ascontiguousarray(counts[:, part][:, near]).tobytes()]})
+            "shard": pa.array([shard], pa.int32()), "kind": [kind], "size": pa.array([len(part)], pa.int32()),
+            "columns": pa.array([[pack(x) for x in columns]], pa.list_(pa.binary()))})
+
+
+def _unpacked(row: dict, words: int) -> tuple[np.ndarray, np.ndarray]:
+    last, *columns = (unpack(x, row["size"]) for x in row["columns"])
+    return np.stack([*columns[:words - 1], np.cumsum(last, dtype=np.uint64)]), np.stack(columns[words - 1:])
+
+
+def _total(kind: str, counts: np.ndarray) -> pa.RecordBatch:
+    """How many n-grams there are, their sum, and how many have the counts 1 to 4."""
+    figures = np.array([len(counts), counts.sum(), *((counts == k).sum() for k in (1, 2, 3, 4))], np.uint64)
+    return pa.record_batch({
+        "shard": pa.array([0], pa.int32()), "kind": [f"total-{kind}"], "size": pa.array([6], pa.int32()),
+        "columns": pa.array([[pack(figures)]], pa.list_(pa.binary()))})
+
+
+def _totals(blocks: DataFrame) -> dict[str, np.ndarray]:
+    """Sums of the totals; a few figures per shard and order are all that reaches the driver."""
+    totals: dict[str, np.ndarray] = {}
+    for row in blocks.select("kind", "columns").toLocalIterator():
+        totals[row.kind] = totals.get(row.kind, 0) + unpack(row.columns[0], 6).astype(np.int64)
+    return totals
+
+
+def number_words(texts: DataFrame, folder: str, bits: int) -> tuple[int, int]:
+    """Store each word's count and number; returns how many words there are, distinct and in all.
+
+    Numbers start from 2.  Each shard numbers its words by falling count and leaves out the numbers
+    of the others, so frequent words get small numbers without sorting all of them.
+    """
+
+    def merged(hashes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        keys, place = np.unique(np.concatenate(hashes), return_inverse=True)
+        return keys, np.bincount(place, np.concatenate(counts), len(keys)).astype(np.uint64)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes: list[np.ndarray] = []
+        counts: list[np.ndarray] = []
+
+        def send() -> Iterator[pa.RecordBatch]:
+            keys, times = merged(hashes, counts)
+            edges = shard_edges(keys, bits)
+            for shard in np.flatnonzero(np.diff(edges)).tolist():
+                part = slice(edges[shard], edges[shard + 1])
+                columns = [pack(np.diff(keys[part], prepend=np.uint64(0))), pack(times[part])]
+                yield pa.record_batch({
+                    "shard": pa.array([shard], pa.int32()), "kind": ["word"],
+                    "size": pa.array([edges[shard + 1] - edges[shard]], pa.int32()),
+                    "columns": pa.array([columns], pa.list_(pa.binary()))})
+
+        for batch in batches:
+            for column in text_slices(batch.column(0)):
+                keys, times = np.unique(tokens_of(column)[0], return_counts=True)
+                hashes.append(keys)
+                counts.append(times)
+                if sum(map(len, hashes)) >= PENDING:
+                    keys, times = merged(hashes, counts)
+                    hashes[:], counts[:] = [keys], [times]
+                    if len(keys) >= PENDING // 2:
+                        yield from send()
+                        hashes.clear()
+                        counts.clear()
+        if hashes:
+            yield from send()
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for batch in batches for row in batch.to_pylist()]
+        if rows:
+            shard = rows[0]["shard"]
+            columns = [[unpack(x, row["size"]) for x in row["columns"]] for row in rows]
+            keys, counts = merged([np.cumsum(x[0], dtype=np.uint64) for x in columns], [x[1] for x in columns])
+            numbers = np.empty(len(keys), np.uint64)
+            numbers[np.argsort(counts)[::-1]] = np.arange(len(keys), dtype=np.uint64)
+            write_shard(folder, shard, {"word": keys, "word-count": _small(counts),
+                                        "word-number": _small((numbers << np.uint64(bits)) + np.uint64(shard + 2))})
+            yield _total("word", counts)
+
+    counted = texts.mapInArrow(count, BLOCK).repartitionById(1 << bits, F.col("shard")).mapInArrow(number, BLOCK)
+    distinct, total, *_ = _totals(counted).get("total-word", np.zeros(6, np.int64)).tolist()
+    return distinct, total
 
 
 def _small(counts: np.ndarray) -> np.ndarray:
@@ -94,8 +180,11 @@ class LanguageModel:
     @classmethod
     def train(cls, docs: DataFrame, order: int = 3, text: str = "text") -> LanguageModel:
         """Count a model of the given order (2 or more) over all rows of ``docs``."""
-        spark = docs.sparkSession
-        bits, folder = shard_bits(spark), scratch_path(spark, "language-model")
+        spark, texts = docs.sparkSession, docs.select(text)
+        size = texts.agg(F.sum(F.octet_length(text))).first()[0] or 0
+        bits, folder = (size // SHARD_BYTES).bit_length(), scratch_path(spark, "language-model")
+        vocabulary, train_tokens = number_words(texts, folder, bits)
+        store = publish(spark, folder)
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held: list[np.ndarray] = []
@@ -103,21 +192,41 @@ class LanguageModel:
             def send() -> Iterator[pa.RecordBatch]:
                 grams = np.concatenate(held, axis=1)
                 held.clear()
-                ones = np.ones((1, grams.shape[1]), np.uint64)
-                yield from _blocks("word", grams[-1:], ones, bits)
-                yield from _blocks(f"gram{order}", grams, ones, bits)
+                yield from _blocks(f"gram{order}", grams, np.ones((1, grams.shape[1]), np.uint64), bits)
 
             for batch in batches:
                 for column in text_slices(batch.column(0)):
-                    tokens, before, _ = tokens_of(column, order)
-                    held.append(np.stack([*before[::-1], tokens]))
+                    tokens, bounds = tokens_of(column)
+                    numbers, = look_up(store, bits, tokens, "word", "word-number")
+                    held.append(tokens_before(numbers.astype(np.uint64), bounds, order))
                     if sum(x.shape[1] for x in held) >= PENDING:
                         yield from send()
             if held:
                 yield from send()
 
         def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            """Finish one shard of each kind that arrives; pass figures of earlier steps on."""
+            """Finish one shard's n-grams of two words and more."""
+            rows = [row for batch in batches for row in batch.to_pylist()]
+            if not rows:
+                return
+            shard = rows[0]["shard"]
+            parts = [_unpacked(rows.pop(), order) for _ in range(len(rows))]
+            grams, figures = distinct_grams(*(np.concatenate(x, axis=1) for x in zip(*parts)))
+            parts.clear()
+            for n in range(order, 0, -1):
+                if n == 1:
+                    yield from _blocks("gram1", grams, figures, bits)
+                    return
+                write_table(folder, shard, f"gram{n}", gram_keys(grams, bits)[1], figures)
+                yield _total(f"gram{n}", figures[0])
+                c = figures[0]
+                yield from _blocks(f"context{n}", grams[:-1], np.stack([c, c == 1, c == 2, c > 2]).astype(np.uint64), bits)
+                # A lower order counts distinct left neighbours; at a text's start there are none.
+                lower = np.where(grams[1] == START, c, np.uint64(1))
+                grams, figures = distinct_grams(grams[1:], lower[None])
+
+        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            """Store one shard's contexts and single words; pass totals on."""
             parts: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
             shard = 0
             for batch in batches:
@@ -126,38 +235,18 @@ class LanguageModel:
                         yield pa.RecordBatch.from_pylist([row], schema=batch.schema)
                         continue
                     shard, kind = row["shard"], row["kind"]
-                    width = {"word": 1, "context": 1}.get(kind.rstrip("0123456789"), 0) or int(kind[4:])
-                    keys = np.frombuffer(row["keys"], np.uint64).reshape(width, -1)
-                    parts.setdefault(kind, []).append(
-                        (keys, np.frombuffer(row["counts"], np.uint64).reshape(-1, keys.shape[1])))
+                    words = int(kind[7:]) - 1 if kind.startswith("context") else 1
+                    parts.setdefault(kind, []).append(_unpacked(row, words))
             for kind in list(parts):
-                words, counts = (np.concatenate(x, axis=1) for x in zip(*parts.pop(kind)))
-                keys, at, counts = _totals(combine(words), counts)
-                write_shard(folder, shard, {kind: keys} | {
-                    f"{kind}-{i}": _small(x) for i, x in enumerate(counts)})
-                if kind.startswith("context"):
-                    continue
-                c = counts[0]
-                figures = np.array([len(c), c.sum(), *((c == k).sum() for k in (1, 2, 3, 4))], np.uint64)
-                yield pa.record_batch({"shard": pa.array([0], pa.int32()), "kind": [f"total-{kind}"],
-                                       "keys": [b""], "counts": [figures.tobytes()]})
-                n = 0 if kind == "word" else int(kind[4:])
-                if n < 2:
-                    continue
-                words = words[:, at]
-                yield from _blocks(f"context{n}", combine(words[:-1])[None], np.stack(
-                    [c, c == 1, c == 2, c > 2]).astype(np.uint64), bits)
-                # A lower order counts distinct left neighbours; at a text's start there are none.
-                lower = np.where(words[1] == START, c, np.uint64(1))
-                yield from _blocks(f"gram{n - 1}", words[1:], lower[None], bits)
-
-        blocks = docs.select(text).mapInArrow(count, BLOCK)
-        for _ in range(order + 1):
-            blocks = blocks.repartitionById(1 << bits, F.col("shard")).mapInArrow(gather, BLOCK)
-        # A few figures per shard and order are all that reaches the driver.
-        totals: dict[str, np.ndarray] = {}
-        for row in blocks.select("kind", "counts").toLocalIterator():
-            totals[row.kind] = totals.get(row.kind, 0) + np.frombuffer(row.counts, np.uint64).astype(np.int64)
+                grams, figures = distinct_grams(*(np.concatenate(x, axis=1) for x in zip(*parts.pop(kind))))
+                write_table(folder, shard, kind, gram_keys(grams, bits)[1], figures)
+                if kind == "gram1":
+                    yield _total(kind, figures[0])
+
+        blocks = texts.mapInArrow(count, BLOCK)
+        for step in (gather, place):
+            blocks = blocks.repartitionById(1 << bits, F.col("shard")).mapInArrow(step, BLOCK)
+        totals = _totals(blocks)
         none = np.zeros(6, np.int64)
         discounts = {}
         for n in range(1, order + 1):
@@ -168,21 +257,19 @@ class LanguageModel:
                 min(max(k - (k + 1) * y * b / a, 0.05 * k), 0.95 * k) if a else 0.5 * k
                 for k, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4)))
         distinct, total, n1, n2, *_ = totals.get("total-gram1", none).tolist()
-        words = totals.get("total-word", none).tolist()
-        return cls(publish(spark, folder), bits, order, words[1], words[0], discounts,
+        return cls(publish(spark, folder), bits, order, train_tokens, vocabulary, discounts,
                    (total, n1, n2, distinct - n1 - n2))
 
-    def _log_probability(self, tokens: np.ndarray, before: Sequence[np.ndarray]) -> np.ndarray:
-        """log10 of each token's probability given the tokens before it."""
-        p = np.full(len(tokens), 1 / (self.vocabulary + 1))  # any word, also one never seen
+    def _log_probability(self, grams: np.ndarray) -> np.ndarray:
+        """log10 of the probability of each n-gram's last word after the others."""
+        p = np.full(grams.shape[1], 1 / (self.vocabulary + 1))  # any word, also one never seen
         for n in range(1, self.order + 1):
-            words = np.stack([*before[:n - 1][::-1], tokens])
-            count, = look_up(self.store, self.bits, combine(words), f"gram{n}", f"gram{n}-0")
+            words = grams[self.order - n:]
+            count, = look_up_figures(self.store, self.bits, f"gram{n}", words, 1)
             if n == 1:
-                total, *seen = (np.full(len(tokens), x) for x in self.unigrams)
+                total, *seen = (np.full(len(p), x) for x in self.unigrams)
             else:
-                total, *seen = look_up(self.store, self.bits, combine(words[:-1]), f"context{n}",
-                                       *(f"context{n}-{i}" for i in range(4)))
+                total, *seen = look_up_figures(self.store, self.bits, f"context{n}", words[:-1], 4)
             taken = np.array([0, *self.discounts[n]])
             left = sum(d * x for d, x in zip(taken[1:], seen))
             known = total > 0
@@ -201,16 +288,14 @@ class LanguageModel:
             for batch in batches:
                 at = 0
                 for column in text_slices(batch.column("text")):
-                    tokens, before, bounds = tokens_of(column, self.order)
-                    known, base, model = (np.zeros(len(tokens)) for _ in range(3))
-                    for i in range(0, len(tokens), SCORED):
-                        part = slice(i, i + SCORED)
-                        count, = look_up(self.store, self.bits, tokens[part], "word", "word-0")
-                        known[part] = count > 0
-                        base[part] = np.log10((count + 0.5) / (self.train_tokens + 0.5 * (self.vocabulary + 1)))
-                        model[part] = self._log_probability(tokens[part], [x[part] for x in before])
+                    tokens, bounds = tokens_of(column)
+                    count, number = look_up(self.store, self.bits, tokens, "word", "word-count", "word-number")
+                    base = np.log10((count + 0.5) / (self.train_tokens + 0.5 * (self.vocabulary + 1)))
+                    grams = tokens_before(number.astype(np.uint64), bounds, self.order)
+                    model = np.concatenate([self._log_probability(grams[:, i:i + SCORED])
+                                            for i in range(0, len(tokens), SCORED)])
                     n = np.diff(bounds)
-                    known, base, model = (np.add.reduceat(x, bounds[:-1]) for x in (known, base, model))
+                    known, base, model = (np.add.reduceat(x, bounds[:-1], dtype=float) for x in (count > 0, base, model))
                     yield pa.record_batch({
                         "row": batch.column("row").slice(at, len(n)), "n_tokens": n,
                         "n_known": known.astype(np.int64), "train_tokens": np.full(len(n), self.train_tokens),
