@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 from kestrel.llm.shared_arrays import shard_array, write_shard
-from kestrel.llm.wordhash import combine, mix
+from kestrel.llm.wordhash import combine, mix, rough_order
 
 RARE = 255
 
@@ -61,7 +61,8 @@ def write_table(folder: str, shard: int, name: str, keys: np.ndarray, figures: n
 def look_up_figures(store: str, bits: int, name: str, grams: np.ndarray, columns: int) -> np.ndarray:
     """The figures of each n-gram, ``columns`` of them; zeros if the table doesn't hold it."""
     shards, keys = gram_keys(grams, bits)
-    order = np.lexsort((keys, shards)) if bits else np.argsort(keys)  # reads each mapped page once
+    # Nearly sorted keys read the mapped pages one after the other.
+    order = rough_order((shards.astype(np.uint64) << np.uint64(64 - bits)) | (keys >> np.uint64(bits)) if bits else keys)
     edges = np.searchsorted(shards[order], np.arange((1 << bits) + 1))
     out = np.zeros((columns, len(keys)), np.int64)
     for shard in np.flatnonzero(np.diff(edges)).tolist():
@@ -72,18 +73,14 @@ def look_up_figures(store: str, bits: int, name: str, grams: np.ndarray, columns
         part = order[edges[shard]:edges[shard + 1]]
         key, leading = keys[part], (len(starts) - 1).bit_length() - 1
         at = (key >> np.uint64(64 - leading)).astype(np.int64) if leading else np.zeros(len(key), np.int64)
-        low, end = starts[at].astype(np.int64), starts[at + 1].astype(np.int64)
+        at, end = starts[at].astype(np.int64), starts[at + 1].astype(np.int64)
         wanted = ((key << np.uint64(leading)) >> np.uint64(32)).astype(np.uint32)
-        high = end.copy()
-        while len(open_ := np.flatnonzero(low < high)):
-            middle = (low[open_] + high[open_]) >> 1
-            less = rest[middle] < wanted[open_]
-            low[open_[less]] = middle[less] + 1
-            high[open_[~less]] = middle[~less]
-        found = np.flatnonzero(low < end)
-        found = found[rest[low[found]] == wanted[found]]
-        code = codes[low[found]].astype(np.int64)
+        for step in (1 << i for i in reversed(range(int((end - at).max()).bit_length()))):
+            after = at + step
+            at += step * ((after <= end) & (rest.take(after - 1, mode="clip") < wanted))
+        found = np.flatnonzero((at < end) & (rest.take(at, mode="clip") == wanted))
+        code = codes[at[found]].astype(np.int64)
         apart = np.flatnonzero(code == RARE)
-        code[apart] = rare[1, np.searchsorted(rare[0], low[found[apart]])]
+        code[apart] = rare[1, np.searchsorted(rare[0], at[found[apart]])]
         out[:, part[found]] = figures[:, code]
     return out

@@ -57,21 +57,52 @@ def tokens_before(numbers: np.ndarray, bounds: np.ndarray, order: int) -> np.nda
     return grams
 
 
+def gram_order(grams: np.ndarray) -> np.ndarray:
+    """Places of the n-grams sorted by their last word, then by the one before it, and so on.
+
+    As many words as fit, and the low bits of the next one, are sorted as one number, which is much
+    faster than word by word.  Only n-grams that agree in it but not in full are sorted by all words.
+    """
+    width = int(grams.max(initial=1)).bit_length()
+    key, left = np.zeros(grams.shape[1], np.uint64), 64
+    for words in grams[::-1]:
+        if left <= 0:
+            break
+        used = min(width, left)
+        left -= used
+        key |= (words & np.uint64((1 << used) - 1)) << np.uint64(left)
+    order = np.argsort(key)
+    if width * len(grams) > 64:
+        key, sorted_ = key[order], grams[:, order]
+        clash = np.flatnonzero((key[1:] == key[:-1]) & (sorted_[:, 1:] != sorted_[:, :-1]).any(axis=0))
+        if len(clash):
+            rows = np.flatnonzero(np.isin(key, key[clash]))
+            order[rows] = order[rows][np.lexsort((*sorted_[:, rows], key[rows]))]
+    return order
+
+
+def sums_of_sorted(grams: np.ndarray, figures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct columns of sorted ``grams`` with sums of their figures."""
+    if not grams.shape[1]:
+        return grams, figures
+    changed = grams[0, 1:] != grams[0, :-1]
+    for words in grams[1:]:
+        changed |= words[1:] != words[:-1]
+    first = np.flatnonzero(np.append(True, changed))
+    return grams[:, first], np.add.reduceat(figures, first, axis=1)
+
+
 def distinct_grams(grams: np.ndarray, figures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct columns of ``grams``, ordered by their last words, with sums of their figures."""
-    order = np.lexsort(grams)
-    grams = grams[:, order]
-    changed = (grams[:, 1:] != grams[:, :-1]).any(axis=0)
-    first = np.flatnonzero(np.append(True, changed)) if grams.shape[1] else np.zeros(0, np.int64)
-    sums = np.add.reduceat(figures[:, order], first, axis=1) if len(first) else figures[:, :0]
-    return grams[:, first], sums
+    order = gram_order(grams)
+    return sums_of_sorted(grams[:, order], figures[:, order])
 
 
 def _blocks(kind: str, grams: np.ndarray, figures: np.ndarray, bits: int) -> Iterator[pa.RecordBatch]:
     """Add up equal n-grams and pack them into one row per shard."""
     grams, figures = distinct_grams(grams, figures)
     shards, _ = gram_keys(grams, bits)
-    order = np.argsort(shards.astype(np.uint32), kind="stable")
+    order = np.argsort(shards.astype(np.min_scalar_type(1 << bits)), kind="stable")
     edges = np.searchsorted(shards[order], np.arange((1 << bits) + 1))
     for shard in np.flatnonzero(np.diff(edges)).tolist():
         part = order[edges[shard]:edges[shard + 1]]
@@ -98,7 +129,7 @@ def _total(kind: str, counts: np.ndarray) -> pa.RecordBatch:
 def _totals(blocks: DataFrame) -> dict[str, np.ndarray]:
     """Sums of the totals; a few figures per shard and order are all that reaches the driver."""
     totals: dict[str, np.ndarray] = {}
-    for row in blocks.select("kind", "columns").toLocalIterator():
+    for row in blocks.select("kind", "columns").collect():
         totals[row.kind] = totals.get(row.kind, 0) + unpack(row.columns[0], 6).astype(np.int64)
     return totals
 
@@ -223,7 +254,7 @@ class LanguageModel:
                 yield from _blocks(f"context{n}", grams[:-1], np.stack([c, c == 1, c == 2, c > 2]).astype(np.uint64), bits)
                 # A lower order counts distinct left neighbours; at a text's start there are none.
                 lower = np.where(grams[1] == START, c, np.uint64(1))
-                grams, figures = distinct_grams(grams[1:], lower[None])
+                grams, figures = sums_of_sorted(grams[1:], lower[None])
 
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             """Store one shard's contexts and single words; pass totals on."""
@@ -260,20 +291,26 @@ class LanguageModel:
         return cls(publish(spark, folder), bits, order, train_tokens, vocabulary, discounts,
                    (total, n1, n2, distinct - n1 - n2))
 
+    def _figures(self, name: str, grams: np.ndarray, columns: int) -> np.ndarray:
+        if len(grams) > 1:
+            return look_up_figures(self.store, self.bits, name, grams, columns)
+        words, place = np.unique(grams[0], return_inverse=True)  # single words repeat a lot
+        return look_up_figures(self.store, self.bits, name, words[None], columns)[:, place]
+
     def _log_probability(self, grams: np.ndarray) -> np.ndarray:
         """log10 of the probability of each n-gram's last word after the others."""
         p = np.full(grams.shape[1], 1 / (self.vocabulary + 1))  # any word, also one never seen
         for n in range(1, self.order + 1):
             words = grams[self.order - n:]
-            count, = look_up_figures(self.store, self.bits, f"gram{n}", words, 1)
             if n == 1:
                 total, *seen = (np.full(len(p), x) for x in self.unigrams)
             else:
-                total, *seen = look_up_figures(self.store, self.bits, f"context{n}", words[:-1], 4)
+                total, *seen = self._figures(f"context{n}", words[:-1], 4)
+            known = np.flatnonzero(total)  # without its context, no n-gram can be there
+            count, = self._figures(f"gram{n}", words[:, known], 1)
             taken = np.array([0, *self.discounts[n]])
-            left = sum(d * x for d, x in zip(taken[1:], seen))
-            known = total > 0
-            p[known] = ((count - taken[np.minimum(count, 3)] + left * p)[known]) / total[known]
+            left = sum(d * x[known] for d, x in zip(taken[1:], seen))
+            p[known] = (count - taken[np.minimum(count, 3)] + left * p[known]) / total[known]
         return np.log10(p)
 
     def score(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",), text: str = "text") -> DataFrame:

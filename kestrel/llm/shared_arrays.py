@@ -22,6 +22,7 @@ import pyarrow.fs as pafs
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
+from kestrel.llm.wordhash import rough_order
 from kestrel.session import is_local_fs, local_path
 
 
@@ -66,7 +67,7 @@ def publish(spark: SparkSession, folder: str) -> str:
 def _mapped(store: str, name: str, shard: int) -> np.ndarray | None:
     folder = SparkFiles.get(store[6:]) if store.startswith("files:") else store
     try:
-        return np.load(f"{folder}/{name}-{shard}.npy", mmap_mode="r", allow_pickle=False)
+        return np.asarray(np.load(f"{folder}/{name}-{shard}.npy", mmap_mode="r", allow_pickle=False))
     except FileNotFoundError:  # no key falls into this shard
         return None
 
@@ -74,9 +75,9 @@ def _mapped(store: str, name: str, shard: int) -> np.ndarray | None:
 def look_up(store: str, bits: int, keys: np.ndarray, key_name: str, *value_names: str) -> list[np.ndarray]:
     """For each of ``keys``, its entry in each value array of the store; zero if it has none.
 
-    The keys are searched in sorted order, which reads each mapped page once.
+    The keys are searched in nearly sorted order, which reads each mapped page once.
     """
-    order = np.argsort(keys)
+    order = rough_order(keys)
     wanted = keys[order]
     edges = shard_edges(wanted, bits)
     out = [np.zeros(len(keys), np.int64) for _ in value_names]

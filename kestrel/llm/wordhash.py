@@ -28,6 +28,17 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def rough_order(keys: np.ndarray) -> np.ndarray:
+    """Places of 64-bit keys in the order of their leading bits.
+
+    The place takes the trailing bits, so plain numbers are sorted; that is about ten times as
+    fast as finding the exact order.
+    """
+    places = np.arange(len(keys), dtype=np.uint64)
+    mask = np.uint64((1 << len(keys).bit_length()) - 1)
+    return (np.sort((keys & ~mask) | places) & mask).astype(np.int64)
+
+
 def word_codes(is_separator) -> np.ndarray:
     """Codes of the 256 byte values for words split at the bytes ``is_separator`` accepts."""
     folded = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint64)
