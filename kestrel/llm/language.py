@@ -47,8 +47,12 @@ def _pieces(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     codes, rows, held = [], [], 0
     for row, text in enumerate(column.to_pylist()):
         text = (text or "").lower()
-        for at in range(0, len(text), PIECE):
-            code = np.frombuffer((text[at:at + PIECE] + "\0").encode("utf-32-le", "surrogatepass"), np.uint32)
+        at = 0
+        while at < len(text):
+            start, at = at, at + PIECE
+            while at < len(text) and text[at].isalpha():  # never cut a word
+                at += 1
+            code = np.frombuffer((text[start:at] + "\0").encode("utf-32-le", "surrogatepass"), np.uint32)
             codes.append(code)
             rows.append(np.full(len(code), row))
             held += len(code)
@@ -122,16 +126,13 @@ class LanguageIdentifier:
                                 "n": pa.array([n] * len(keys), pa.int32()),
                                 "key": keys.view(np.int64), "times": times})
 
-        counted = (
+        languages = sorted(sizes)
+        seen = (
             sample.select(F.col(lang).alias("lang"), F.col(text).alias("text"))
             .mapInArrow(count, "lang string, n int, key long, times long")
-            .groupBy("n", "key", "lang").agg(F.sum("times").alias("times")))
-        # Seen once tells little about an n-gram or a word; leaving those out keeps the model small.
-        seen = counted.groupBy("n", "key").agg(
-            F.map_from_entries(F.collect_list(F.struct("lang", "times"))).alias("times"),
-            F.sum("times").alias("all")).where("all > 1").drop("all").toPandas()
-        languages = sorted(sizes)
-        times = np.array([[t.get(x, 0) for x in languages] for t in seen["times"]], float).reshape(-1, len(languages))
+            .groupBy("n", "key").agg(*(F.sum(F.when(F.col("lang") == name, F.col("times")).otherwise(0)).alias(f"in_{i}")
+                                       for i, name in enumerate(languages))).toPandas())
+        times = seen[[f"in_{i}" for i in range(len(languages))]].to_numpy(float)
         weights = np.zeros_like(times)
         for n in range(LONGEST + 1):
             own = (seen["n"] == n).to_numpy()

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.llm.gram_tables import gram_keys, look_up_figures, pack, unpack, write_table
-from kestrel.llm.shared_arrays import look_up, publish, shard_edges, write_shard
+from kestrel.llm.shared_arrays import look_up, shard_edges, write_shard
 from kestrel.llm.wordhash import SPACED, hash_words, text_slices
 from kestrel.session import scratch_path
 
@@ -215,7 +215,7 @@ class LanguageModel:
         size = texts.agg(F.sum(F.octet_length(text))).first()[0] or 0
         bits, folder = (size // SHARD_BYTES).bit_length(), scratch_path(spark, "language-model")
         vocabulary, train_tokens = number_words(texts, folder, bits)
-        store = publish(spark, folder)
+        store = folder
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held: list[np.ndarray] = []
@@ -288,7 +288,7 @@ class LanguageModel:
                 min(max(k - (k + 1) * y * b / a, 0.05 * k), 0.95 * k) if a else 0.5 * k
                 for k, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4)))
         distinct, total, n1, n2, *_ = totals.get("total-gram1", none).tolist()
-        return cls(publish(spark, folder), bits, order, train_tokens, vocabulary, discounts,
+        return cls(folder, bits, order, train_tokens, vocabulary, discounts,
                    (total, n1, n2, distinct - n1 - n2))
 
     def _figures(self, name: str, grams: np.ndarray, columns: int) -> np.ndarray:

@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.shared_arrays import look_up, publish, shard_bits, write_shard
+from kestrel.llm.shared_arrays import look_up, shard_bits, write_shard
 from kestrel.llm.wordhash import SPACED, combine, gram_hashes, hash_words, mix, text_slices
 from kestrel.operators.components import connected_components
 from kestrel.session import scratch_path
@@ -41,8 +41,6 @@ SAMPLES = 256
 #: Highest probability that a pair at the threshold agrees on no band.
 MISSED = 5e-6
 SKETCH_BITS = 1024
-#: Estimates this far under the threshold are taken for misses: over five standard deviations.
-MARGIN = 0.15
 #: Size of a tile's side, in shingles; each document also counts as ``DOCUMENT_COST``.
 TILE_SHINGLES, DOCUMENT_COST = 250_000, 256
 
@@ -105,10 +103,22 @@ def estimated_similarity(sketch: np.ndarray, others: np.ndarray) -> np.ndarray:
     return 1 + SKETCH_BITS / (4 * SAMPLES) * np.log(share)
 
 
+def sketch_margin(percent: int) -> float:
+    """How far under a threshold an estimate may lie: five standard deviations of a pair right at it.
+
+    Both the samples and the bits they fall on vary; their variances are added.
+    """
+    apart = 1 - percent / 100
+    even = math.exp(-4 * SAMPLES * apart / SKETCH_BITS)  # 1 - 2 * the share of bits that differ
+    bits = SKETCH_BITS * (1 - even**2) / 4 / (2 * SAMPLES * even) ** 2
+    return 5 * math.sqrt(apart * (1 - apart) / SAMPLES + bits)
+
+
 def _signer(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     n_bands, band_rows = band_shape(percent)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()  # a task gives the bands of copies once
         for batch in batches:
             sizes, digests, bands = [], [], []
             for shingles in shingle_sets(batch.column("text")):
@@ -118,6 +128,10 @@ def _signer(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
                     bands.append(None)
                     continue
                 digests.append(set_digest(shingles))
+                if digests[-1] in seen:
+                    bands.append(None)
+                    continue
+                seen.add(digests[-1])
                 samples = min_hashes(shingles)[:n_bands * band_rows].reshape(n_bands, band_rows)
                 bands.append((combine(samples.T) + np.arange(n_bands, dtype=np.uint64)).view(np.int64))
             yield pa.record_batch({
@@ -129,10 +143,11 @@ def _signer(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
 
 def _forest(digests: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """A spanning forest of the links among the documents of one tile."""
+    least = percent / 100 - sketch_margin(percent)
     sketches = np.stack([odd_sketch(min_hashes(x)) for x in sets])
     likely = np.zeros(len(sets), bool)
     for i in range(len(sets) - 1):
-        near = estimated_similarity(sketches[i], sketches[i + 1:]) >= percent / 100 - MARGIN
+        near = estimated_similarity(sketches[i], sketches[i + 1:]) >= least
         likely[i] |= near.any()
         likely[i + 1:] |= near
     kept = np.flatnonzero(likely)
@@ -234,7 +249,7 @@ def _confirmed_links(rows: DataFrame, clusters: DataFrame, signed: DataFrame, pe
             yield pa.record_batch({"stored": pa.array([len(keys)], pa.int64())})
 
     placed.repartitionById(1 << bits, F.col("shard")).mapInArrow(store, "stored long").agg(F.sum("stored")).first()
-    held_in = publish(spark, folder)
+    held_in = folder
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent: set[int] = set()  # rows that agree in id and text have one key; a task sends one of them

@@ -6,20 +6,22 @@ beside its keys.  Each task writes a shard under a name of its own and renames i
 complete, so repeated and speculative attempts cannot leave a broken file.
 
 Workers map the files they look into; pages are loaded by the operating system and shared by
-all workers of a machine.  A folder under a ``file:`` path is mapped in place.  Any other store
-is handed to :meth:`SparkContext.addFile`, which gives every executor, also one that starts
-later, a local copy to map.
+all workers of a machine.  A folder under a ``file:`` path is mapped in place.  From any other
+store, a machine copies a shard to its temporary folder when a worker first looks into it.
 """
 
 from __future__ import annotations
 
 import io
+import os
+import re
+import shutil
+import tempfile
 import uuid
 from functools import lru_cache
 
 import numpy as np
 import pyarrow.fs as pafs
-from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 from kestrel.llm.wordhash import rough_order
@@ -39,12 +41,16 @@ def shard_edges(keys: np.ndarray, bits: int) -> np.ndarray:
     return np.append(np.searchsorted(keys, firsts), len(keys))
 
 
+def file_system(folder: str) -> tuple[pafs.FileSystem, str]:
+    """The file system of a folder named as Spark names it, and the folder's path in it."""
+    if is_local_fs(folder):
+        return pafs.LocalFileSystem(), local_path(folder)
+    return pafs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", folder))
+
+
 def write_shard(folder: str, shard: int, arrays: dict[str, np.ndarray]) -> None:
     """Store the arrays of one shard; called by the task that holds its rows."""
-    if is_local_fs(folder):
-        fs, root = pafs.LocalFileSystem(), local_path(folder)
-    else:
-        fs, root = pafs.FileSystem.from_uri(folder)
+    fs, root = file_system(folder)
     fs.create_dir(root, recursive=True)
     for name, array in arrays.items():
         data = io.BytesIO()
@@ -55,23 +61,34 @@ def write_shard(folder: str, shard: int, arrays: dict[str, np.ndarray]) -> None:
         fs.move(attempt, f"{root}/{name}-{shard}.npy")
 
 
-def publish(spark: SparkSession, folder: str) -> str:
-    """Make a finished store readable on all executors; returns the name workers open it by."""
-    if is_local_fs(folder):
-        return local_path(folder)
-    spark.sparkContext.addFile(folder, recursive=True)
-    return "files:" + folder.rstrip("/").rsplit("/", 1)[1]
-
-
 @lru_cache(maxsize=4096)
-def _mapped(store: str, name: str, shard: int) -> np.ndarray | None:
-    folder = SparkFiles.get(store[6:]) if store.startswith("files:") else store
+def shard_array(store: str, name: str, shard: int) -> np.ndarray | None:
+    """One mapped array; None if no key falls into its shard."""
+    path = f"{name}-{shard}.npy"
+    if is_local_fs(store):
+        path = f"{local_path(store)}/{path}"
+    else:
+        path = _local_copy(store, path)
     try:
-        return np.asarray(np.load(f"{folder}/{name}-{shard}.npy", mmap_mode="r", allow_pickle=False))
-    except FileNotFoundError:  # no key falls into this shard
+        return np.asarray(np.load(path, mmap_mode="r", allow_pickle=False))
+    except FileNotFoundError:
         return None
 
 
+def _local_copy(store: str, name: str) -> str:
+    """Copy a file of a remote store to this machine, unless a worker has done so before."""
+    folder = os.path.join(tempfile.gettempdir(), "kestrel-arrays", store.rstrip("/").rsplit("/", 1)[1])
+    path = os.path.join(folder, name)
+    fs, root = file_system(store)
+    if not os.path.exists(path) and fs.get_file_info(f"{root}/{name}").type == pafs.FileType.File:
+        os.makedirs(folder, exist_ok=True)
+        attempt = f"{path}.{uuid.uuid4().hex}"
+        with fs.open_input_stream(f"{root}/{name}") as held, open(attempt, "wb") as out:
+            shutil.copyfileobj(held, out, 1 << 20)
+        os.replace(attempt, path)
+    return path
+
+
 def look_up(store: str, bits: int, keys: np.ndarray, key_name: str, *value_names: str) -> list[np.ndarray]:
     """For each of ``keys``, its entry in each value array of the store; zero if it has none.
 
@@ -82,17 +99,12 @@ def look_up(store: str, bits: int, keys: np.ndarray, key_name: str, *value_names
     edges = shard_edges(wanted, bits)
     out = [np.zeros(len(keys), np.int64) for _ in value_names]
     for shard in np.flatnonzero(np.diff(edges)).tolist():
-        held = _mapped(store, key_name, shard)
+        held = shard_array(store, key_name, shard)
         if held is None or not len(held):
             continue
         part = slice(edges[shard], edges[shard + 1])
         place = np.minimum(np.searchsorted(held, wanted[part]), len(held) - 1)
         hit = held[place] == wanted[part]
         for values, name in zip(out, value_names):
-            values[order[part][hit]] = _mapped(store, name, shard)[place[hit]]
+            values[order[part][hit]] = shard_array(store, name, shard)[place[hit]]
     return out
-
-
-def shard_array(store: str, name: str, shard: int) -> np.ndarray | None:
-    """One mapped array, for values that are not numbers beside the keys."""
-    return _mapped(store, name, shard)

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.shared_arrays import look_up, publish, shard_array, shard_bits, write_shard
+from kestrel.llm.shared_arrays import look_up, shard_array, shard_bits, write_shard
 from kestrel.session import scratch_path
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -83,7 +83,7 @@ class UrlRules:
             .mapInArrow(keyed, "rule string, verdict string, key long, shard int")
             .repartitionById(1 << bits, F.col("shard"))
             .mapInArrow(store, "length int").distinct().collect())
-        return cls(publish(spark, folder), bits, sorted(r.length for r in lengths))
+        return cls(folder, bits, sorted(r.length for r in lengths))
 
     def find(self, hosts: Sequence[str], paths: Sequence[str]) -> tuple[list[str | None], list[bool]]:
         """The deciding rule of each url, or None, and whether it blocks."""

@@ -1,24 +1,41 @@
 """Language model, language identification, near duplicates and decontamination."""
 
 import math
+import os
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.fs as pafs
 import pytest
 from pyspark.sql import functions as F
 
 from kestrel.llm.decontamination import find_benchmark_passages
 from kestrel.llm.language import LanguageIdentifier
 from kestrel.llm.language_model import LanguageModel
-from kestrel.llm.near_duplicates import SAMPLES, band_shape, near_duplicate_groups
+from kestrel.llm.near_duplicates import (
+    SAMPLES, _signer, band_shape, estimated_similarity, min_hashes, near_duplicate_groups, odd_sketch, sketch_margin)
 from kestrel.llm.queries import text_likelihoods
+from kestrel.llm.shared_arrays import file_system, look_up, write_shard
 from kestrel.llm.wordhash import SPACED, hash_words
 from tests.llm.conftest import ODD_TEXTS, words
 
 ALNUM = "[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
+def test_remote_stores_are_copied_shard_by_shard(tmp_dir, monkeypatch):
+    # A file system that is reached by another scheme, as object stores are.
+    assert file_system(f"file:{tmp_dir}")[1] == tmp_dir
+    monkeypatch.setattr("kestrel.llm.shared_arrays.file_system", lambda folder: (pafs.LocalFileSystem(), tmp_dir))
+    monkeypatch.setattr("tempfile.tempdir", f"{tmp_dir}/machine")
+    keys = np.array([3, 2**63 + 5], np.uint64)
+    for shard in (0, 1):
+        write_shard("s3a://bucket/store", shard, {"key": keys[shard:shard + 1], "value": np.array([7 + shard])})
+    found, = look_up("s3a://bucket/store", 1, np.array([2**63 + 5, 2**63 + 6], np.uint64), "key", "value")
+    assert found.tolist() == [8, 0] and sorted(os.listdir(f"{tmp_dir}/machine/kestrel-arrays/store")) == ["key-1.npy", "value-1.npy"]
+
+
 def test_words_are_split_and_folded(monkeypatch):
     monkeypatch.setattr("kestrel.llm.wordhash.SLICE_BYTES", 7)  # so that words lie across slices
     hashes, bounds = hash_words(pa.array(ODD_TEXTS[:9] + ODD_TEXTS[12:]), SPACED)
@@ -107,6 +124,52 @@ def test_languages_of_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in found)
 
 
+def _plain_languages(rows, texts):
+    """Log odds of each text in each language, with plain dictionaries."""
+    def letters(text):
+        return "".join(c if c.isalpha() else " " for c in (text or "").lower()).split()
+
+    def grams(word, n):
+        return [word[i:i + n] for i in range(len(word) - n + 1)]
+
+    languages = sorted({lang for _, lang in rows})
+    times = [{lang: Counter() for lang in languages} for _ in range(5)]
+    for text, lang in rows:
+        for word in letters(text):
+            times[0][lang][word] += 1
+            for n in range(1, 5):
+                times[n][lang].update(grams(word, n))
+    kinds = [set().union(*t.values()) for t in times]
+
+    def weight(n, key, lang):
+        return math.log((times[n][lang][key] + 0.5) / (times[n][lang].total() + 0.5 * len(kinds[n])))
+
+    def score(word, lang):
+        if word in kinds[0]:
+            return weight(0, word, lang)
+        for n in range(4, 0, -1):
+            if held := [g for g in grams(word, n) if g in kinds[n]]:
+                return sum(weight(n, g, lang) for g in held) / len(held)
+        return 0
+
+    return [{lang: sum(score(w, lang) for w in letters(text)) for lang in languages} for text in texts]
+
+
+@pytest.mark.parametrize("piece", [7, 1 << 18])
+def test_language_scores_equal_plain_ones(spark, monkeypatch, piece):
+    # Made-up rows: words seen once, words that share only parts with known ones, unknown letters.
+    monkeypatch.setattr("kestrel.llm.language.PIECE", piece)
+    rows = [("alpha beta, gamma", "xx"), ("gammas & deltas beta", "yy"), ("юг и север", "ru"), ("Beta2beta", "xx")]
+    texts = ["alpha", "юг", "alphabet deltoid bet", "beta gamma северный", "zzz", "GAMMAS alpha юга " * 9, "日本"]
+    model = LanguageIdentifier.train(spark.createDataFrame(
+        [(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, lang string"))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r, want in zip(sorted(model.predict(docs).collect()), _plain_languages(rows, texts)):
+        best = max(sorted(want), key=want.get)
+        assert r.score == pytest.approx(1 / sum(math.exp(x - want[best]) for x in want.values()), rel=1e-9)
+        assert r.lang_pred == best or want[r.lang_pred] == pytest.approx(want[best])
+
+
 def test_texts_without_letters_are_undetermined(odd_docs):
     model = LanguageIdentifier.train(odd_docs.withColumn("lang", F.lit("xx")))
     found = {r.doc_id: (r.lang_pred, r.score) for r in model.predict(odd_docs).collect()}
@@ -171,6 +234,28 @@ def test_bands_find_pairs_at_the_threshold(percent):
     assert bands * rows <= SAMPLES and (1 - (percent / 100) ** rows) ** bands <= 5e-6
 
 
+@pytest.mark.parametrize("percent", [50, 70, 85])
+def test_sketches_keep_pairs_at_the_threshold(percent):
+    rng = np.random.default_rng(percent)
+    estimates = []
+    for _ in range(400):
+        shared, apart = 4 * percent, 2 * (100 - percent)
+        both = rng.integers(0, 2**63, shared + 2 * apart).astype(np.uint64)
+        a, b = (odd_sketch(min_hashes(x)) for x in (both[:-apart], np.append(both[:shared], both[-apart:])))
+        estimates.append(estimated_similarity(a, b[None])[0])
+    margin = sketch_margin(percent)
+    assert abs(np.mean(estimates) - percent / 100) < 0.01 and margin > 5 * np.std(estimates)
+    assert min(estimates) > percent / 100 - margin
+
+
+def test_copies_enter_the_tables_once_per_task(spark):
+    docs = spark.createDataFrame([(i, f"a b c d e f {i % 11}") for i in range(2000)], "row long, text string") \
+        .withColumn("key", F.col("row")).coalesce(2)
+    signed = docs.select("row", "text", "key").mapInArrow(
+        _signer(85), "row long, key long, n_shingles long, digest long, bands array<long>")
+    assert signed.where("bands IS NOT NULL").count() <= 22
+
+
 def test_near_duplicates_of_no_rows(odd_docs):
     assert near_duplicate_groups(odd_docs.limit(0)).count() == 0
 
