@@ -35,8 +35,10 @@ def time_from_json(json: Column | str, field: str, time_format: str = TIME_FORMA
     return parsed[field]
 
 
-# A number outside strings, after whatever comes before it; strings are skipped whole.
-_NUMBER = r'\G((?:[^"0-9\-]|"(?:[^"\\]|\\.)*+")*+)(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
+# A number outside strings, after whatever comes before it; strings are skipped whole.  What JSON
+# does not allow, such as leading zeros or a number as a field name, stays invalid.
+_NUMBER = (r'\G((?:[^"0-9\-]|"(?:[^"\\]|\\.)*+")*+)'
+           r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*:)')
 
 
 def only_value(text: Column | str) -> Column:
@@ -51,6 +53,24 @@ def only_value(text: Column | str) -> Column:
     return F.when(second.isNull(), F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
+def json_fields(text: Column | str) -> Column:
+    """Names and values of the one JSON object that makes up a text; null for anything else.
+
+    Values are text, with numbers as written.  A name that the object repeats is there as often;
+    :func:`field_value` takes its last value.
+    """
+    # Inside added brackets, an object followed by other text is invalid or one of several elements.
+    objects = F.from_json(F.concat(F.lit("["), quote_numbers(text), F.lit("]")), "array<map<string,string>>",
+                          {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.when(F.size(objects) == 1, F.get(objects, F.lit(0)))
+
+
+def field_value(fields: Column, name: str, default: str | None = None) -> Column:
+    """A field's value: null if the object says so, ``default`` if it has no such field."""
+    values = F.map_values(F.map_filter(fields, lambda key, _: key == name))
+    return F.when(F.size(values) > 0, F.get(values, F.size(values) - 1)).otherwise(F.lit(default))
+
+
 def is_object(value: Column) -> Column:
     """Whether a variant is a JSON object; false for null."""
     return F.coalesce(F.schema_of_variant(value).startswith("OBJECT"), F.lit(False))

@@ -15,10 +15,20 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
+#: All characters that Unicode counts as white space.
+WHITE_SPACE = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(
+    map(chr, range(0x2000, 0x200B)))
+
+
 def _col(c: ColumnLike) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def stripped(text: ColumnLike) -> Column:
+    """Text without surrounding white space of any kind; ``trim`` alone takes off spaces only."""
+    return F.btrim(_col(text), F.lit(WHITE_SPACE))
+
+
 def split_keep_inner(text: ColumnLike, delimiter: str) -> Column:
     """Split on a one-character delimiter, keeping leading and inner empty pieces.
 
@@ -58,11 +68,10 @@ def lenient_double(text: ColumnLike) -> Column:
     Anything that is not a decimal number (``"x"``, ``""``) and null give null and
     never raise, whatever the ANSI setting.
     """
-    c = F.trim(_col(text))
+    c = stripped(text)
     return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
 
 
-
 def field_count(text: ColumnLike, delimiter: str) -> Column:
     """Number of pieces :func:`split_keep_inner` would give, without splitting.
 

@@ -14,11 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.functions.jsonfn import is_object, only_value, quote_numbers
+from kestrel.functions.jsonfn import field_value, is_object, json_fields, only_value, quote_numbers
 from kestrel.functions.text import strict_int, strict_long
 
 MESSAGE_ID = ("topic", "kafka_partition", "kafka_offset")
-CLICK_TEXT_SCHEMA = "uid string, osType string, clickCount string, eventTime string"
 DEFAULT_UID = ""
 DEFAULT_OS = "Android"
 # Variant type names of JSON integers.
@@ -27,23 +26,17 @@ INTEGER_VARIANTS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 def is_json_object(msg: Column | str = "msg_value") -> Column:
     """True when the text is one JSON object and nothing else."""
-    return is_object(only_value(msg))
-
-
-def has_key(msg: Column | str, key: str) -> Column:
-    c = F.col(msg) if isinstance(msg, str) else msg
-    return F.coalesce(F.array_contains(F.json_object_keys(c), key), F.lit(False))
+    return json_fields(msg).isNotNull()
 
 
 def click_columns(msg: Column | str = "msg_value") -> dict[str, Column]:
     """Typed click fields of an object message, with the class defaults applied."""
-    c = F.col(msg) if isinstance(msg, str) else msg
-    p = F.from_json(quote_numbers(c), CLICK_TEXT_SCHEMA)
+    fields = json_fields(msg)
     return {
-        "uid": F.when(has_key(c, "uid"), p["uid"]).otherwise(F.lit(DEFAULT_UID)),
-        "os_type": F.when(has_key(c, "osType"), p["osType"]).otherwise(F.lit(DEFAULT_OS)),
-        "click_count": strict_int(p["clickCount"]),
-        "event_time_ms": strict_long(p["eventTime"]),
+        "uid": field_value(fields, "uid", DEFAULT_UID),
+        "os_type": field_value(fields, "osType", DEFAULT_OS),
+        "click_count": strict_int(field_value(fields, "clickCount")),
+        "event_time_ms": strict_long(field_value(fields, "eventTime")),
     }
 
 

@@ -35,7 +35,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         seen = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))) if larger else pairs
         least = seen.groupBy("a").agg(F.min("b").alias("least"))
         least = least.withColumn("least", F.least("a", "least"))
-        moved = seen.join(least, "a")
+        # Dealt out anew, the minima reach the join by a shuffle of its own.  Only then can adaptive
+        # execution split the edges of a node that has very many.
+        moved = seen.join(least.repartition(), "a")
         if larger:
             moved = moved.where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("least").alias("b"))
         else:

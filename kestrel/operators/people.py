@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kestrel.functions.jsonfn import is_object, only_value, quote_numbers
-from kestrel.functions.text import field_count, lenient_double, nth_field, strict_int
+from kestrel.functions.jsonfn import json_fields, quote_numbers
+from kestrel.functions.text import field_count, lenient_double, nth_field, strict_int, stripped
 from kestrel.sources.jsonsrc import field_or_null, infer_json_schema, strings_at_leaves
 
 PEOPLE_COLUMNS = ("line_id", "name", "age", "city", "state", "zip")
@@ -30,7 +30,7 @@ def scan_people_json(lines: DataFrame, line_col: str = "line",
     """
     text_schema = strings_at_leaves(schema or infer_json_schema(lines, line_col))
     nonblank = lines.where(F.trim(F.col(line_col)) != "")
-    ok = is_object(only_value(line_col))
+    ok = json_fields(line_col).isNotNull()
     good = nonblank.where(ok).select("line_id", F.from_json(quote_numbers(line_col), text_schema).alias("_p"))
     bad = nonblank.where(~ok)
     flat = good.select(
@@ -64,7 +64,7 @@ def parse_people_csv(lines: DataFrame, line_col: str = "line") -> tuple[DataFram
     Fields after the second are ignored.
     """
     line = F.col(line_col)
-    age = strict_int(F.trim(nth_field(line, ",", 1, checked=False)))
+    age = strict_int(stripped(nth_field(line, ",", 1, checked=False)))
     ok = (field_count(line, ",") >= 2) & age.isNotNull()
     typed = lines.where(ok).select("line_id", nth_field(line, ",", 0, checked=False).alias("name"), age.alias("age"))
     rejected = lines.where(~F.coalesce(ok, F.lit(False))).select("line_id", line.alias("line"))

@@ -8,12 +8,12 @@ has five fields and is rejected while a trailing tab still gives six.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.functions.text import field_count, nth_field, strict_int
+from kestrel.functions.text import field_count, nth_field, strict_int, stripped
 from kestrel.operators.ordering import top_k
+from kestrel.session import scratch_path
 
 SEARCH_FIELDS = ("access_time", "user_id", "query", "result_rank", "click_order", "url")
 FIELD_COUNT = len(SEARCH_FIELDS)
@@ -90,14 +90,15 @@ def search_log_report(log: DataFrame, line_col: str = "line", k: int = 10, rank:
 
     Lines are grouped by user id (null for lines that are not well-formed) with
     their line and match counts, combined map-side before the shuffle.  That
-    per-user table is cached: the summary sums it and the top-k reads it again,
-    so the log itself is read once.
+    per-user table is written to the scratch folder: the summary sums it and the
+    top-k reads it again, so the log itself is read once.
     """
-    per_key = (log.groupBy(F.when(is_well_formed_line(line_col), line_field(line_col, 1))
-                           .alias("user_id"))
-               .agg(F.count(F.lit(1)).alias("lines"),
-                    F.count_if(is_match(line_col, rank, click)).alias("matching"))
-               .persist(StorageLevel.MEMORY_AND_DISK))
+    spark, path = log.sparkSession, scratch_path(log.sparkSession, "lines-per-user")
+    (log.groupBy(F.when(is_well_formed_line(line_col), line_field(line_col, 1))
+                 .alias("user_id"))
+     .agg(F.count(F.lit(1)).alias("lines"), F.count_if(is_match(line_col, rank, click)).alias("matching"))
+     .write.parquet(path))
+    per_key = spark.read.parquet(path)
     summary = per_key.agg(
         F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("total_lines"),
         F.coalesce(F.sum(F.when(F.col("user_id").isNotNull(), F.col("lines"))), F.lit(0))
@@ -121,10 +122,10 @@ def top_search_users(per_user: DataFrame, k: int = 10) -> DataFrame:
 
 def normalized_query(query: Column | str = "query") -> Column:
     """Trim, drop one enclosing pair of square brackets, trim again."""
-    q = F.trim(F.col(query) if isinstance(query, str) else query)
+    q = stripped(query)
     bracketed = q.startswith("[") & q.endswith("]") & (F.length(q) >= F.lit(2))
     unwrapped = F.when(bracketed, F.substring(q, F.lit(2), F.length(q) - F.lit(2))).otherwise(q)
-    return F.trim(unwrapped)
+    return stripped(unwrapped)
 
 
 def top_search_queries(clean: DataFrame, k: int = 10) -> DataFrame:
@@ -155,6 +156,27 @@ def daily_activity(clean: DataFrame) -> DataFrame:
                                     F.countDistinct("user_id").alias("users"))
 
 
+def rising_queries(clean: DataFrame, k: int = 10) -> DataFrame:
+    """For each day the ``k`` queries whose number of users rose most since the day before.
+
+    The figures of a day and of the day before meet in one aggregation, so no join is needed.
+    """
+    used = clean.select(F.to_date(access_time_ntz("access_time")).alias("day"),
+                        normalized_query("query").alias("query"), "user_id").where("day IS NOT NULL AND query <> ''")
+    users = used.distinct().groupBy("day", "query").agg(F.count(F.lit(1)).alias("users"))
+    first = used.agg(F.min("day")).first()[0]
+    both = users.select(F.explode(F.array(
+        F.struct("day", F.col("users").alias("today"), F.lit(0).cast("bigint").alias("before")),
+        F.struct(F.date_add("day", 1).alias("day"), F.lit(0).cast("bigint").alias("today"),
+                 F.col("users").alias("before")))).alias("d"), "query")
+    rises = (both.groupBy("d.day", "query").agg(F.sum("d.today").alias("users"), F.sum("d.before").alias("before"))
+             .select("day", "query", "users", (F.col("users") - F.col("before")).alias("rise"))
+             .where((F.col("rise") >= 1) & (F.col("day") > F.lit(first).cast("date"))))
+    most = Window.partitionBy("day").orderBy(F.desc("rise"), "query")
+    return (rises.withColumn("position", F.row_number().over(most).cast("int")).where(F.col("position") <= k)
+            .select("day", "position", "query", "users", "rise"))
+
+
 def searcher_retention(clean: DataFrame) -> DataFrame:
     """Of the users first seen on a day, how many searched again each number of days later.
 

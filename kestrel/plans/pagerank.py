@@ -49,9 +49,11 @@ def pagerank_top_pages(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFra
     good_links = links.where("ok").select("src", "dst")
     vertices = W.link_vertices(W.page_titles(pages), good_links)
     ranks = delta_pagerank(spark, vertices, good_links)
+    links.unpersist()
     best = top_k(ranks, k, [F.desc("rank"), F.asc("id")], ["id", "rank"])
-    titled = best.join(F.broadcast(best.select("id")).join(vertices, "id"), "id")
-    return titled.select("position", "id", "title", "rank").orderBy("position")
+    titles = W.page_titles(pages).join(F.broadcast(best.select("id")), "id")
+    return best.join(titles, "id", "left").select(
+        "position", "id", F.coalesce("title", F.lit("")).alias("title"), "rank").orderBy("position")
 
 
 def follower_pagerank(spark: SparkSession, sf_dir: str) -> DataFrame:

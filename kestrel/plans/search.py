@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import searchlog as S
-from kestrel.operators import sessions
+from kestrel.operators import recommend, sessions
 from kestrel.sinks.tables import read_split, write_split
 from kestrel.session import scratch_path
 from kestrel.sources.tables import read_table
@@ -82,6 +82,22 @@ def search_log_ingest(spark: SparkSession, sf_dir: str, output: str | None = Non
     return read_split(spark, path, True, kept)
 
 
+def site_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ten sites for each searcher to visit, learned from all clicked results.
+
+    How many held-out visits the same method would have recommended is logged first.
+    """
+    visits = recommend.visited_sites(S.clean_search_log(_log(spark, sf_dir)))
+    tested = recommend.held_out_hits(visits).first()
+    log.info("site recommendations: %s of %s held-out visits hit", tested["hits"], tested["held_out"])
+    return recommend.recommend_sites(visits)
+
+
+def trending_queries(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each day the ten queries that gained the most searching users since the day before."""
+    return S.rising_queries(S.clean_search_log(_log(spark, sf_dir)))
+
+
 # Tab fields of a line: leading and inner empties kept, trailing ones dropped.
 TAB_FIELDS_SQL = ("CASE WHEN line = '' THEN [''] "
                   "WHEN rtrim(line, chr(9)) = '' THEN []::VARCHAR[] "
@@ -222,3 +238,17 @@ c AS (SELECT query, next_query, count(*) AS times FROM s
 r AS (SELECT *, row_number() OVER (PARTITION BY query ORDER BY times DESC, next_query) AS position FROM c)
 SELECT query, CAST(position AS INTEGER) AS position, next_query, times FROM r WHERE position <= 10
 """
+
+TRENDING_QUERIES_SQL = f"""
+WITH l AS ({CLEAN_SEARCH_LINES_SQL}),
+q AS (SELECT DISTINCT CAST(try_strptime(access_time, '%Y%m%d%H%M%S') AS DATE) AS day, trim(query) AS q, user_id
+      FROM l WHERE regexp_full_match(access_time, '[0-9]{{14}}')),
+c AS (SELECT day, user_id,
+             trim(CASE WHEN length(q) >= 2 AND starts_with(q, '[') AND ends_with(q, ']') THEN q[2:-2] ELSE q END) AS query
+      FROM q WHERE day IS NOT NULL),
+u AS (SELECT day, query, count(DISTINCT user_id) AS users FROM c WHERE query <> '' GROUP BY ALL),
+r AS (SELECT u.day, u.query, u.users, u.users - coalesce(b.users, 0) AS rise
+      FROM u LEFT JOIN u b ON u.query = b.query AND b.day = u.day - 1 WHERE u.day > (SELECT min(day) FROM u))
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY rise DESC, query) AS INTEGER) AS position, query, users, rise
+FROM r WHERE rise >= 1 QUALIFY row_number() OVER (PARTITION BY day ORDER BY rise DESC, query) <= 10
+"""

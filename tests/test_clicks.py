@@ -101,3 +101,16 @@ def test_event_times_out_of_range_are_null(spark):
     times = spark.createDataFrame([(9223372036854775807,), (0,), (-9223372036854775808,)], "ms long")
     got = times.select(C.event_timestamp(F.col("ms")).cast("long").alias("s")).collect()
     assert [r.s for r in got] == [None, 0, None]
+
+
+def test_what_counts_as_one_object(spark):
+    # Made-up messages: repeated names, numbers as written, and texts that are not one JSON object.
+    good = {
+        '{"uid":"a","uid":"b","clickCount":1,"clickCount":"3"}': ("b", 3), ' {"uid": null} \n': (None, None),
+        '{"clickCount":1.0,"uid":"1 : -2"}': ("1 : -2", None), "{}": ("", None), '{"x":{"uid":[1,{"a":-2e5}]}}': ("", None)}
+    bad = ['{"uid":"a"} x', '{"uid":"a"}{}', '{"uid":"a"},{}', "[{}]", '"a"', "5", "null", "", None, "{'uid':'a'}",
+           '{"clickCount":01}', "{5:1}", '{"a":1, 5 : 2}', '{"a":NaN}', '{"a":1.}', '{"a":-}', '{"uid":"a"']
+    feed = spark.createDataFrame([(0, i, m) for i, m in enumerate([*good, *bad])],
+                                 "kafka_partition int, kafka_offset long, msg_value string")
+    got = {r.kafka_offset: (r.uid, r.click_count) for r in C.decode_clicks(feed).collect()}
+    assert got == dict(enumerate(good.values()))

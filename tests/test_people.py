@@ -57,11 +57,11 @@ def test_analysis_stores_every_result(spark, data_root, tmp_dir):
 
 
 def test_csv_rules(spark):
-    # Made-up lines: the age may have spaces around it and must be whole; a third field is ignored.
+    # Made-up lines: the age may have white space around it and must be whole; a third field is ignored.
     lines = spark.createDataFrame([(1, " Bo ,\t13"), (2, " Bo , 13 "), (3, ",21"), (4, "Cy,22,x"), (5, "Di"),
                                    (6, "Ed,1e1"), (7, "")], "line_id long, line string")
     typed, rejected = PP.parse_people_csv(lines)
-    assert sorted(tuple(r) for r in typed.collect()) == [(2, " Bo ", 13), (3, "", 21), (4, "Cy", 22)]
-    assert sorted(r.line_id for r in rejected.collect()) == [1, 5, 6, 7]
+    assert sorted(tuple(r) for r in typed.collect()) == [(1, " Bo ", 13), (2, " Bo ", 13), (3, "", 21), (4, "Cy", 22)]
+    assert sorted(r.line_id for r in rejected.collect()) == [5, 6, 7]
     teen = PP.teenagers(spark, typed).orderBy("line_id").collect()
-    assert [(r.label, r.name_map) for r in teen] == [("Name:  Bo ", {"name": " Bo "}), ("Name: ", {"name": ""})]
+    assert [(r.label, r.name_map) for r in teen] == [("Name:  Bo ", {"name": " Bo "})] * 2 + [("Name: ", {"name": ""})]

@@ -4,6 +4,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from kestrel.functions.text import field_count, lenient_double, nth_field, split_keep_inner, strict_int
+from kestrel.operators.people import parse_people_csv
+from kestrel.operators.searchlog import normalized_query
 
 
 def java_split(text: str, delimiter: str) -> list[str]:
@@ -45,3 +47,13 @@ def test_strict_int_takes_digits_only(spark):
     samples = ["1", "+1", "-0", "1\r", "1\n", " 1", "1.0", "", "2147483648", None]
     rows = spark.createDataFrame([(s,) for s in samples], "s string").select(strict_int("s").alias("n")).collect()
     assert [r.n for r in rows] == [1, 1, 0] + [None] * 7
+
+
+def test_all_white_space_around_values_is_ignored(spark):
+    # Made-up ages and queries with tabs, carriage returns and full-width spaces.
+    ages = spark.createDataFrame([("\t20",), ("20\r",), ("　 20.5\n",), ("2 0",)], "age string")
+    assert [r[0] for r in ages.select(lenient_double("age")).collect()] == [20.0, 20.0, 20.5, None]
+    queries = spark.createDataFrame([("　[ a b　]\r",)], "query string")
+    assert queries.select(normalized_query("query")).first()[0] == "a b"
+    people, _ = parse_people_csv(spark.createDataFrame([(1, "Ann,\t20\r")], "line_id long, line string"))
+    assert people.first().age == 20
