@@ -123,6 +123,31 @@ def array_elements(docs: DataFrame, doc: str = "doc",
         F.try_variant_get(v, "$.clickCount", "int").alias("click_count"))
 
 
+#: Size of a delay sketch: its ranks are off by less than 0.002 with near certainty.
+SKETCH_SIZE = 2000
+
+
+def delay_sketches(events: DataFrame) -> DataFrame:
+    """Delivery delays per UTC hour of arrival and operating system, as mergeable sketches.
+
+    ``events`` are ingested clicks; those without an event time have no delay.  Returns ``hour``,
+    ``os_type`` in lower case and ``delays``, a sketch of a few kilobytes however many messages.
+    """
+    delay = F.floor((F.unix_micros("arrival_ts") - F.unix_micros("event_time")) / 1000).cast("bigint")
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("arrival_ts") / 3600) * 3600)
+    return events.where("event_time IS NOT NULL").groupBy(hour.alias("hour"), F.lower("os_type").alias("os_type")) \
+        .agg(F.kll_sketch_agg_bigint(delay, F.lit(SKETCH_SIZE)).alias("delays"))
+
+
+def delay_quantiles(sketches: DataFrame, *by: str) -> DataFrame:
+    """Messages, median and 99th percentile of the delay, merged over all but the columns ``by``."""
+    merged = sketches.groupBy(*by).agg(F.kll_merge_agg_bigint("delays", F.lit(SKETCH_SIZE)).alias("delays"))
+    return merged.select(
+        *by, F.kll_sketch_get_n_bigint("delays").alias("messages"),
+        F.kll_sketch_get_quantile_bigint("delays", F.lit(0.5)).alias("median_ms"),
+        F.kll_sketch_get_quantile_bigint("delays", F.lit(0.99)).alias("p99_ms"))
+
+
 def click_event_table(feed: DataFrame) -> DataFrame:
     """Events fit for publishing: distinct object messages with a uid and a count."""
     unique = dedup_messages(feed).where(is_json_object("msg_value"))

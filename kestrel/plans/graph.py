@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import graph as G
 from kestrel.operators.components import connected_components
+from kestrel.operators.reach import triangles
 from kestrel.session import scratch_path
 from kestrel.sinks.tables import write_table
 from kestrel.sources.tables import read_table
@@ -132,6 +133,12 @@ def follower_sentences(spark: SparkSession, sf_dir: str) -> DataFrame:
     return G.follower_sentences(G.follower_profile(vertices, _members(spark, sf_dir), edges))
 
 
+def follower_triangles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How tightly knit each vertex's surroundings are: its neighbours and the triangles it is in."""
+    vertices, edges = _graph(spark, sf_dir)
+    return triangles(vertices, edges)
+
+
 # The vertex set in SQL: deduplicated members plus endpoints missing from members.
 GRAPH_VERTICES_SQL = """
 WITH m AS (
@@ -245,3 +252,13 @@ r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY via DESC, suggested_
       FROM c ANTI JOIN e ON c.id = e.src AND c.suggested_id = e.dst)
 SELECT id, CAST(position AS INTEGER) AS position, suggested_id, via FROM r WHERE position <= 10
 """
+
+FOLLOWER_TRIANGLES_SQL = """
+WITH v AS (SELECT id FROM members UNION SELECT src FROM follows UNION SELECT dst FROM follows),
+n AS (SELECT src AS a, dst AS b FROM follows WHERE src <> dst UNION SELECT dst, src FROM follows WHERE src <> dst),
+t AS (SELECT x.a AS id, count(*) // 2 AS triangles
+      FROM n x JOIN n y ON x.b = y.a JOIN n z ON z.a = y.b AND z.b = x.a GROUP BY x.a),
+d AS (SELECT a AS id, count(*) AS neighbours FROM n GROUP BY a)
+SELECT v.id, coalesce(neighbours, 0) AS neighbours, coalesce(triangles, 0) AS triangles
+FROM v LEFT JOIN d USING (id) LEFT JOIN t USING (id)
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from kestrel.operators import graph as G
 from kestrel.operators.pagerank import delta_pagerank, normalize_ranks
 from kestrel.operators.ordering import top_k
+from kestrel.operators.reach import distances
 from kestrel.sources import wiki as W
 from kestrel.sources.tables import read_table
 
@@ -56,6 +57,13 @@ def pagerank_top_pages(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFra
         "position", "id", F.coalesce("title", F.lit("")).alias("title"), "rank").orderBy("position")
 
 
+def page_distances(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many links lead from each of the ten best-ranked pages to every page within reach."""
+    starts = [r.id for r in pagerank_top_pages(spark, sf_dir).collect()]
+    links = W.parse_links(read_table(spark, sf_dir, "wiki_links")).where("ok")
+    return distances(spark, links, starts)
+
+
 def follower_pagerank(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Raw ranks over follow edges for every member and endpoint."""
     edges = read_table(spark, sf_dir, "follows").select("src", "dst")
@@ -123,3 +131,15 @@ d(step, id, delta) AS (
   FROM d JOIN w ON id = src WHERE delta > 0.001 GROUP BY step, dst)
 SELECT id, sum(delta) AS rank FROM d GROUP BY id
 """
+
+# Breadth-first search from each start page as a recursive query; UNION drops what was there before.
+PAGE_DISTANCES_SQL = f"""
+WITH RECURSIVE {LINK_GRAPH_SQL},
+s AS MATERIALIZED (SELECT id FROM ({TOP_PAGES_SQL})),
+g AS MATERIALIZED (SELECT DISTINCT src, dst FROM good),
+b(start_id, id, distance) AS (
+  SELECT id, id, 0 FROM s
+  UNION
+  SELECT b.start_id, g.dst, b.distance + 1 FROM b JOIN g ON b.id = g.src WHERE b.distance < 25)
+SELECT start_id, id, CAST(min(distance) AS INTEGER) AS distance FROM b GROUP BY ALL
+"""
