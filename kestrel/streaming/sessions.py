@@ -61,7 +61,11 @@ def joined(pieces: DataFrame) -> DataFrame:
 
 
 def start_click_sessions(feed: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep sessions under ``root``; read them with :func:`click_sessions`."""
+    """Keep sessions under ``root``; read them with :func:`click_sessions`.
+
+    Batches must come in order of arrival: what a lagging broker partition brings later counts as
+    having arrived after everything read before it.
+    """
     applied, write_ended = AppliedMessages(checkpoint), partitioned_batches(f"{root}/ended")
     open_, latest = RecentBatches(f"{root}/open"), RecentBatches(f"{root}/latest")
 
