@@ -37,7 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         least = least.withColumn("least", F.least("a", "least"))
         # Dealt out anew, the minima reach the join by a shuffle of its own.  Only then can adaptive
         # execution split the edges of a node that has very many.
-        moved = seen.join(least.repartition(), "a")
+        moved = seen.join(least.hint("rebalance"), "a")
         if larger:
             moved = moved.where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("least").alias("b"))
         else:
