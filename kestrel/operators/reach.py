@@ -1,8 +1,8 @@
-"""How a graph hangs together: triangles among neighbours, and distances from chosen vertices."""
+"""How a graph hangs together: triangles, dense cores, distances, and groups that reach each other."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.session import scratch_path
@@ -56,6 +56,37 @@ def triangles(vertices: DataFrame, edges: DataFrame) -> DataFrame:
             .groupBy("id").agg(F.sum("neighbours").alias("neighbours"), F.sum("triangles").alias("triangles")))
 
 
+def cores(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Per vertex, the largest ``core``: k if it is in a set whose members all have k neighbours in it.
+
+    A vertex starts with its number of neighbours.  Then it takes, again and again, the largest k
+    for which k neighbours still stand at k or more, until nobody changes.  Neighbours are counted
+    per value before they meet, so a vertex with very many costs only their distinct values.
+    """
+    spark = edges.sparkSession
+    pairs = neighbour_pairs(edges)
+    near = _stored(pairs.select(F.col("a").alias("id"), F.col("b").alias("other"))
+                   .unionByName(pairs.select(F.col("b").alias("id"), F.col("a").alias("other"))), "neighbours")
+    down = Window.partitionBy("id").orderBy(F.desc("core"))
+
+    def lowered(now: DataFrame) -> DataFrame:
+        counts = (near.join(now.withColumnRenamed("id", "other"), "other")
+                  .groupBy("id", "core").agg(F.count(F.lit(1)).alias("n")))
+        return (counts.withColumn("core", F.least("core", F.sum("n").over(down)))
+                .groupBy("id").agg(F.max("core").alias("core")))
+
+    now, before = near.groupBy("id").agg(F.count(F.lit(1)).alias("core")), None
+    while True:
+        path = scratch_path(spark, "cores")
+        now.write.parquet(path)
+        now = spark.read.schema("id bigint, core bigint").parquet(path)
+        total = now.agg(F.sum("core")).first()[0]
+        if total == before:  # values only fall
+            break
+        before, now = total, lowered(lowered(now))
+    return vertices.join(now, "id", "left").select("id", F.coalesce("core", F.lit(0)).cast("int").alias("core"))
+
+
 def distances(spark: SparkSession, links: DataFrame, starts: list[int]) -> DataFrame:
     """Fewest links from each of up to 63 start vertices to every vertex within reach.
 

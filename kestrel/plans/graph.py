@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import graph as G
 from kestrel.operators.components import connected_components
-from kestrel.operators.reach import triangles
+from kestrel.operators.reach import cores, triangles
 from kestrel.session import scratch_path
 from kestrel.sinks.tables import write_table
 from kestrel.sources.tables import read_table
@@ -262,3 +262,26 @@ d AS (SELECT a AS id, count(*) AS neighbours FROM n GROUP BY a)
 SELECT v.id, coalesce(neighbours, 0) AS neighbours, coalesce(triangles, 0) AS triangles
 FROM v LEFT JOIN d USING (id) LEFT JOIN t USING (id)
 """
+
+
+def follower_cores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How deep every vertex sits in the dense core of the graph."""
+    vertices, edges = _graph(spark, sf_dir)
+    return cores(vertices.select("id"), edges)
+
+
+# A vertex is in the k-core if it is left when those with fewer than k neighbours are taken away, again
+# and again.  Each step takes the largest k for which k neighbours still stand at k or more.
+FOLLOWER_CORES_SQL = """
+WITH RECURSIVE
+v AS (SELECT id FROM members UNION SELECT src FROM follows UNION SELECT dst FROM follows),
+n AS MATERIALIZED (SELECT src AS a, dst AS b FROM follows WHERE src <> dst
+                   UNION SELECT dst, src FROM follows WHERE src <> dst),
+s(step, id, core) AS (
+  SELECT 0, a, count(*) FROM n GROUP BY a
+  UNION ALL
+  SELECT step + 1, id, max(least(core, place)) FROM (
+    SELECT step, n.a AS id, core, row_number() OVER (PARTITION BY n.a ORDER BY core DESC) AS place
+    FROM s JOIN n ON n.b = s.id WHERE step < 60) GROUP BY step, id)
+SELECT v.id, CAST(coalesce(min(core), 0) AS INTEGER) AS core FROM v LEFT JOIN s USING (id) GROUP BY v.id
+"""

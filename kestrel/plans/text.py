@@ -10,8 +10,10 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kestrel.operators.textsearch import search, write_index
 from kestrel.operators.words import file_keywords as keywords
 from kestrel.operators.words import tokenize, word_count
+from kestrel.plans.search import TOP_SEARCH_QUERIES_SQL, top_search_queries
 from kestrel.session import scratch_path
 from kestrel.sinks.tables import write_table
 from kestrel.sources.tables import read_table
@@ -100,3 +102,33 @@ s AS (SELECT *, round(count * ln(((SELECT count(DISTINCT file_path) FROM conf_li
 r AS (SELECT *, row_number() OVER (PARTITION BY file_path ORDER BY score DESC, word) AS position FROM s)
 SELECT file_path, CAST(position AS INTEGER) AS position, word, count, score FROM r WHERE position <= 10
 """
+
+
+def text_search(spark: SparkSession, sf_dir: str, k: int = 10, index: str | None = None) -> DataFrame:
+    """The lines that best match each of the ten most frequent search queries.
+
+    The index is written to ``index`` and can be searched again from there.
+    """
+    root = index or scratch_path(spark, "text_index")
+    write_index(_lines(spark, sf_dir), root)
+    queries = [r.query for r in top_search_queries(spark, sf_dir).collect()]
+    best, blocks = search(spark, root, queries, k)
+    log.info("read %d blocks of lines", blocks.count())
+    return best
+
+
+TEXT_SEARCH_SQL = f"""
+WITH q AS (SELECT query, unnest(list_distinct(list_transform(
+             regexp_extract_all(query, '[\\p{{L}}\\p{{M}}\\p{{N}}]+'), lambda x: lower(x)))) AS word FROM ({TOP_SEARCH_QUERIES_SQL})),
+l AS (SELECT file_path, line_no, list_transform(
+        regexp_extract_all(line, '[\\p{{L}}\\p{{M}}\\p{{N}}]+'), lambda x: lower(x)) AS words FROM conf_lines),
+t AS (SELECT count(*) AS lines, avg(coalesce(len(words), 0)) AS mean FROM l),
+w AS (SELECT file_path, line_no, len(words) AS length, unnest(words) AS word FROM l),
+c AS (SELECT *, count(*) AS f FROM w GROUP BY ALL),
+d AS (SELECT *, count(*) OVER (PARTITION BY word) AS n FROM c),
+s AS (SELECT query, file_path, line_no,
+             round(sum(ln(1 + (lines - n + 0.5) / (n + 0.5)) * f * 2.2 / (f + 1.2 * (0.25 + 0.75 * length / mean))), 6) AS score
+      FROM d JOIN q USING (word), t GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY query ORDER BY score DESC, file_path, line_no) AS position FROM s)
+SELECT query, CAST(position AS INTEGER) AS position, file_path, line_no, score FROM r WHERE position <= 10
+"""

@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from kestrel.operators.reach import corners, distances, neighbour_pairs, triangles
+from kestrel.operators.reach import cores, corners, distances, neighbour_pairs, triangles
 from kestrel.plans import graph, pagerank
 from tests.sql_compare import assert_matches_sql
 
@@ -22,6 +22,25 @@ def test_triangles_of_a_star_and_a_clique(spark):
     assert corners(neighbour_pairs(frame)).count() == 84
 
 
+def test_cores_equal_peeling(spark):
+    rng = random.Random(3)
+    # Made-up graph: a dense part, a sparse part, a hub with many leaves, a path and a loop.
+    edges = [(rng.randrange(12), rng.randrange(12)) for _ in range(60)] + [(rng.randrange(60), rng.randrange(60)) for _ in range(90)]
+    edges += [(100, i) for i in range(101, 160)] + [(i, i + 1) for i in range(200, 215)] + [(300, 300)]
+    near = {x: set() for e in edges for x in e}
+    for a, b in edges:
+        if a != b:
+            near[a].add(b)
+            near[b].add(a)
+    want, left = dict.fromkeys(near, 0), set(near)
+    for k in range(1, 60):
+        while weak := {x for x in left if len(near[x] & left) < k}:
+            left -= weak
+        want |= dict.fromkeys(left, k)
+    found = cores(spark.createDataFrame([(x,) for x in near], "id long"), spark.createDataFrame(edges, "src long, dst long"))
+    assert dict(map(tuple, found.collect())) == want and max(want.values()) > 4
+
+
 def test_distances_equal_plain_search(spark):
     rng = random.Random(2)
     links = {(rng.randrange(60), rng.randrange(60)) for _ in range(90)} | {(i, i + 1) for i in range(100, 112)}
@@ -43,4 +62,5 @@ def test_distances_equal_plain_search(spark):
 def test_jobs_match_sql(spark, data_root, scale):
     table_dir = os.path.join(data_root, scale)
     assert_matches_sql(graph.follower_triangles(spark, table_dir), table_dir, graph.FOLLOWER_TRIANGLES_SQL)
+    assert_matches_sql(graph.follower_cores(spark, table_dir), table_dir, graph.FOLLOWER_CORES_SQL)
     assert_matches_sql(pagerank.page_distances(spark, table_dir), table_dir, pagerank.PAGE_DISTANCES_SQL)
