@@ -2,9 +2,10 @@
 
 A rule is a host followed by the start of a path, such as ``example.com/en/``.  It fits the
 host and all its subdomains if the url's path starts with the rule's path; the longest fitting
-rule decides.  Rules are kept as sorted 64-bit xxhash digests next to their full strings.
+rule decides, and of equally long ones that with the longer host.  Rules are kept as sorted 64-bit xxhash digests next to their full strings.
 Workers memory-map both, find digests by binary search, many urls at once, and compare the
-stored string, so a digest collision never gives a verdict.
+stored string, so a digest collision never gives a verdict.  Only path lengths that rules of the
+url's own host and its parent domains have are tried.
 
 Defined cases: a null url or one without ``://`` has an empty host and path, which no rule
 fits; a url that no rule fits gets the default verdict; a rule listed with both verdicts
@@ -13,7 +14,7 @@ blocks; null rules are ignored; with no rules every url gets the default.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -43,62 +44,88 @@ def digest(text: str) -> int:
 class UrlRules:
     """A published rule index; build it with :meth:`build`."""
 
-    def __init__(self, store: str, bits: int, path_lengths: list[int]):
-        self.store, self.bits, self.path_lengths = store, bits, path_lengths
+    def __init__(self, store: str, bits: int):
+        self.store, self.bits = store, bits
 
     @classmethod
     def build(cls, rules: DataFrame) -> UrlRules:
-        """Index rules given as ``rule`` (host and path) and ``verdict`` (allow or block)."""
+        """Index rules given as ``rule`` (host and path) and ``verdict`` (allow or block).
+
+        A second index holds the path lengths that the rules of each host have.
+        """
         spark = rules.sparkSession
         folder, bits = scratch_path(spark, "url-rules"), shard_bits(spark)
 
         def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                texts = batch.column("rule").to_pylist()
-                keys = np.array([digest(x) for x in texts], np.uint64)
+                keys = np.array([digest(x) for x in batch.column("name").to_pylist()], np.uint64)
                 yield pa.record_batch({
-                    "rule": pa.array(texts, pa.string()), "verdict": batch.column("verdict"),
-                    "key": keys.view(np.int64),
+                    "name": batch.column("name"), "value": batch.column("value"), "key": keys.view(np.int64),
                     "shard": (keys >> np.uint64(64 - bits) if bits else keys * np.uint64(0)).astype(np.int32)})
 
-        def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows = pa.Table.from_batches(batches) if (batches := list(batches)) else None
-            if rows is None or not rows.num_rows:
-                return
-            keys = rows["key"].to_numpy().view(np.uint64)
+        def rule_arrays(rows: pa.Table, keys: np.ndarray) -> dict[str, np.ndarray]:
             order = np.argsort(keys)
-            texts = [rows["rule"][i].as_py().encode() for i in order.tolist()]
-            write_shard(folder, rows["shard"][0].as_py(), {
-                "key": keys[order],
-                # Equal keys are found at the first of them; the entry counts how many follow.
-                "place": np.arange(1, len(keys) + 1),
-                "start": np.cumsum([0, *map(len, texts)]),
-                "text": np.frombuffer(b"".join(texts), np.uint8),
-                "blocks": (rows["verdict"].to_numpy()[order] == "block").astype(np.uint8)})
-            lengths = {len(x.decode().partition("/")[2]) + 1 for x in texts}
-            yield pa.record_batch({"length": pa.array(sorted(lengths), pa.int32())})
-
-        lengths = (
-            rules.where("rule IS NOT NULL").groupBy("rule").agg(F.max("verdict").alias("verdict"))
-            .mapInArrow(keyed, "rule string, verdict string, key long, shard int")
-            .repartitionById(1 << bits, F.col("shard"))
-            .mapInArrow(store, "length int").distinct().collect())
-        return cls(folder, bits, sorted(r.length for r in lengths))
-
-    def find(self, hosts: Sequence[str], paths: Sequence[str]) -> tuple[list[str | None], list[bool]]:
-        """The deciding rule of each url, or None, and whether it blocks."""
+            texts = [rows["name"][i].as_py().encode() for i in order.tolist()]
+            return {"key": keys[order],
+                    # Equal keys are found at the first of them; the entry counts how many follow.
+                    "place": np.arange(1, len(keys) + 1),
+                    "start": np.cumsum([0, *map(len, texts)]),
+                    "text": np.frombuffer(b"".join(texts), np.uint8),
+                    "blocks": rows["value"].to_numpy()[order].astype(np.uint8)}
+
+        def host_arrays(rows: pa.Table, keys: np.ndarray) -> dict[str, np.ndarray]:
+            lengths = rows["value"].to_numpy()
+            order = np.lexsort((lengths, keys))
+            # Hosts with equal keys share their lengths; the rules' own strings tell them apart.
+            hosts, first = np.unique(keys[order], return_index=True)
+            return {"host": hosts, "first": first + 1, "end": np.append(first[1:], len(keys)), "length": lengths[order]}
+
+        def publish(named: DataFrame, arrays: Callable[[pa.Table, np.ndarray], dict[str, np.ndarray]]) -> None:
+            def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                held = [batch for batch in batches if batch.num_rows]
+                if held:
+                    rows = pa.Table.from_batches(held)
+                    write_shard(folder, rows["shard"][0].as_py(), arrays(rows, rows["key"].to_numpy().view(np.uint64)))
+                yield from ()
+
+            (named.mapInArrow(keyed, "name string, value int, key long, shard int")
+             .repartitionById(1 << bits, F.col("shard"))
+             .mapInArrow(store, "shard int").write.format("noop").mode("overwrite").save())
+
+        rules = rules.where("rule IS NOT NULL")
+        publish(rules.groupBy(F.col("rule").alias("name"))
+                .agg(F.max((F.col("verdict") == "block").cast("int")).alias("value")).fillna(0), rule_arrays)
+        host = F.substring_index("rule", "/", 1)
+        publish(rules.select(host.alias("name"), (F.char_length("rule") - F.char_length(host)).alias("value"))
+                .where("value > 0").distinct(), host_arrays)
+        return cls(folder, bits)
+
+    def candidates(self, hosts: Sequence[str], paths: Sequence[str]) -> tuple[list[str], list[int]]:
+        """Rules that may exist for each url, with the url's number; longer hosts come first."""
+        suffixes = {}
+        for host in set(hosts) - {""}:
+            labels = host.split(".")
+            suffixes[host] = [".".join(labels[k:]) for k in range(len(labels))]
+        names = list({x for own in suffixes.values() for x in own})
+        keys = np.array([digest(x) for x in names], np.uint64)
+        first, end = look_up(self.store, self.bits, keys, "host", "first", "end")
+        lengths = {}
+        for j in np.flatnonzero(first).tolist():
+            shard = int(keys[j]) >> (64 - self.bits) if self.bits else 0
+            lengths[names[j]] = shard_array(self.store, "length", shard)[first[j] - 1:end[j]].tolist()
         tried, owner = [], []
         for i, (host, path) in enumerate(zip(hosts, paths)):
-            if not host:
-                continue
-            labels = host.split(".")
-            for k in range(len(labels)):
-                suffix = ".".join(labels[k:])
-                for n in self.path_lengths:
+            for suffix in suffixes.get(host, ()):
+                for n in lengths.get(suffix, ()):
                     if n > len(path):
                         break
                     tried.append(suffix + path[:n])
                     owner.append(i)
+        return tried, owner
+
+    def find(self, hosts: Sequence[str], paths: Sequence[str]) -> tuple[list[str | None], list[bool]]:
+        """The deciding rule of each url, or None, and whether it blocks."""
+        tried, owner = self.candidates(hosts, paths)
         keys = np.array([digest(x) for x in tried], np.uint64)
         place, = look_up(self.store, self.bits, keys, "key", "place")
         rules: list[str | None] = [None] * len(hosts)

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 
 import numpy as np
 import pytest
@@ -14,6 +15,28 @@ from kestrel.llm.url_filter import UrlRules, judge_urls
 from kestrel.llm.vector_search import scaled, top_k
 
 
+def test_url_rules_equal_trying_every_rule(spark):
+    rng = random.Random(9)
+    hosts = ["com", "a.com", "b.a.com", "c.b.a.com", "é.org", "org", "x"]
+    rules = {h + "/" + "".join(rng.choices("ab/é", k=rng.randrange(7))): rng.choice(["allow", "block"])
+             for h in rng.choices(hosts, k=120)} | {"a.com": "block"}
+    rules |= {"long.net/" + "p" * n: "block" for n in range(400)}
+    urls = [f"http://{rng.choice(['', 'B.', 'xa.'])}{rng.choice(hosts)}{rng.choice(['', '/', '?q', '/#'])}"
+            f"{'/' * rng.randrange(2)}{''.join(rng.choices('ab/é', k=rng.randrange(9)))}" for _ in range(500)]
+    urls += ["http://long.net/" + "p" * 50, "http://long.net", "http://", "", None]
+    index = UrlRules.build(spark.createDataFrame([*rules.items()] * 2, "rule string, verdict string"))
+    rows = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id int, url string"), index).collect()
+    assert len(rows) == len(urls)
+    for r in rows:
+        fitting = [x for x in rules if "/" in x and r.path.startswith(x[x.index("/"):])
+                   and f".{r.host}".endswith("." + x[:x.index("/")])]
+        best = max(fitting, key=lambda x: (len(x), x.index("/")), default=None)
+        assert (r.rule, r.verdict) == (best, rules.get(best, "allow")), r
+    assert judge_urls(spark.createDataFrame([], "page_id int, url string"), index).count() == 0
+    # The 400 path lengths of one host don't burden the others.
+    assert len(index.candidates(["b.a.com", "long.net"], ["/" + "a" * 500, "/pp"])[0]) < 30
+
+
 def test_url_rules(spark):
     cases = {
         "http://Example.COM/en/1": ("example.com", "/en/1", "example.com/en/", "block"),
