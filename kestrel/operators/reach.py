@@ -120,3 +120,53 @@ def distances(spark: SparkSession, links: DataFrame, starts: list[int]) -> DataF
         return rows.select(F.col("id").alias("start_id"), "id", "distance")
     return (rows.select("id", "bits", "distance", F.explode(bits).alias("from"))
             .where(F.col("bits").bitwiseAND(F.col("from.bit")) != 0).select("from.start_id", "id", "distance"))
+
+
+def _least_before(links: DataFrame, values: DataFrame) -> DataFrame:
+    """For each vertex the least ``value`` of all those from which links lead to it.
+
+    Every vertex needs a link to itself, so that it keeps what it has.  Three steps are one job.
+    """
+    before = None
+    while True:
+        values = _stored(values, "least-before")
+        total = values.agg(F.sum(F.col("value").cast("decimal(38,0)"))).first()[0]
+        if total == before:  # values only fall
+            return values
+        before = total
+        for _ in range(3):
+            values = (links.join(values, F.col("src") == F.col("id")).groupBy(F.col("dst").alias("id"))
+                      .agg(F.min("value").alias("value")))
+
+
+def mutual_groups(vertices: DataFrame, links: DataFrame) -> DataFrame:
+    """Groups of vertices that all reach each other: ``id``, smallest ``component`` id and ``size``.
+
+    Each vertex learns the smallest id that reaches it.  Those that reach that id in turn are its
+    group.  The others go on, each only with vertices that the same id reaches, and without those
+    that can't be left or can't be reached.
+    """
+    links = links.where("src <> dst").select("src", "dst").distinct()
+    found = vertices.sparkSession.createDataFrame([], "id bigint, component bigint")
+    while True:
+        links = _stored(links.join(links.select(F.col("dst").alias("src")).distinct(), "src", "left_semi")
+                        .join(links.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi")
+                        .select("src", "dst"), "open-links")
+        if links.isEmpty():
+            break
+        ids = _stored(links.select(F.explode(F.array("src", "dst")).alias("id")).distinct(), "open-vertices")
+        loops = ids.select(F.col("id").alias("src"), F.col("id").alias("dst"))
+        first = _least_before(_stored(links.unionByName(loops), "forward"), ids.select("id", F.col("id").alias("value")))
+        inner = _stored(links.join(first.toDF("src", "value"), "src").join(first.toDF("dst", "value"), ["dst", "value"])
+                        .select("src", "dst"), "inner-links")
+        back = _stored(inner.select(F.col("dst").alias("src"), F.col("src").alias("dst")).unionByName(loops), "backward")
+        missed = _least_before(back, first.select("id", (F.col("value") != F.col("id")).cast("bigint").alias("value")))
+        group = _stored(first.withColumnRenamed("value", "component").join(missed.where("value = 0"), "id")
+                        .select("id", "component"), "groups")
+        found = found.unionByName(group)
+        links = inner.join(group.select(F.col("id").alias("src")), "src", "left_anti") \
+            .join(group.select(F.col("id").alias("dst")), "dst", "left_anti")
+    # Most vertices may be in one group, so sizes reach the join by a shuffle of their own.
+    named = vertices.select("id").join(found, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
+    sizes = named.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return named.join(sizes.hint("rebalance"), "component").select("id", "component", "size")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kestrel.operators import graph as G
 from kestrel.operators.pagerank import delta_pagerank, normalize_ranks
 from kestrel.operators.ordering import top_k
-from kestrel.operators.reach import distances
+from kestrel.operators.reach import distances, mutual_groups
 from kestrel.sources import wiki as W
 from kestrel.sources.tables import read_table
 
@@ -64,6 +64,12 @@ def page_distances(spark: SparkSession, sf_dir: str) -> DataFrame:
     return distances(spark, links, starts)
 
 
+def page_cycles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of pages within which links lead from any page to any other and back."""
+    vertices, links = _link_graph(spark, sf_dir)
+    return mutual_groups(vertices, links)
+
+
 def follower_pagerank(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Raw ranks over follow edges for every member and endpoint."""
     edges = read_table(spark, sf_dir, "follows").select("src", "dst")
@@ -143,3 +149,12 @@ b(start_id, id, distance) AS (
   SELECT b.start_id, g.dst, b.distance + 1 FROM b JOIN g ON b.id = g.src WHERE b.distance < 25)
 SELECT start_id, id, CAST(min(distance) AS INTEGER) AS distance FROM b GROUP BY ALL
 """
+
+PAGE_CYCLES_SQL = f"""
+WITH RECURSIVE {LINK_GRAPH_SQL},
+g AS MATERIALIZED (SELECT DISTINCT src, dst FROM good),
+r(a, b) AS (SELECT id, id FROM v UNION SELECT r.a, g.dst FROM r JOIN g ON r.b = g.src),
+c AS (SELECT x.a AS id, min(x.b) AS component, count(*) AS size
+      FROM r x JOIN r y ON x.a = y.b AND x.b = y.a GROUP BY x.a)
+SELECT id, component, size FROM c
+"""

@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from kestrel.operators.reach import cores, corners, distances, neighbour_pairs, triangles
+from kestrel.operators.reach import cores, corners, distances, mutual_groups, neighbour_pairs, triangles
 from kestrel.plans import graph, pagerank
 from tests.sql_compare import assert_matches_sql
 
@@ -58,9 +58,30 @@ def test_distances_equal_plain_search(spark):
     assert distances(spark, frame, []).count() == 0
 
 
+def test_mutual_groups_equal_plain_reach(spark):
+    rng = random.Random(7)
+    # Made-up links: random ones, two rings joined one way, a long chain, a loop and repeats.
+    links = [(rng.randrange(50), rng.randrange(50)) for _ in range(70)] + [(300, 300)]
+    links += [(100 + i, 100 + (i + 1) % 9) for i in range(9)] + [(90 + i, 90 + (i + 1) % 5) for i in range(5)] + [(103, 92)]
+    links += [(i, i + 1) for i in range(200, 220)] + links[:20]
+    ids = {x for link in links for x in link} | {999}
+    reach = {}
+    for start in ids:
+        seen = front = {start}
+        while front:
+            front = {b for a, b in links if a in front} - seen
+            seen = seen | front
+        reach[start] = seen
+    want = {x: [y for y in reach[x] if x in reach[y]] for x in ids}
+    found = mutual_groups(spark.createDataFrame([(x,) for x in ids], "id long"),
+                          spark.createDataFrame(links, "src long, dst long")).collect()
+    assert sorted(map(tuple, found)) == sorted((x, min(own), len(own)) for x, own in want.items())
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_jobs_match_sql(spark, data_root, scale):
     table_dir = os.path.join(data_root, scale)
     assert_matches_sql(graph.follower_triangles(spark, table_dir), table_dir, graph.FOLLOWER_TRIANGLES_SQL)
     assert_matches_sql(graph.follower_cores(spark, table_dir), table_dir, graph.FOLLOWER_CORES_SQL)
     assert_matches_sql(pagerank.page_distances(spark, table_dir), table_dir, pagerank.PAGE_DISTANCES_SQL)
+    assert_matches_sql(pagerank.page_cycles(spark, table_dir), table_dir, pagerank.PAGE_CYCLES_SQL)
