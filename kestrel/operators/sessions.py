@@ -32,6 +32,14 @@ def timed_searches(clean: DataFrame) -> DataFrame:
             .withColumn("block", F.floor(F.col("second") / PAUSE)))
 
 
+def session_starts(blocks: DataFrame) -> DataFrame:
+    """When the session of each half hour began, from its ``first`` time and its ``begin`` and ``end`` seconds."""
+    in_order = Window.partitionBy("user_id").orderBy("block")
+    opens = F.coalesce(F.col("begin") - F.lag("end").over(in_order) > PAUSE, F.lit(True))
+    return (blocks.withColumn("opened", F.when(opens, F.col("first")))
+            .select("user_id", "block", F.last("opened", ignorenulls=True).over(in_order).alias("session_start")))
+
+
 def search_sessions(clean: DataFrame) -> DataFrame:
     """Each user's sessions with their first and last time, searches and distinct queries."""
     queries = timed_searches(clean).groupBy("user_id", "block", "query").agg(
@@ -39,11 +47,7 @@ def search_sessions(clean: DataFrame) -> DataFrame:
         F.min("second").alias("begin"), F.max("second").alias("end"), F.count(F.lit(1)).alias("searches"))
     blocks = queries.groupBy("user_id", "block").agg(
         F.min("first").alias("first"), F.min("begin").alias("begin"), F.max("end").alias("end"))
-    in_order = Window.partitionBy("user_id").orderBy("block")
-    opens = F.coalesce(F.col("begin") - F.lag("end").over(in_order) > PAUSE, F.lit(True))
-    started = (blocks.withColumn("opened", F.when(opens, F.col("first")))
-               .select("user_id", "block", F.last("opened", ignorenulls=True).over(in_order).alias("session_start")))
-    return (queries.join(started, ["user_id", "block"])
+    return (queries.join(session_starts(blocks), ["user_id", "block"])
             .groupBy("user_id", "session_start", "query")
             .agg(F.max("last").alias("last"), F.sum("searches").alias("searches"))
             .groupBy("user_id", "session_start")

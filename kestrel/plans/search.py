@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import searchlog as S
 from kestrel.operators import recommend, sessions
+from kestrel.operators.searchpaths import frequent_paths
 from kestrel.sinks.tables import read_split, write_split
 from kestrel.session import scratch_path
 from kestrel.sources.tables import read_table
@@ -207,6 +208,11 @@ def query_suggestions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sessions.next_queries(S.clean_search_log(_log(spark, sf_dir)))
 
 
+def search_paths(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Three or more queries that many sessions contain in the same order."""
+    return frequent_paths(S.clean_search_log(_log(spark, sf_dir)))
+
+
 TIMED_SEARCHES_SQL = f"""
 SELECT * FROM (
   SELECT line_id, user_id, try_strptime(access_time, '%Y%m%d%H%M%S') AS time,
