@@ -9,7 +9,7 @@ Four stages, each working on what the one before it kept:
 
 The first three return the columns of the documents they get, extra ones included.  A document
 is told apart by its id and text, so null and repeated ids do no harm: of rows that agree in both,
-one stays.  Empty inputs give empty outputs.
+one stays, always the same.  Empty inputs give empty outputs.
 """
 
 from __future__ import annotations
@@ -53,12 +53,31 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return judged.where((F.col("lang_pred") != UNDETERMINED) & known).select("doc.*")
 
 
+def _stored(listed: DataFrame) -> DataFrame:
+    """A list of documents as a table, whose size Spark knows when it plans a join with it.
+
+    So the documents with their texts move only if the list is too large to be sent to all of them.
+    """
+    path = scratch_path(listed.sparkSession, "listed-documents")
+    listed.write.parquet(path)
+    return listed.sparkSession.read.parquet(path)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Of rows that agree in id and text, the one that comes first as JSON stays.
+    """
     groups = near_duplicate_groups(docs.select(_identity().alias("identity"), "text"), LEAST_SHARED, doc_id="identity")
-    kept = groups.where("kept").select("identity").distinct()
-    rows = docs.select(_identity().alias("identity"), F.struct("*").alias("doc"))
-    return rows.join(kept, "identity", "left_semi").dropDuplicates(["identity"]).select("doc.*")
+    # Most documents are alone and needn't be looked up: only the others are listed.
+    listed = _stored(groups.groupBy("identity").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows"))
+                     .where("NOT kept OR rows > 1").select("identity", "kept"))
+    rows = docs.select(_identity().alias("identity"), F.struct("*").alias("doc")).join(listed, "identity", "left")
+    single = rows.where("kept IS NULL").select("doc.*")
+    if listed.where("kept").isEmpty():
+        return single
+    repeated = rows.where("kept").groupBy("identity").agg(F.min_by("doc", F.to_json("doc")).alias("doc"))
+    return single.unionByName(repeated.select("doc.*"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,7 +87,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     """
     found = find_benchmark_passages(docs.select(_identity().alias("identity"), "text"),
                                     read_table(spark, sf_dir, "benchmark"), doc_id="identity", least_words=SPAN)
-    leaked = found.where("contaminated").select("identity").distinct()
+    leaked = _stored(found.where("contaminated").select("identity").distinct())
     rows = docs.select(_identity().alias("identity"), F.struct("*").alias("doc"))
     return rows.join(leaked, "identity", "left_anti").select("doc.*")
 
