@@ -145,6 +145,22 @@ def test_pipeline_drops_documents_that_share_four_fifths(spark):
     assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == [0, 2]
 
 
+def test_pipeline_keeps_one_of_rows_with_the_same_id_and_text(spark):
+    same = "made up words that two rows share"
+    rows = [(1, same, "b"), (1, same, "a"), (1, "another text under that id", "c"), (2, None, "d"), (None, None, "e")]
+    for order in (rows, rows[::-1]):
+        kept = corpus_pipeline.drop_near_duplicates(
+            spark, spark.createDataFrame(order, "doc_id long, text string, source string").repartition(3), "")
+        assert sorted(r.source for r in kept.collect()) == ["a", "c", "d", "e"]
+
+
+def test_pipeline_moves_only_listed_documents(spark, data_root):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.drop_benchmark_passages):
+        plan = stage(spark, docs, os.path.join(data_root, "sf0.01"))._jdf.queryExecution().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_pipeline_keeps_documents_that_hold_a_short_item(spark, tmp_dir):
     # Made-up items of one, nine and ten words.
     items = ["river", "a b c d e f g h i", "k l m n o p q r s t"]
