@@ -48,9 +48,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = LanguageIdentifier.train(docs)
     if not model.languages:
         return docs
-    judged = model.predict(docs.select(F.struct("*").alias("doc"), "text"), keep=("doc",))
-    known = (F.col("score") >= LEAST_SCORE) & (F.col("familiar") >= LEAST_FAMILIAR)
-    return judged.where((F.col("lang_pred") != UNDETERMINED) & known).select("doc.*")
+    judged = docs.select(F.struct("*").alias("doc"), model.judged(F.col("text")).alias("judged"))
+    known = (F.col("judged.score") >= LEAST_SCORE) & (F.col("judged.familiar") >= LEAST_FAMILIAR)
+    return judged.where((F.col("judged.lang_pred") != UNDETERMINED) & known).select("doc.*")
 
 
 def _stored(listed: DataFrame) -> DataFrame:

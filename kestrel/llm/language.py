@@ -25,7 +25,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.llm.wordhash import mix, segment_hashes, text_slices
@@ -185,33 +185,38 @@ class LanguageIdentifier:
                 familiar[:, i] += np.bincount(owner, shares[again, i], len(column))
         return totals, familiar, count
 
-    def predict(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",), text: str = "text") -> DataFrame:
-        """The ``keep`` columns of all rows, with ``lang_pred``, ``score`` and ``familiar``.
+    def judged(self, text: Column) -> Column:
+        """A text's ``lang_pred``, ``score`` and ``familiar``, as a struct.
 
         ``score`` is the predicted language's share of the probability among the learned ones,
         ``familiar`` how much of the text is known from that language; both are from 0 to 1.
+        Only the text travels to the Python workers, not the other columns of its row.
         """
         names = np.array([*self.languages, UNDETERMINED], object)
 
-        def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                at = 0
-                for part in text_slices(batch.column("text")):
-                    best = np.full(len(part), len(self.languages))
-                    score, familiar = np.zeros((2, len(part)))
-                    if len(self.keys):
-                        totals, known, words = self.totals(part)
-                        some = words > 0
-                        best[some] = totals[some].argmax(axis=1)
-                        odds = np.exp(totals[some] - totals[some].max(axis=1, keepdims=True))
-                        score[some] = 1 / odds.sum(axis=1)
-                        familiar[some] = known[some, best[some]] / words[some]
-                    yield pa.record_batch({
-                        "row": batch.column("row").slice(at, len(part)),
-                        "lang_pred": pa.array(names[best], pa.string()), "score": score, "familiar": familiar})
-                    at += len(part)
-
-        rows = docs.select(F.struct(*keep).alias("row"), F.col(text).alias("text"))
-        return rows.mapInArrow(
-            predict, f"row {rows.schema['row'].dataType.simpleString()}, lang_pred string, score double, familiar double"
-        ).select("row.*", "lang_pred", "score", "familiar")
+        def judge(part: pa.Array) -> pa.Array:
+            best = np.full(len(part), len(self.languages))
+            score, familiar = np.zeros((2, len(part)))
+            if len(self.keys):
+                totals, known, words = self.totals(part)
+                some = words > 0
+                best[some] = totals[some].argmax(axis=1)
+                odds = np.exp(totals[some] - totals[some].max(axis=1, keepdims=True))
+                score[some] = 1 / odds.sum(axis=1)
+                familiar[some] = known[some, best[some]] / words[some]
+            return pa.StructArray.from_arrays(
+                [pa.array(names[best], pa.string()), pa.array(score), pa.array(familiar)],
+                names=["lang_pred", "score", "familiar"])
+
+        @F.arrow_udf("lang_pred string, score double, familiar double")
+        def judge_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in batches:
+                yield pa.concat_arrays([judge(texts.slice(0, 0)), *map(judge, text_slices(texts))])
+
+        # Filters on the result would otherwise judge each text once more.
+        return judge_batches.asNondeterministic()(text)
+
+    def predict(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",), text: str = "text") -> DataFrame:
+        """The ``keep`` columns of all rows, with ``lang_pred``, ``score`` and ``familiar``."""
+        rows = docs.select(F.struct(*keep).alias("row"), self.judged(F.col(text)).alias("judged"))
+        return rows.select("row.*", "judged.*")
