@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from kestrel.operators.recommend import held_out_hits, recommend_sites, related_sites, site_of
+from kestrel.operators.recommend import held_out_hits, recommend_sites, related_sites, site_of, unvisited_sites
 from kestrel.plans import search
 from tests.sql_compare import assert_matches_sql
 
@@ -70,3 +70,13 @@ def test_trending_queries(spark, data_root):
     for scale in ("sf0.001", "odd"):
         table_dir = os.path.join(data_root, scale)
         assert_matches_sql(search.trending_queries(spark, table_dir), table_dir, search.TRENDING_QUERIES_SQL)
+
+
+def test_candidates_are_not_shuffled(spark):
+    visits = spark.createDataFrame([("a", "x"), ("b", "y")], "user_id string, site string")
+    related = spark.createDataFrame([("x", "y", 1, 2), ("x", "x", None, None), ("y", "y", None, None)],
+                                    "site string, other string, users bigint, visitors bigint")
+    found = unvisited_sites(visits, F.broadcast(related))
+    assert [tuple(r) for r in found.collect()] == [("a", "y", 0.5)]
+    plan = unvisited_sites(visits, F.broadcast(related))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(") == 1  # the visits, by user
