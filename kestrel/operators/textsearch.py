@@ -23,16 +23,26 @@ def text_words(text: str) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0)), F.lower)
 
 
+def line_words(lines: DataFrame) -> DataFrame:
+    """The words of each line, one a row, with the line's ``length`` in words.
+
+    The inner array is exploded into one row, which splits each line once.  Its length is taken
+    before the words become rows: afterwards the line would be split again for each of them.
+    """
+    split = lines.select("file_path", "line_no", F.explode(F.array(text_words("line"))).alias("found"))
+    return (split.select("file_path", "line_no", F.size("found").alias("length"), "found")
+            .select("file_path", "line_no", "length", F.explode("found").alias("word")))
+
+
 def write_index(lines: DataFrame, root: str) -> None:
     """Index ``(file_path, line_no, line)`` under ``root``: ``words``, ``blocks`` and ``size``."""
     spark = lines.sparkSession
     lines.agg(F.count(F.lit(1)).alias("lines"),
               F.avg(F.coalesce(F.size(text_words("line")), F.lit(0))).alias("mean")).write.parquet(f"{root}/size")
     mean = spark.read.parquet(f"{root}/size").first().mean
-    found = text_words("line")
     times = F.col("times")
     # A line is grouped by itself, so repeated words are counted before anything is shuffled.
-    words = (lines.select("file_path", "line_no", F.size(found).alias("length"), F.explode(found).alias("word"))
+    words = (line_words(lines)
              .groupBy("file_path", "line_no", "length", "word").agg(F.count(F.lit(1)).alias("times"))
              .select("word", F.xxhash64("file_path", F.floor(F.col("line_no") / BLOCK)).alias("block"), "file_path", "line_no",
                      (times * (REPEATS + 1) / (times + REPEATS * (1 - LENGTH + LENGTH * F.col("length") / F.lit(mean))))

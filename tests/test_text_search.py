@@ -50,3 +50,12 @@ def test_search_equals_scoring_every_line(spark, tmp_dir):
 def test_job_matches_sql(spark, data_root, scale):
     table_dir = os.path.join(data_root, scale)
     assert_matches_sql(text.text_search(spark, table_dir), table_dir, text.TEXT_SEARCH_SQL)
+
+
+def test_lines_are_split_once(spark):
+    from kestrel.operators.textsearch import line_words
+
+    lines = spark.createDataFrame([("f", 1, "a b a"), ("f", 2, "")], "file_path string, line_no int, line string")
+    words = line_words(lines)
+    assert sorted(map(tuple, words.collect())) == [("f", 1, 3, "a"), ("f", 1, 3, "a"), ("f", 1, 3, "b")]
+    assert words._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all(") == 1
