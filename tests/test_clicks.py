@@ -114,3 +114,10 @@ def test_what_counts_as_one_object(spark):
                                  "kafka_partition int, kafka_offset long, msg_value string")
     got = {r.kafka_offset: (r.uid, r.click_count) for r in C.decode_clicks(feed).collect()}
     assert got == dict(enumerate(good.values()))
+
+
+def test_published_messages_are_parsed_once(spark):
+    feed = spark.range(1).selectExpr("'t' AS topic", "0 AS kafka_partition", "id AS kafka_offset",
+                                     "concat('{\"clickCount\":', id, '}') AS msg_value")
+    events = C.click_event_table(feed)
+    assert events._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
