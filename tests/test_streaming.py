@@ -2,6 +2,7 @@ import datetime as dt
 import os
 
 from kestrel.operators.clicks import click_columns
+from kestrel.streaming.clicks import event_time_click_windows
 from kestrel.sinks import stream_sinks as K
 from kestrel.sources.messages import FEED_SCHEMA, read_landing_stream
 from kestrel.streaming import clicks as SC
@@ -147,3 +148,8 @@ def test_a_replayed_batch_gives_the_same_rows(spark, tmp_dir):
     assert applied.new(first, 0).count() == 1
     for _ in range(2):
         assert sorted(r.kafka_offset for r in applied.new(second, 1).collect()) == [0, 2]
+
+
+def test_windowed_clicks_parse_each_message_once(spark, tmp_dir):
+    windows = event_time_click_windows(read_landing_stream(spark, tmp_dir))
+    assert windows._jdf.queryExecution().analyzed().toString().count("from_json(") == 1
