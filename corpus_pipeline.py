@@ -14,8 +14,10 @@ one stays, always the same.  Empty inputs give empty outputs.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ from kestrel.llm.language import UNDETERMINED, LanguageIdentifier
 from kestrel.llm.near_duplicates import near_duplicate_groups
 from kestrel.llm.packing import pack_documents
 from kestrel.llm.queries import tokenizer_path
+from kestrel.llm.shared_arrays import look_up, store_rows
 from kestrel.session import scratch_path
 from kestrel.sources.tables import read_table
 
@@ -54,15 +57,33 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def _stored(listed: DataFrame) -> DataFrame:
-    """A list of documents as a table, whose size Spark knows when it plans a join with it.
-
-    So the documents with their texts move only if the list is too large to be sent to all of them.
-    """
+    """A list of documents as a table, whose size Spark knows when it plans a join with it."""
     path = scratch_path(listed.sparkSession, "listed-documents")
     listed.write.parquet(path)
     return listed.sparkSession.read.parquet(path)
 
 
+def _split(docs: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents that are not on a list, and the ``identity`` and ``doc`` of those that are.
+
+    Documents are looked up where they are read, so the texts of the first stay there however long
+    the list is.  The look-up goes by hashes: a join with the list must confirm the second.
+    """
+    folder, bits = store_rows(listed.select(F.xxhash64("identity").alias("key")).distinct()
+                              .withColumn("listed", F.lit(1).cast("long")), "key", "listed")
+
+    @F.arrow_udf("boolean")
+    def is_listed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for keys in batches:
+            found, = look_up(folder, bits, keys.to_numpy().view(np.uint64), "key", "listed")
+            yield pa.array(found > 0)
+
+    rows = docs.select(_identity().alias("identity"), F.struct("*").alias("doc"))
+    # Otherwise the filters would look each document up once more.
+    marked = rows.withColumn("listed", is_listed.asNondeterministic()(F.xxhash64("identity")))
+    return marked.where("NOT listed").select("doc.*"), marked.where("listed").select("identity", "doc")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
@@ -72,11 +93,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     # Most documents are alone and needn't be looked up: only the others are listed.
     listed = _stored(groups.groupBy("identity").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows"))
                      .where("NOT kept OR rows > 1").select("identity", "kept"))
-    rows = docs.select(_identity().alias("identity"), F.struct("*").alias("doc")).join(listed, "identity", "left")
-    single = rows.where("kept IS NULL").select("doc.*")
+    others, found = _split(docs, listed)
+    found = found.join(listed, "identity", "left")
+    single = others.unionByName(found.where("kept IS NULL").select("doc.*"))
     if listed.where("kept").isEmpty():
         return single
-    repeated = rows.where("kept").groupBy("identity").agg(F.min_by("doc", F.to_json("doc")).alias("doc"))
+    repeated = found.where("kept").groupBy("identity").agg(F.min_by("doc", F.to_json("doc")).alias("doc"))
     return single.unionByName(repeated.select("doc.*"))
 
 
@@ -88,8 +110,8 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     found = find_benchmark_passages(docs.select(_identity().alias("identity"), "text"),
                                     read_table(spark, sf_dir, "benchmark"), doc_id="identity", least_words=SPAN)
     leaked = _stored(found.where("contaminated").select("identity").distinct())
-    rows = docs.select(_identity().alias("identity"), F.struct("*").alias("doc"))
-    return rows.join(leaked, "identity", "left_anti").select("doc.*")
+    others, listed = _split(docs, leaked)
+    return others.unionByName(listed.join(leaked, "identity", "left_anti").select("doc.*"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.shared_arrays import look_up, shard_bits, write_shard
+from kestrel.llm.shared_arrays import look_up, store_rows
 from kestrel.llm.wordhash import SPACED, combine, gram_hashes, hash_words, mix, text_slices
 from kestrel.operators.components import connected_components
 from kestrel.session import scratch_path
@@ -201,12 +201,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, doc_id: str = "doc
     signed = spark.read.parquet(path)
 
     # Candidate clusters: each set is tied to the smallest one in each of its buckets.
-    banded = signed.where("digest IS NOT NULL").select("digest", F.explode("bands").alias("band"))
-    buckets = banded.groupBy("band").agg(F.min("digest").alias("least"), F.max("digest").alias("most")) \
-        .where("least < most").select("band", "least")
-    ties = banded.join(buckets, "band").where("digest <> least") \
-        .select(F.col("digest").alias("a"), F.col("least").alias("b")).distinct()
-    clusters = connected_components(ties)
+    clusters = connected_components(_bucket_ties(signed))
 
     links = _confirmed_links(rows, clusters, signed, percent)
     groups = connected_components(links)
@@ -222,11 +217,30 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, doc_id: str = "doc
         F.coalesce(F.col("row") == F.coalesce("component_id", "row"), F.lit(False)).alias("kept"))
 
 
+def _bucket_ties(signed: DataFrame) -> DataFrame:
+    """Digests ``(a, b)`` that agree on a band, where ``b`` is the smallest that has it.
+
+    Hardly any band is in two sets.  Those that are get stored, and the others are left out where
+    the bands are read, so that bands are shuffled once.
+    """
+    banded = signed.where("bands IS NOT NULL").select("digest", "bands")
+    buckets = banded.select("digest", F.explode("bands").alias("band")).groupBy("band") \
+        .agg(F.min("digest").alias("least"), F.max("digest").alias("most")).where("least < most")
+    folder, bits = store_rows(buckets, "band", "least", "most")
+
+    def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bands = batch.column("bands")
+            digest = np.repeat(batch.column("digest").to_numpy(), bands.value_lengths().to_numpy())
+            least, most = look_up(folder, bits, bands.flatten().to_numpy().view(np.uint64), "band", "least", "most")
+            tied = (least < most) & (digest != least)
+            yield pa.record_batch({"a": digest[tied], "b": least[tied]})
+
+    return banded.mapInArrow(tie, "a long, b long").distinct()
+
+
 def _confirmed_links(rows: DataFrame, clusters: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
     """Links ``(a, b)`` between digests of one cluster, enough to connect all that are linked."""
-    spark = rows.sparkSession
-    bits, folder = shard_bits(spark), scratch_path(spark, "clusters")
-
     # One key stands for each set.  Its place in the tiling is stored as an array sorted by key,
     # so the texts can be picked out where they are read.
     members = signed.where("digest IS NOT NULL").groupBy("digest") \
@@ -235,27 +249,14 @@ def _confirmed_links(rows: DataFrame, clusters: DataFrame, signed: DataFrame, pe
         .select("digest", "component", "one.key", "one.n_shingles")
     sides = members.groupBy("component").agg(
         F.ceil(F.sum(F.col("n_shingles") + DOCUMENT_COST) / TILE_SHINGLES).alias("sides"))
-    placed = members.join(sides, "component").select(
-        "key", "digest", "component", "sides",
-        F.shiftrightunsigned("key", 64 - bits).cast("int").alias("shard") if bits else F.lit(0).alias("shard"))
-
-    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if held := list(batches):
-            table = pa.Table.from_batches(held)
-            keys = table["key"].to_numpy().view(np.uint64)
-            order = np.argsort(keys)
-            write_shard(folder, table["shard"][0].as_py(), {"key": keys[order]} | {
-                name: table[name].to_numpy()[order] for name in ("digest", "component", "sides")})
-            yield pa.record_batch({"stored": pa.array([len(keys)], pa.int64())})
-
-    placed.repartitionById(1 << bits, F.col("shard")).mapInArrow(store, "stored long").agg(F.sum("stored")).first()
-    held_in = folder
+    placed = members.join(sides, "component").select("key", "digest", "component", "sides")
+    folder, bits = store_rows(placed, "key", "digest", "component", "sides")
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent: set[int] = set()  # rows that agree in id and text have one key; a task sends one of them
         for batch in batches:
             keys = batch.column("key").to_numpy().view(np.uint64)
-            digest, component, sides = look_up(held_in, bits, keys, "key", "digest", "component", "sides")
+            digest, component, sides = look_up(folder, bits, keys, "key", "digest", "component", "sides")
             hit = np.flatnonzero(sides)
             hit = hit[np.unique(digest[hit], return_index=True)[1]]
             hit = hit[np.array([x not in sent for x in digest[hit].tolist()], bool)]
@@ -296,7 +297,7 @@ def _confirmed_links(rows: DataFrame, clusters: DataFrame, signed: DataFrame, pe
         .withColumn("side", side)
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("sides") - 1)))
         .select("component", "digest", "shingles", (high * (high + 1) / 2 + low).cast("long").alias("tile")))
-    count = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (tiles.repartitionById(count, F.pmod(F.xxhash64("component") + F.col("tile"), F.lit(count)).cast("int"))
             .sortWithinPartitions("component", "tile")
             .mapInArrow(compare, "a long, b long"))

@@ -18,14 +18,17 @@ import re
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.fs as pafs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kestrel.llm.wordhash import rough_order
-from kestrel.session import is_local_fs, local_path
+from kestrel.session import is_local_fs, local_path, scratch_path
 
 
 def shard_bits(spark: SparkSession) -> int:
@@ -61,6 +64,30 @@ def write_shard(folder: str, shard: int, arrays: dict[str, np.ndarray]) -> None:
         fs.move(attempt, f"{root}/{name}-{shard}.npy")
 
 
+def store_rows(rows: DataFrame, key: str, *values: str) -> tuple[str, int]:
+    """Store whole-number columns by a 64-bit key that no two rows share, for :func:`look_up`.
+
+    Tables that are looked up where they lie needn't be shuffled to be joined with these rows.
+    Returns the store and the bits of its shard numbers.
+    """
+    spark = rows.sparkSession
+    bits, folder = shard_bits(spark), scratch_path(spark, "arrays")
+
+    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := list(batches):
+            table = pa.Table.from_batches(held)
+            keys = table[key].to_numpy().view(np.uint64)
+            order = np.argsort(keys)
+            write_shard(folder, table["shard"][0].as_py(), {key: keys[order]} | {
+                name: table[name].to_numpy()[order] for name in values})
+            yield pa.record_batch({"stored": pa.array([len(keys)], pa.int64())})
+
+    shard = F.shiftrightunsigned(key, 64 - bits).cast("int") if bits else F.lit(0)
+    (rows.select(key, *values, shard.alias("shard")).repartitionById(1 << bits, F.col("shard"))
+     .mapInArrow(store, "stored long").agg(F.sum("stored")).first())
+    return folder, bits
+
+
 @lru_cache(maxsize=4096)
 def shard_array(store: str, name: str, shard: int) -> np.ndarray | None:
     """One mapped array; None if no key falls into its shard."""

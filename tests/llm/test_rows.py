@@ -161,6 +161,22 @@ def test_pipeline_moves_only_listed_documents(spark, data_root):
         assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_pipeline_leaves_unlisted_documents_in_place_however_long_the_list(spark):
+    same = "made up words that two documents share"
+    rows = [(1, same), (2, same), (3, "another made up text"), (None, None), (3, "its id again")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3).localCheckpoint()
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+        others = kept._jdf.queryExecution().sparkPlan().children().head().toString()
+        assert "Join" not in others and "Exchange" not in others
+        assert sorted(kept.collect(), key=str) == sorted([r for r in docs.collect() if r.doc_id != 2], key=str)
+    finally:
+        spark.conf.set(threshold, before)
+
+
 def test_pipeline_keeps_documents_that_hold_a_short_item(spark, tmp_dir):
     # Made-up items of one, nine and ten words.
     items = ["river", "a b c d e f g h i", "k l m n o p q r s t"]

@@ -15,7 +15,8 @@ from kestrel.llm.decontamination import find_benchmark_passages
 from kestrel.llm.language import LanguageIdentifier
 from kestrel.llm.language_model import LanguageModel
 from kestrel.llm.near_duplicates import (
-    SAMPLES, _signer, band_shape, estimated_similarity, min_hashes, near_duplicate_groups, odd_sketch, sketch_margin)
+    SAMPLES, _bucket_ties, _signer, band_shape, estimated_similarity, min_hashes, near_duplicate_groups, odd_sketch,
+    sketch_margin)
 from kestrel.llm.queries import text_likelihoods
 from kestrel.llm.shared_arrays import file_system, look_up, write_shard
 from kestrel.llm.wordhash import SPACED, hash_words
@@ -256,6 +257,13 @@ def test_copies_enter_the_tables_once_per_task(spark):
     assert signed.where("bands IS NOT NULL").count() <= 22
 
 
+def test_near_duplicates_shuffle_bands_once(spark):
+    signed = spark.createDataFrame([(5, [1, -2]), (3, [7, -2]), (4, [7, 8]), (9, [10]), (3, None)], "digest long, bands array<long>")
+    ties = _bucket_ties(signed)
+    assert sorted(map(tuple, ties.collect())) == [(4, 3), (5, 3)]
+    assert "Join" not in ties._jdf.queryExecution().toString()
+
+
 def test_near_duplicates_of_no_rows(odd_docs):
     assert near_duplicate_groups(odd_docs.limit(0)).count() == 0
 
