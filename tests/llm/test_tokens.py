@@ -40,6 +40,21 @@ def test_encoder_and_counter_equal_the_library(tokenizer_file, library):
     assert TokenCounter(tokenizer_file).count(pa.array(texts)).tolist() == [len(x) for x in want]
 
 
+def test_words_with_endings_are_made_of_known_parts(tokenizer_file, library, monkeypatch):
+    encoder, asked = TextEncoder(tokenizer_file), []
+    encoder.encode(pa.array(["a naïve cat sat", "w x, y. z;"]))
+    monkeypatch.setattr("kestrel.llm.tokenizer._encoded", lambda _, texts: asked.extend(texts) or [])
+    text = "a cat, naïve. sat; cat."
+    ids, _ = encoder.encode(pa.array([text]))
+    assert ids.tolist() == library(text) and not asked
+
+
+def test_a_text_without_spaces_is_encoded_once(tokenizer_file, library):
+    encoder = TextEncoder(tokenizer_file)
+    ids, _ = encoder.encode(pa.array(["日本語"]))
+    assert ids.tolist() == library("日本語") and list(encoder.words) == [("日本語",)]
+
+
 def test_encoder_forgets_rare_words_only_to_learn_them_again(tokenizer_file, library, monkeypatch):
     monkeypatch.setattr("kestrel.llm.tokenizer.REMEMBERED", 60)
     encoder = TextEncoder(tokenizer_file)
